@@ -197,3 +197,42 @@ SELECT 'Unassigned', 0, 0.0, 0 WHERE NOT EXISTS (SELECT 1 FROM a WHERE owner = '
 
 def opportunity_value_quantiles(spark: SparkSession, base: str) -> DataFrame:
     return ops.value_quantiles(Tables(spark, base).opportunities(["stage", "val"]))
+
+
+# A saved view: large deals touched in 2024-2026 that someone follows, biggest first.
+DEFAULT_VIEW = {"min_value": 100000, "updated_between": ("2024-01-01", "2026-12-31"), "followed_only": True,
+                "sort": [("val", "desc")], "columns": ["ord", "id", "acct", "val", "stage", "status", "updated_at"]}
+
+
+def apply_saved_view(spark: SparkSession, base: str, view=None, owner: str | None = None) -> DataFrame:
+    from crmworks.operators import collections as co
+    from crmworks.operators import insights
+
+    t = Tables(spark, base)
+    current = co.apply_collection_changes(t.store())[0]
+    follows = insights.followed_items(current, owner)
+    return insights.apply_saved_view(t.opportunities(), view or DEFAULT_VIEW, follows)
+
+
+def review_sections(spark: SparkSession, base: str, as_of=None, group: str = "cat") -> DataFrame:
+    """Review sections as of the latest update in the data; deck items are manual moves."""
+    from crmworks.operators import collections as co
+    from crmworks.operators import insights
+    from pyspark.sql import functions as F
+
+    t = Tables(spark, base)
+    docs = t.opportunities()
+    when = as_of or docs.agg(F.to_date(F.max("updated_at"))).first()[0]
+    current = co.apply_collection_changes(t.store())[0]
+    v = co.parsed(F.col("data"))
+    moves = (current.where(F.col("collection") == F.lit("decks"))
+             .select(F.explode(F.coalesce(F.try_variant_get(v, "$.items", "array<string>"),
+                                          F.array().cast("array<string>"))).alias("id"),
+                     F.lit("Deck").alias("section")))
+    return insights.review_sections(docs, when, moves, group)
+
+
+def win_likelihood_model(spark: SparkSession, base: str) -> DataFrame:
+    from crmworks.operators import insights
+
+    return insights.win_likelihood(Tables(spark, base).opportunities())
