@@ -69,7 +69,9 @@ def _frame(rows: list[dict]) -> pd.DataFrame:
 def _batch_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     key, holder, since, pending, out = None, None, None, [], []
     for batch in batches:
-        for r in batch.to_dict("records"):
+        names = list(batch.columns)
+        for values in zip(*[batch[c].tolist() for c in names]):
+            r = dict(zip(names, values))
             if r["id"] != key:
                 if pending:
                     decided, holder, since = decide(holder, since, pending)
