@@ -82,25 +82,38 @@ def search_products(products: DataFrame, query: str | None = None, category: str
     return _page(products.where(cond), "seed_id", limit, cols)
 
 
+def _windows(df: DataFrame, col: str, id_col: str) -> DataFrame:
+    """Every window of length 1..GRAM of `col`, one row each: (id, klen, key)."""
+    pos = F.explode(F.sequence(F.lit(1), F.greatest(F.length(col), F.lit(1))))
+    w = df.select(id_col, col, pos.alias("pos"))
+    return (w.select(id_col, F.inline(F.array(*[
+        F.struct(F.lit(k).alias("klen"), F.substring(col, F.col("pos"), k).alias("key"))
+        for k in range(1, GRAM + 1)])))
+            .where(F.length("key") == F.col("klen")))
+
+
 def _substring_candidates(lookups: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs (lookup, seed_id) where lower(text) contains lower(lookup), exactly.
 
-    Each text is cut into its GRAM-long windows (and, for short lookups, its
-    shorter windows); each lookup is keyed by its first window. Equal keys
-    give candidates, which are then checked with a real substring test.
+    Texts are cut into windows of length 1..GRAM. A lookup of length L is
+    keyed by its rarest window of length min(L, GRAM): every window of a
+    contained string also occurs in the text, so the key join loses no match,
+    and choosing the rarest one keeps the candidate pairs few even when a
+    common fragment ("woo", "ber") appears in many names. Candidates are then
+    checked with a real substring test.
     """
-    t = texts.select("seed_id", F.lower(F.col("text")).alias("t")).where(F.col("t").isNotNull())
-    windows = t.select("seed_id", "t", F.explode(F.sequence(F.lit(1), F.greatest(F.length("t"), F.lit(1))))
-                       .alias("pos"))
-    keyed_text = windows.select(
-        "seed_id", "t", F.inline(F.array(*[
-            F.struct(F.lit(k).alias("klen"), F.substring("t", F.col("pos"), k).alias("key"))
-            for k in range(1, GRAM + 1)]))).where(F.length("key") == F.col("klen")).distinct()
+    t = texts.select("seed_id", F.lower(F.col("text")).alias("t")).where(F.col("t").isNotNull()).distinct()
+    text_keys = _windows(t, "t", "seed_id").distinct()
+    freq = text_keys.groupBy("klen", "key").agg(F.count(F.lit(1)).alias("df"))
     lk = lookups.select("lookup", F.lower("lookup").alias("l")).where(F.length("l") > 0)
-    keyed_lookup = lk.select("lookup", "l", F.least(F.length("l"), F.lit(GRAM)).alias("klen"),
-                             F.substring("l", 1, GRAM).alias("key"))
-    cand = keyed_lookup.join(keyed_text, ["klen", "key"])
-    return cand.where(F.col("t").contains(F.col("l"))).select("lookup", "seed_id").distinct()
+    lkeys = _windows(lk, "l", "lookup").join(
+        lk.select("lookup", F.least(F.length("l"), F.lit(GRAM)).alias("klen")), ["lookup", "klen"])
+    rarest = (lkeys.join(freq, ["klen", "key"])
+              .groupBy("lookup").agg(F.min_by(F.struct("klen", "key"), "df").alias("k"))
+              .select("lookup", "k.klen", "k.key"))
+    cand = rarest.join(text_keys, ["klen", "key"]).select("lookup", "seed_id").distinct()
+    return (cand.join(lk, "lookup").join(t, "seed_id")
+            .where(F.col("t").contains(F.col("l"))).select("lookup", "seed_id").distinct())
 
 
 def find_accounts(accounts: DataFrame, lookups: DataFrame) -> DataFrame:
