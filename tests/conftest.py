@@ -33,3 +33,9 @@ def small_base() -> str:
 @pytest.fixture(scope="session")
 def base() -> str:
     return os.path.join(data_root(), "sf0.01")
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def oracle_base(request) -> str:
+    """Folders the SQL comparisons run over: regular tables and the odd copy (nulls, repeats)."""
+    return os.path.join(data_root(), request.param)

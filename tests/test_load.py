@@ -20,8 +20,8 @@ CROSSWALK_SCHEMA = ("ord long, app_id string, name string, action string, seed_i
     "canonical_country", "clean_account_fields", "search_contacts", "search_products", "product_tree",
     "resolve_account_aliases",
 ])
-def test_jobs_match_sql(spark, base, name):
-    assert_matches_sql(getattr(plans, name)(spark, base), base, getattr(plans, name.upper() + "_SQL"))
+def test_jobs_match_sql(spark, oracle_base, name):
+    assert_matches_sql(getattr(plans, name)(spark, oracle_base), oracle_base, getattr(plans, name.upper() + "_SQL"))
 
 
 def test_merge_takes_first_coordinates_and_apply_takes_last(spark):

@@ -123,10 +123,10 @@ def test_capacity_patterns(spark):
     "get_opportunities", "list_opportunities", "opportunity_totals",
     "opportunity_totals_by_group", "opportunity_summary", "stage_board", "owner_workload",
 ])
-def test_jobs_match_sql(spark, base, name):
-    df = getattr(plans, name)(spark, base)
+def test_jobs_match_sql(spark, oracle_base, name):
+    df = getattr(plans, name)(spark, oracle_base)
     sql = getattr(plans, name.upper() + "_SQL")
-    assert_matches_sql(df, base, sql)
+    assert_matches_sql(df, oracle_base, sql)
 
 
 def test_quantiles_within_rank_error(spark, base):

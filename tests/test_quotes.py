@@ -20,8 +20,8 @@ LINE = "id string, quote_id string, line_no long, qty decimal(12,3), unit_price
     "upsert_prices", "price_book", "quote_detail", "null_dangling_refs", "quote_totals", "quote_line_counts",
     "recent_quotes", "number_quote_lines", "set_quote_status",
 ])
-def test_jobs_match_sql(spark, base, name):
-    assert_matches_sql(getattr(plans, name)(spark, base), base, getattr(plans, name.upper() + "_SQL"))
+def test_jobs_match_sql(spark, oracle_base, name):
+    assert_matches_sql(getattr(plans, name)(spark, oracle_base), oracle_base, getattr(plans, name.upper() + "_SQL"))
 
 
 @pytest.mark.parametrize("discount,mode,want", [
