@@ -381,3 +381,34 @@ def delete_quotes(quotes: DataFrame, lines: DataFrame, ids: DataFrame) -> dict[s
 def format_totals(quotes: DataFrame, lines: DataFrame) -> DataFrame:
     t = quote_totals(quotes, lines).join(quotes.select("id", "currency"), "id")
     return t.select("id", format_money(F.col("total"), F.col("currency")).alias("total_text"))
+
+
+# ---------------------------------------------------------------- freight and revisions
+
+def flatten_shipping_rates(responses: DataFrame) -> DataFrame:
+    """One row per carrier rate of stored rate responses.
+
+    A response counts only when its request had both zip codes and a non-zero
+    weight. The rate becomes a number (unparsable text is NULL), the currency
+    defaults to USD, and the delivery days fall back to the estimate.
+    """
+    ok = (F.trim(F.coalesce("from_zip", F.lit(""))) != F.lit("")) \
+        & (F.trim(F.coalesce("to_zip", F.lit(""))) != F.lit("")) \
+        & (F.coalesce(F.col("weight"), F.lit(0.0)) != F.lit(0.0))
+    rates = responses.where(ok).select("request_id", F.explode_outer("rates").alias("r")).where(F.col("r").isNotNull())
+    return rates.select(
+        "request_id", F.col("r.carrier").alias("carrier"), F.col("r.service").alias("service"),
+        F.col("r.rate").cast("string").try_cast("double").alias("rate"),
+        F.coalesce(F.when(F.trim("r.currency") != F.lit(""), F.col("r.currency")), F.lit("USD")).alias("currency"),
+        F.coalesce(F.col("r.delivery_days"), F.col("r.est_delivery_days")).alias("days"))
+
+
+def quote_revisions(publishes: DataFrame) -> DataFrame:
+    """Revision labels R0, R1, ... per quote, one per publish in time order, with the history.
+
+    Ties in publish time are broken by the publish id so labels repeat.
+    """
+    w = Window.partitionBy("quote_id").orderBy("published_at", "publish_id")
+    return publishes.select(
+        "quote_id", "publish_id", "published_at", "published_by",
+        F.concat(F.lit("R"), (F.row_number().over(w) - 1).cast("string")).alias("rev"))

@@ -197,3 +197,29 @@ def geocode_from_cache(orgs: DataFrame, cache: DataFrame) -> tuple[DataFrame, Da
     misses = (j.where(F.col("lat").isNull() & F.col("c_lat").isNull() & F.col("address_key").isNotNull())
               .select("address_key").distinct())
     return filled, misses
+
+
+def import_placemarks(placemarks: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Map placemarks as new top-level accounts, skipping names that already exist.
+
+    The folder name gives the customer status ('customer' when it names
+    customers, else 'prospect'); names compare trimmed and ignoring case, and
+    a name placed twice is imported once (its first placemark in file order).
+    """
+    existing = accounts.where(F.col("name").isNotNull()).select(_norm(F.col("name")).alias("nk")).distinct()
+    p = placemarks.where(present("name")).withColumn("nk", _norm(F.col("name")))
+    first = (p.groupBy("nk").agg(F.min_by(F.struct("ord", "folder", "name", "lat", "lon"), "ord").alias("m"))
+             .join(existing, "nk", "left_anti"))
+    status = F.when(F.lower(F.col("m.folder")).contains("customer"), F.lit("customer")).otherwise(F.lit("prospect"))
+    return first.select(F.trim(F.col("m.name")).alias("name"), F.col("m.folder").alias("folder"),
+                        status.alias("customer_status"), F.col("m.lat").alias("lat"), F.col("m.lon").alias("lon"),
+                        F.lit(None).cast("string").alias("parent_seed_id"), F.lit("plant").alias("geo_source"))
+
+
+def read_placemarks(spark, path: str) -> DataFrame:
+    """Placemarks from KML files: one row per placemark with its folder name and coordinates."""
+    folders = spark.read.format("xml").option("rowTag", "Folder").load(path)
+    marks = folders.select(F.col("name").alias("folder"), F.posexplode("Placemark").alias("ord", "p"))
+    coords = F.split(F.trim(F.col("p.Point.coordinates").cast("string")), ",")
+    return marks.select("ord", "folder", F.col("p.name").alias("name"),
+                        coords[1].try_cast("double").alias("lat"), coords[0].try_cast("double").alias("lon"))
