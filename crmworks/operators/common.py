@@ -10,15 +10,14 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 
 def attach_scalar_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Append the columns of a one-row DataFrame to every row of `df`.
+    """Append the columns of a one-row DataFrame (an aggregate) to every row of `df`.
 
-    The one-row side is an aggregate, so its size is bounded by construction;
-    it is broadcast over a constant equi-join key rather than a cartesian plan.
+    The row is computed once as a scalar subquery and its value inlined into
+    the projection, so there is no join at all.
     """
-    key = "_one"
-    left = df.withColumn(key, F.lit(1))
-    right = F.broadcast(one_row.withColumn(key, F.lit(1)))
-    return left.join(right, on=key, how="inner").drop(key)
+    cols = one_row.columns
+    packed = one_row.select(F.struct(*cols).alias("_one")).scalar()
+    return df.withColumn("_one", packed).select(*df.columns, *[F.col("_one")[c].alias(c) for c in cols])
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
