@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 
 def attach_scalar_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
@@ -34,17 +33,25 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -
 
 
 def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "rn") -> DataFrame:
-    """Number rows 1..n in `order` across the whole DataFrame without one-task windows.
+    """Number rows 1..n in `order` across the whole DataFrame without a one-task window.
 
-    The sort range-partitions the rows; `zipWithIndex` then counts each
-    partition and adds the running offset of the partitions before it, so the
-    numbering runs in parallel instead of in a single-partition window.
+    Rows are range-partitioned and sorted on `order` (which should end in a
+    unique tiebreak). Inside a partition `monotonically_increasing_id` counts
+    up from the partition's base, so the local position is that id minus the
+    base; per-partition row counts (one row per partition) give each
+    partition's offset. Everything stays on the JVM side.
     """
-    spark = df.sparkSession
-    ordered = df.sort(*order)
-    schema = StructType(list(ordered.schema.fields) + [StructField(name, LongType(), False)])
-    rdd = ordered.rdd.zipWithIndex().map(lambda pair: tuple(pair[0]) + (pair[1] + 1,))
-    return spark.createDataFrame(rdd, schema)
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tagged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+              .withColumn("_pid", F.spark_partition_id())
+              .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("long"), 33))
+              .persist())
+    sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(
+        Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).select("_pid", "_offset")
+    return (tagged.join(F.broadcast(offsets), "_pid")
+            .withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast("long"))
+            .drop("_pid", "_local", "_offset"))
 
 
 def clamp(n: int | None, default: int, low: int, high: int) -> int:
