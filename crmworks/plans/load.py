@@ -246,7 +246,7 @@ def apply_crosswalk(spark: SparkSession, base: str) -> DataFrame:
     kept = ing.keep_latest_account(t.accounts())
     orgs = kept.select("seed_id", "name", "account_type", "parent_seed_id",
                        ing.active(ing.DIRECT).alias("active_flag"))
-    return ing.apply_crosswalk(orgs, t.crosswalk())
+    return ing.apply_crosswalk(orgs, t.crosswalk()).drop("parent_seed_id")
 
 
 def _expected(spark: SparkSession, counts: DataFrame, expected) -> Mapping[str, int] | None:
