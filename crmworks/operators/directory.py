@@ -127,7 +127,8 @@ def find_accounts(accounts: DataFrame, lookups: DataFrame) -> DataFrame:
              .groupBy("lookup").agg(F.min("seed_id").alias("seed_id"))
              .select("lookup", "seed_id", F.lit(1).alias("tier_no")))
     named = lk.where(F.length("lookup") > 0).select("lookup", F.lower("lookup").alias("k"))
-    by_name = (named.join(d.select("seed_id", F.lower("name").alias("k")), "k")
+    first_by_name = d.groupBy(F.lower("name").alias("k")).agg(F.min("seed_id").alias("seed_id"))
+    by_name = (named.join(first_by_name, "k")
                .groupBy("lookup").agg(F.min("seed_id").alias("seed_id"))
                .select("lookup", "seed_id", F.lit(2).alias("tier_no")))
     texts = d.select("seed_id", F.col("name").alias("text")).unionByName(
@@ -188,8 +189,8 @@ def match_contacts(contacts: DataFrame, accounts: DataFrame) -> DataFrame:
 
     def tier(key_c: str, key_a: str, no: int) -> DataFrame:
         left = c.where(F.col(key_c).isNotNull() & (F.col(key_c) != F.lit(""))).select("seed_id", F.col(key_c).alias("k"))
-        right = a.where(F.col(key_a).isNotNull() & (F.col(key_a) != F.lit(""))).select(
-            "account_seed_id", F.col(key_a).alias("k")).distinct()
+        right = (a.where(F.col(key_a).isNotNull() & (F.col(key_a) != F.lit("")))
+                 .groupBy(F.col(key_a).alias("k")).agg(F.min("account_seed_id").alias("account_seed_id")))
         return (left.join(right, "k").groupBy("seed_id").agg(F.min("account_seed_id").alias("account_seed_id"))
                 .withColumn("tier_no", F.lit(no)))
 
@@ -244,13 +245,14 @@ def account_parents(accounts: DataFrame) -> DataFrame:
         F.min("parent_seed_id").alias("parent"))
 
 
-def hierarchy_roots(accounts: DataFrame, checkpoint_every: int = 4) -> DataFrame:
+def hierarchy_roots(accounts: DataFrame, checkpoint_every: int = 1) -> DataFrame:
     """Top-level parent, depth, broken and cyclic flags for every account.
 
     Pointer jumping: each node keeps the furthest ancestor found and the steps
     to it; every round replaces it with that ancestor's furthest ancestor, so
     chains of depth D resolve in about log2(D) rounds. Nodes that never reach
-    a root lie on, or lead into, a cycle.
+    a root lie on, or lead into, a cycle. Each round reads the previous one
+    twice, so the state is checkpointed every round to keep the plan flat.
     """
     parents = account_parents(accounts)
     ids = parents.select(F.col("seed_id").alias("parent"), F.lit(True).alias("parent_known"))
@@ -277,9 +279,10 @@ def hierarchy_roots(accounts: DataFrame, checkpoint_every: int = 4) -> DataFrame
             F.when(F.col("done"), F.col("d")).otherwise(F.col("d") + F.col("d2")).alias("d"),
             F.when(F.col("done"), F.lit(True)).otherwise(F.col("done2")).alias("done"),
             "broken_here")
-        if rnd % checkpoint_every == 0:
-            state = state.checkpoint()
+        previous = state
+        state = state.checkpoint() if rnd % checkpoint_every == 0 else state.persist()
         done_now = state.where("done").count()
+        previous.unpersist()
         if done_now == done_before:
             break
         done_before = done_now
@@ -292,14 +295,16 @@ def hierarchy_roots(accounts: DataFrame, checkpoint_every: int = 4) -> DataFrame
         (~F.col("done")).alias("cyclic"))
 
 
-def connected_clusters(members: DataFrame, checkpoint_every: int = 4) -> DataFrame:
+def connected_clusters(members: DataFrame, checkpoint_every: int = 1) -> DataFrame:
     """Connected components of a bipartite graph (seed_id, key), labelled by the smallest seed_id.
 
     Labels flow seed -> key -> seed as minimums until nothing changes; no
-    pairs within a key are ever formed.
+    pairs within a key are ever formed. Each round joins the previous labels
+    with themselves, so labels are checkpointed every round to keep the plan
+    flat.
     """
     edges = members.select("seed_id", "key").distinct().cache()
-    labels = edges.select("seed_id").distinct().withColumn("label", F.col("seed_id"))
+    labels = edges.select("seed_id").distinct().withColumn("label", F.col("seed_id")).persist()
     rnd = 0
     while True:
         rnd += 1
@@ -314,8 +319,9 @@ def connected_clusters(members: DataFrame, checkpoint_every: int = 4) -> DataFra
         if rnd % checkpoint_every == 0:
             jumped = jumped.checkpoint()
         else:
-            jumped = jumped.cache()
+            jumped = jumped.persist()
         changed = jumped.where("chg").limit(1).count()
+        labels.unpersist()
         labels = jumped.select("seed_id", "label")
         if changed == 0:
             break

@@ -20,34 +20,43 @@ def _norm(c: Column) -> Column:
 
 
 def link_opportunities_to_sites(docs: DataFrame, accounts: DataFrame, enrichment: DataFrame) -> DataFrame:
-    """Each record's site by id, then alias plus city, then location; else 'review'."""
-    acc = directory(accounts).select("seed_id", "name", "city", "state", "country")
-    aliases = enrichment.select("seed_id", F.explode(F.split(F.col("acct_match"), "\n")).alias("alias"))
-    names = (acc.select("seed_id", F.col("name").alias("alias")).unionByName(aliases)
-             .where(F.col("alias").isNotNull())
-             .join(acc.select("seed_id", "city"), "seed_id")
-             .select("seed_id", _norm(F.col("alias")).alias("nk"), _norm(F.col("city")).alias("ck"))
-             .where(F.col("ck").isNotNull()).distinct())
+    """Each record's site by id, then alias plus city, then location; else 'review'.
+
+    One pass over the accounts emits every (tier, key) an account answers to:
+    its id, each of its names and aliases with its city, and its location.
+    Each record emits its three keys, and one equi-join on (tier, key) finds
+    all candidate sites; the best tier, then the smallest seed_id, wins.
+    """
+    aliases = enrichment.select("seed_id", F.split(F.col("acct_match"), "\n").alias("aliases"))
+    acc = directory(accounts).select("seed_id", "name", "city", "state", "country").join(aliases, "seed_id", "left")
     place = F.when(present("state"), F.trim("state")).otherwise(F.trim("country"))
-    locs = acc.select("seed_id", _norm(F.concat(F.trim("city"), F.lit(", "), place)).alias("lk")).where(
-        F.col("lk").isNotNull())
-    ids = acc.select("seed_id", _norm(F.col("seed_id")).alias("ik"))
-    d = docs.select("ord", "id", "acct", "city", "loc",
-                    _norm(F.get_json_object("extra", "$.siteId")).alias("ik"))
-    t1 = d.join(ids, "ik").select("ord", "seed_id", F.lit(1).alias("t"))
-    t2 = (d.select("ord", _norm(F.col("acct")).alias("nk"), _norm(F.col("city")).alias("ck"))
-          .join(names, ["nk", "ck"]).select("ord", "seed_id", F.lit(2).alias("t")))
-    t3 = d.select("ord", _norm(F.col("loc")).alias("lk")).join(locs, "lk").select("ord", "seed_id", F.lit(3).alias("t"))
-    best = (t1.unionByName(t2).unionByName(t3).groupBy("ord")
-            .agg(F.min(F.struct("t", "seed_id")).alias("b")))
+    city = _norm(F.col("city"))
+    names = F.filter(F.concat(F.array(F.col("name")), F.coalesce(F.col("aliases"), F.array().cast("array<string>"))),
+                     lambda x: x.isNotNull())
+    name_keys = F.transform(names, lambda n: F.struct(F.lit(2).alias("t"),
+                                                      F.concat(_norm(n), F.lit("\u0001"), city).alias("key")))
+    keys = F.concat(
+        F.array(F.struct(F.lit(1).alias("t"), _norm(F.col("seed_id")).alias("key")),
+                F.struct(F.lit(3).alias("t"), _norm(F.concat(F.trim("city"), F.lit(", "), place)).alias("key"))),
+        F.when(city.isNotNull(), name_keys).otherwise(F.array().cast("array<struct<t:int,key:string>>")))
+    # Within a tier the smallest seed_id wins, so each key keeps only its best site:
+    # the join below is key-to-one however many accounts share a name or place.
+    site_keys = (acc.select("seed_id", F.col("city").alias("site_city"), F.col("country").alias("site_country"),
+                            F.inline(keys))
+                 .where(F.col("key").isNotNull())
+                 .groupBy("t", "key").agg(F.min(F.struct("seed_id", "site_city", "site_country")).alias("s"))
+                 .select("t", "key", "s.seed_id", "s.site_city", "s.site_country"))
+    doc_keys = docs.select("ord", F.inline(F.array(
+        F.struct(F.lit(1).alias("t"), _norm(F.get_json_object("extra", "$.siteId")).alias("key")),
+        F.struct(F.lit(2).alias("t"), F.concat(_norm(F.col("acct")), F.lit("\u0001"), _norm(F.col("city"))).alias("key")),
+        F.struct(F.lit(3).alias("t"), _norm(F.col("loc")).alias("key"))))).where(F.col("key").isNotNull())
+    best = (doc_keys.join(site_keys, ["t", "key"])
+            .groupBy("ord").agg(F.min(F.struct("t", "seed_id", "site_city", "site_country")).alias("b")))
     tiers = F.create_map(F.lit(1), F.lit("id"), F.lit(2), F.lit("alias_city"), F.lit(3), F.lit("location"))
-    site = acc.select(F.col("seed_id").alias("site_seed_id"), F.col("city").alias("site_city"),
-                      F.col("country").alias("site_country"))
     return (docs.select("ord", "id").join(best, "ord", "left")
             .select("ord", "id", F.col("b.seed_id").alias("site_seed_id"),
-                    F.coalesce(F.try_element_at(tiers, F.col("b.t")), F.lit("review")).alias("tier"))
-            .join(site, "site_seed_id", "left")
-            .select("ord", "id", "site_seed_id", "tier", "site_city", "site_country"))
+                    F.coalesce(F.try_element_at(tiers, F.col("b.t")), F.lit("review")).alias("tier"),
+                    F.col("b.site_city").alias("site_city"), F.col("b.site_country").alias("site_country")))
 
 
 def parent_account_rollup(links: DataFrame, docs: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -112,7 +121,7 @@ def merge_accounts(clusters: DataFrame, accounts: DataFrame, links: DataFrame) -
     return reparent.unionByName(relink).unionByName(remove)
 
 
-def descendants(edges: DataFrame, roots: DataFrame, checkpoint_every: int = 4) -> DataFrame:
+def descendants(edges: DataFrame, roots: DataFrame, checkpoint_every: int = 1) -> DataFrame:
     """(seed_id, depth): the roots (depth 0) and everything below them, fewest steps first.
 
     Breadth first: each round joins the newest level to the child links and
