@@ -171,3 +171,36 @@ def test_validate_counts_are_consistent(spark, base):
     n_acc = spark.read.parquet(f"{base}/account_rows.parquet").where(F.col("load_batch") == b).count()
     n_add = spark.read.parquet(f"{base}/crosswalk_rows.parquet").where("action = 'add'").count()
     assert rows["accounts"].n == n_acc + n_add
+
+
+def test_match_contacts_matches_brute_force(spark, base):
+    got = {r.seed_id: (r.account_seed_id, r.match_type) for r in plans.match_contacts(spark, base).collect()}
+    accounts = spark.read.parquet(f"{base}/account_rows.parquet").collect()
+    contacts = {r.seed_id: r for r in spark.read.parquet(f"{base}/contact_rows.parquet").collect()}
+    norm = lambda s: None if s is None or s.strip() == "" else s.strip().lower()
+
+    def host(w):
+        w = norm(w)
+        if w is None:
+            return None
+        for p in ("http://", "https://"):
+            if w.startswith(p):
+                w = w[len(p):]
+                break
+        if w.startswith("www."):
+            w = w[4:]
+        w = w.split("/")[0]
+        return w or None
+
+    for sid, c in contacts.items():
+        company = norm(c.company_name_raw)
+        email = norm(c.email)
+        domain = email.rsplit("@", 1)[1] if email and "@" in email and email.rsplit("@", 1)[1] else None
+        tiers = [
+            sorted(a.seed_id for a in accounts if company is not None and norm(a.name) == company),
+            sorted(a.seed_id for a in accounts if company is not None and norm(a.formal_name) == company),
+            sorted(a.seed_id for a in accounts if domain is not None and host(a.website) == domain),
+        ]
+        want = next(((t[0], n) for t, n in zip(tiers, ["exact", "formal_name", "domain_match"]) if t),
+                    (None, "no_company"))
+        assert got[sid] == want, sid
