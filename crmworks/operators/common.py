@@ -54,6 +54,30 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "rn")
             .drop("_pid", "_local", "_offset"))
 
 
+def keyed_row_number(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str = "rn") -> DataFrame:
+    """row_number() over (partition by keys order by order), safe for a very hot key.
+
+    A plain window puts every row of a key into one task. Here the rows are
+    range-partitioned on (keys, order), so a key holding a third of the table
+    spreads over many partitions; each (partition, key) slice is numbered on
+    its own, and the slice sizes (one row per key and partition touched) give
+    each slice its offset within the key. `order` should end in a unique
+    tiebreak.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key_cols = [F.col(k) for k in keys]
+    tagged = df.repartitionByRange(n, *key_cols, *order).withColumn("_pid", F.spark_partition_id())
+    local = tagged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid", *keys).orderBy(*order))) \
+        .persist()
+    sizes = local.groupBy(*keys, "_pid").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.withColumn("_off", F.coalesce(F.sum("_n").over(
+        Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    o = offsets.select(*[F.col(k).alias(f"_k_{k}") for k in keys], F.col("_pid").alias("_opid"), "_off")
+    cond = [local[k].eqNullSafe(o[f"_k_{k}"]) for k in keys] + [local["_pid"] == o["_opid"]]
+    return (local.join(o, cond).withColumn(name, (F.col("_off") + F.col("_local")).cast("long"))
+            .drop("_pid", "_local", "_off", "_opid", *[f"_k_{k}" for k in keys]))
+
+
 def clamp(n: int | None, default: int, low: int, high: int) -> int:
     if n is None:
         return default

@@ -105,9 +105,12 @@ def review_sections(docs: DataFrame, as_of: dt.date, moves: DataFrame | None = N
     totals = chosen.groupBy("section").agg(F.sum(F.coalesce(F.col("val"), F.lit(0.0))).alias("section_value"))
     ranked = totals.withColumn("section_rank", F.row_number().over(
         Window.orderBy(F.col("section_value").desc(), F.col("section"))).cast("long"))
-    w = Window.partitionBy("section").orderBy(F.col("val").desc_nulls_last(), F.col("ord"))
-    return (chosen.join(ranked, "section")
-            .withColumn("rank_in_section", F.row_number().over(w).cast("long"))
+    from crmworks.operators.common import keyed_row_number
+
+    # Sections are few and large, so ranks within a section are numbered skew-safely.
+    within = keyed_row_number(chosen, ["section"], [F.col("val").desc_nulls_last(), F.col("ord")],
+                              "rank_in_section")
+    return (within.join(ranked, "section")
             .select("section", "section_rank", "section_value", "rank_in_section", "ord", "id", "val", "moved"))
 
 

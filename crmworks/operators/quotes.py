@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from crmworks.functions.columns import (
     MONEY, QTY, format_money, is_blank, line_amount, money, present, quote_amounts,
 )
-from crmworks.operators.common import attach_scalar_row, clamp, global_row_number
+from crmworks.operators.common import attach_scalar_row, clamp, global_row_number, keyed_row_number
 
 QUOTE_STATUSES = ["Draft", "Sent", "Accepted", "Declined", "Expired"]
 
@@ -133,9 +133,12 @@ def quote_currency_of_lines(lines: DataFrame, quotes: DataFrame) -> DataFrame:
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
-    """Lines numbered 1..n per quote: stored line_no (NULLs last), then id."""
-    w = Window.partitionBy("quote_id").orderBy(F.col("line_no").asc_nulls_last(), F.col("id"))
-    return lines.withColumn("line_no", F.row_number().over(w).cast("long"))
+    """Lines numbered 1..n per quote: stored line_no (NULLs last), then id.
+
+    Numbered with `keyed_row_number`, so a quote with a huge share of all
+    lines is still numbered by many tasks.
+    """
+    return keyed_row_number(lines, ["quote_id"], [F.col("line_no").asc_nulls_last(), F.col("id")], "line_no")
 
 
 def quote_lines_sorted(lines: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -334,10 +337,9 @@ def append_quote_lines(quotes: DataFrame, lines: DataFrame, products: DataFrame,
     rejected = req.join(known.select("quote_id"), "quote_id", "left_anti").select(
         "id", "quote_id", F.lit("not_found").alias("reason"))
     top = lines.groupBy("quote_id").agg(F.coalesce(F.max("line_no"), F.lit(0)).alias("top"))
-    w = Window.partitionBy("quote_id").orderBy("id")
-    numbered = (accepted.join(top, "quote_id", "left")
-                .withColumn("line_no", (F.coalesce("top", F.lit(0)) + F.row_number().over(w)).cast("long"))
-                .drop("top"))
+    numbered = (keyed_row_number(accepted.join(top, "quote_id", "left"), ["quote_id"], [F.col("id")], "_k")
+                .withColumn("line_no", (F.coalesce("top", F.lit(0)) + F.col("_k")).cast("long"))
+                .drop("top", "_k"))
     resolved = resolve_lines(numbered, quote_currency_of_lines(numbered, quotes), products, current)
     new_lines = resolved.select(
         F.concat("quote_id", F.lit("-L"), F.col("line_no").cast("string")).alias("id"), "quote_id", "line_no",

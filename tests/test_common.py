@@ -60,3 +60,25 @@ def test_numeric_text(spark):
 def test_money_rounds_half_away_from_zero(spark):
     df = spark.createDataFrame([(Decimal("1.00005"),), (Decimal("-1.00005"),)], "x decimal(20,6)")
     assert [r[0] for r in df.select(C.money(F.col("x"))).collect()] == [Decimal("1.0001"), Decimal("-1.0001")]
+
+
+def test_keyed_row_number_matches_window_with_a_hot_key(spark):
+    from pyspark.sql import Window
+
+    from crmworks.operators.common import keyed_row_number
+
+    # A third of the rows share one key.
+    df = spark.range(30000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise((F.col("id") % 500).cast("string")).alias("k"),
+        (F.xxhash64("id") % 1000).alias("v"), F.col("id")).repartition(5)
+    got = keyed_row_number(df, ["k"], [F.col("v"), F.col("id")], "rn").select("k", "v", "id", "rn")
+    want = df.withColumn("rn", F.row_number().over(Window.partitionBy("k").orderBy("v", "id")))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select("k", "v", "id", "rn").collect()))
+
+
+def test_keyed_row_number_with_null_keys(spark):
+    from crmworks.operators.common import keyed_row_number
+
+    df = spark.createDataFrame([(None, 2), (None, 1), ("a", 5)], "k string, v long")
+    got = {(r.k, r.v): r.rn for r in keyed_row_number(df, ["k"], [F.col("v")]).collect()}
+    assert got == {(None, 1): 1, (None, 2): 2, ("a", 5): 1}
