@@ -436,7 +436,8 @@ def apply_crosswalk(orgs: DataFrame, crosswalk: DataFrame) -> DataFrame:
 def direct_tables(accounts: DataFrame, contacts: DataFrame, products: DataFrame,
                   crosswalk: DataFrame) -> dict[str, DataFrame]:
     """The seven live tables rebuilt from every export row under the direct rules."""
-    users = build_owner_dimension(accounts, contacts)
+    # Users and organizations feed several tables; persist them so each is computed once.
+    users = build_owner_dimension(accounts, contacts).persist()
     kept = keep_latest_account(accounts)
     owner_ids = users.select(F.col("name").alias("owner"), "owner_id")
     orgs0 = (kept.join(owner_ids, "owner", "left")
@@ -458,7 +459,7 @@ def direct_tables(accounts: DataFrame, contacts: DataFrame, products: DataFrame,
                        "plant_type", "lat", "lon", "geo_source")
     orgs = (patched.join(extra, "seed_id", "left")
             .withColumn("version", F.lit(1).cast("long"))
-            .withColumn("source_batch", F.lit(None).cast("string")))
+            .withColumn("source_batch", F.lit(None).cast("string"))).persist()
     people = _distinct_contacts(contacts, None)
     persons = (people.join(owner_ids, "owner", "left").select(
         "seed_id", "dynamics_id", F.col("full_name").alias("name"), "first_name", "last_name",
