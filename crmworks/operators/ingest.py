@@ -532,7 +532,7 @@ def promote_all_batches(accounts: DataFrame, contacts: DataFrame, products: Data
             .select("seed_id", "name", "parent_seed_id",
                     F.lit("unclassified").alias("account_type"), F.lit("Active").alias("status"),
                     F.explode(batch_list).alias("load_batch")))
-    staged = accounts.where(F.col("load_batch").isNotNull()).unionByName(adds, allowMissingColumns=True)
+    staged = accounts.where(F.col("load_batch").isin(batches)).unionByName(adds, allowMissingColumns=True)
     per_batch = keep_latest_account(staged, ("load_batch", "seed_id"))
     latest = (per_batch.groupBy("seed_id")
               .agg(F.max_by(F.struct(*[c for c in per_batch.columns if c != "seed_id"]),
