@@ -1,7 +1,7 @@
 """The account, contact and product directory: search, lookup and structure.
 
 The directory holds one account per seed_id, the row a promotion would keep.
-Lookups that the reference answers with nested loops (substring and prefix
+Lookups that a naive version answers with nested loops (substring and prefix
 matching, parent chains, duplicate clusters) are rewritten as equi-joins on
 exploded keys and as iterative joins that double their reach each round, so
 work grows with the data, not with the product of two tables.

@@ -314,7 +314,7 @@ def staging_counts(accounts: DataFrame, contacts: DataFrame, products: DataFrame
     return out.select("check_name", F.col("n").cast("long").alias("n"))
 
 
-def judge_checks(counts: DataFrame, expected: Mapping[str, int] | None,
+def score_checks(counts: DataFrame, expected: Mapping[str, int] | None,
                  with_passed: bool) -> DataFrame:
     """Attach expected counts; ok = n equals expected, NULL without an expectation."""
     spark = counts.sparkSession

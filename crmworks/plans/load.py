@@ -261,7 +261,7 @@ def validate_staging(spark: SparkSession, base: str, batch: str | None = None,
     t = Tables(spark, base)
     counts = ing.staging_counts(t.accounts(), t.contacts(), t.products(), t.crosswalk(),
                                 batch or first_batch(t), boundary).cache()
-    return ing.judge_checks(counts, _expected(spark, counts, expected), with_passed=True)
+    return ing.score_checks(counts, _expected(spark, counts, expected), with_passed=True)
 
 
 def promote_batch(spark: SparkSession, base: str, batch: str | None = None,
@@ -293,7 +293,7 @@ def verify_promotion(spark: SparkSession, base: str, batch: str | None = None,
     b = batch or first_batch(t)
     tables = ing.promote_tables(t.accounts(), t.contacts(), t.products(), t.crosswalk(), b)
     counts = ing.verify_counts(tables, b, None)
-    return ing.judge_checks(counts, expected, with_passed=False)
+    return ing.score_checks(counts, expected, with_passed=False)
 
 
 def rollback_batch(spark: SparkSession, base: str, batch: str | None = None) -> DataFrame:

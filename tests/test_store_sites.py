@@ -18,7 +18,7 @@ STORE = ("change_seq long, request_id long, collection string, id string, op str
 
 
 def replay(rows):
-    """Apply store writes one by one, as a brute-force reference."""
+    """Apply store writes one by one, as a brute-force check."""
     state = {}
     by_req = {}
     for r in sorted(rows, key=lambda r: r.change_seq):
