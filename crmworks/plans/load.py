@@ -494,3 +494,97 @@ def account_hierarchy_roots(spark: SparkSession, base: str) -> DataFrame:
 
 def duplicate_account_clusters(spark: SparkSession, base: str) -> DataFrame:
     return dirops.duplicate_account_clusters(Tables(spark, base).accounts(["seed_id", "name", "website"]))
+
+
+# ---------------------------------------------------------------- reference SQL for the jobs above
+
+_FIRST_BATCH_SQL = "(SELECT min(load_batch) FROM account_rows)"
+_B_CONTACTS_SQL = f"(SELECT DISTINCT ON (seed_id) * FROM contact_rows WHERE load_batch = {_FIRST_BATCH_SQL})"
+_ORG_IDS_SQL = ("(SELECT seed_id FROM account_rows WHERE seed_id IS NOT NULL UNION "
+                "SELECT seed_id FROM crosswalk_rows WHERE action = 'add' AND seed_id IS NOT NULL)")
+
+EXTRACT_EMAILS_SQL = f"""
+SELECT seed_id AS person_seed_id, 'work' AS label, email AS value, true AS is_primary
+FROM {_B_CONTACTS_SQL} WHERE email IS NOT NULL AND email <> ''
+"""
+
+UNPIVOT_PHONES_SQL = f"""
+SELECT seed_id AS person_seed_id, 'business' AS label, business_phone AS value, true AS is_primary
+FROM {_B_CONTACTS_SQL} WHERE business_phone IS NOT NULL AND business_phone <> ''
+UNION ALL
+SELECT seed_id, 'mobile', mobile_phone, false
+FROM {_B_CONTACTS_SQL} WHERE mobile_phone IS NOT NULL AND mobile_phone <> ''
+"""
+
+LINK_MEMBERSHIPS_SQL = f"""
+SELECT seed_id AS person_seed_id, matched_account_seed_id AS org_seed_id, true AS is_primary
+FROM {_B_CONTACTS_SQL} WHERE matched_account_seed_id IN {_ORG_IDS_SQL}
+"""
+
+UNION_NEW_ACCOUNTS_SQL = f"""
+SELECT seed_id, name, account_type, status, parent_seed_id, load_batch, false AS from_crosswalk
+FROM account_rows WHERE load_batch = {_FIRST_BATCH_SQL}
+UNION ALL
+SELECT seed_id, name, 'unclassified', 'Active', parent_seed_id, {_FIRST_BATCH_SQL}, true
+FROM crosswalk_rows WHERE action = 'add'
+"""
+
+NET_NEW_ORGANIZATIONS_SQL = f"""
+SELECT seed_id, name FROM ({UNION_NEW_ACCOUNTS_SQL}) WHERE seed_id IS NOT NULL AND seed_id >= '{NET_NEW_BOUNDARY}'
+"""
+
+BATCH_TAG_COUNTS_SQL = """
+SELECT 'accounts' AS "table", load_batch, count(*) AS rows FROM account_rows GROUP BY load_batch
+UNION ALL SELECT 'contacts', load_batch, count(*) FROM contact_rows GROUP BY load_batch
+UNION ALL SELECT 'products', load_batch, count(*) FROM product_rows GROUP BY load_batch
+UNION ALL SELECT 'enrichment', 'enrichment', count(DISTINCT seed_id) FROM crosswalk_rows
+"""
+
+PROMOTE_PRODUCTS_SQL = f"""
+SELECT seed_id, name, pn AS code, category, structure, unit, parent_seed_id,
+       coalesce(status = 'Active', false) AS active_flag, 1::BIGINT AS version, load_batch AS source_batch
+FROM product_rows WHERE load_batch = {_FIRST_BATCH_SQL}
+"""
+
+ORGANIZATION_CONTACTS_SQL = f"""
+WITH c AS (SELECT DISTINCT ON (seed_id) * FROM contact_rows),
+m AS (SELECT seed_id AS person, matched_account_seed_id AS org FROM c WHERE matched_account_seed_id IN {_ORG_IDS_SQL}),
+r AS (SELECT org, person, row_number() OVER (PARTITION BY org ORDER BY person) AS rk FROM m)
+SELECT r.org AS org_seed_id, CAST(r.rk AS INTEGER) AS rank, r.person AS person_seed_id, c.full_name AS name,
+       c.job_title
+FROM r JOIN c ON c.seed_id = r.person WHERE r.rk <= 5
+"""
+
+STAGE_CRM_EXPORT_SQL = """
+SELECT 'accounts' AS "table", load_batch, count(*) AS rows, load_batch IS NULL AS quarantined
+FROM account_rows GROUP BY load_batch
+UNION ALL SELECT 'contacts', load_batch, count(*), load_batch IS NULL FROM contact_rows GROUP BY load_batch
+UNION ALL SELECT 'products', load_batch, count(*), load_batch IS NULL FROM product_rows GROUP BY load_batch
+UNION ALL SELECT 'crosswalk', 'crosswalk', count(*), false FROM crosswalk_rows
+"""
+
+EVOLVE_SCHEMA_SQL = """
+SELECT CASE WHEN load_batch = 'crm-2024-11' THEN NULL ELSE load_batch END AS load_batch, count(*) AS rows
+FROM account_rows GROUP BY 1
+"""
+
+CONSTRAINT_VIOLATIONS_SQL = """
+SELECT 'account_id_repeated' AS rule, seed_id AS key, count(*) AS n FROM account_rows GROUP BY seed_id HAVING count(*) > 1
+UNION ALL SELECT 'account_name_missing', seed_id, count(*) FROM account_rows
+  WHERE name IS NULL OR name = '' GROUP BY seed_id
+UNION ALL SELECT 'account_type_invalid', seed_id, count(*) FROM account_rows
+  WHERE account_type IS NOT NULL
+    AND account_type NOT IN ('customer', 'vendor', 'competitor', 'government', 'contact_only', 'unclassified')
+  GROUP BY seed_id
+UNION ALL SELECT 'dynamics_id_shared', dynamics_id, count(DISTINCT seed_id) FROM account_rows
+  WHERE dynamics_id IS NOT NULL GROUP BY dynamics_id HAVING count(DISTINCT seed_id) > 1
+UNION ALL SELECT 'contact_id_repeated', seed_id, count(*) FROM contact_rows GROUP BY seed_id HAVING count(*) > 1
+UNION ALL SELECT 'contact_name_missing', seed_id, count(*) FROM contact_rows
+  WHERE full_name IS NULL OR full_name = '' GROUP BY seed_id
+UNION ALL SELECT 'quote_status_invalid', id, count(*) FROM quote_headers
+  WHERE status IS NULL OR status NOT IN ('Draft', 'Sent', 'Accepted', 'Declined', 'Expired') GROUP BY id
+UNION ALL SELECT 'quote_mode_invalid', id, count(*) FROM quote_headers
+  WHERE discount_mode IS NOT NULL AND discount_mode NOT IN ('pct', 'abs') GROUP BY id
+UNION ALL SELECT 'line_number_repeated', quote_id || '#' || CAST(line_no AS VARCHAR), count(*) FROM quote_line_rows
+  WHERE line_no IS NOT NULL GROUP BY quote_id, line_no HAVING count(*) > 1
+"""

@@ -236,3 +236,13 @@ def delete_quotes(spark: SparkSession, base: str, out: str | None = None) -> Dat
 def format_money(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return qo.format_totals(t.quotes(), t.quote_lines(["quote_id", "qty", "unit_price"]))
+
+
+DELETE_QUOTES_SQL = """
+WITH gone AS (SELECT id FROM quote_headers WHERE status = 'Declined')
+SELECT 'quotes' AS "table", count(*) FILTER (WHERE id IN (SELECT id FROM gone)) AS removed,
+       count(*) FILTER (WHERE id NOT IN (SELECT id FROM gone)) AS remaining FROM quote_headers
+UNION ALL
+SELECT 'quote_lines', count(*) FILTER (WHERE quote_id IN (SELECT id FROM gone)),
+       count(*) FILTER (WHERE quote_id NOT IN (SELECT id FROM gone)) FROM quote_line_rows
+"""

@@ -18,7 +18,7 @@ LINE = "id string, quote_id string, line_no long, qty decimal(12,3), unit_price
 
 @pytest.mark.parametrize("name", [
     "upsert_prices", "price_book", "quote_detail", "null_dangling_refs", "quote_totals", "quote_line_counts",
-    "recent_quotes", "number_quote_lines", "set_quote_status",
+    "recent_quotes", "number_quote_lines", "set_quote_status", "delete_quotes",
 ])
 def test_jobs_match_sql(spark, oracle_base, name):
     assert_matches_sql(getattr(plans, name)(spark, oracle_base), oracle_base, getattr(plans, name.upper() + "_SQL"))
