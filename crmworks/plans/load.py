@@ -588,3 +588,59 @@ UNION ALL SELECT 'quote_mode_invalid', id, count(*) FROM quote_headers
 UNION ALL SELECT 'line_number_repeated', quote_id || '#' || CAST(line_no AS VARCHAR), count(*) FROM quote_line_rows
   WHERE line_no IS NOT NULL GROUP BY quote_id, line_no HAVING count(*) > 1
 """
+
+
+def _stamp_sql(c: str) -> str:
+    """The two accepted stamp formats, parsed as UTC; other text is NULL."""
+    return (f"CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
+            f"THEN try_strptime({c}, '%Y-%m-%d %H:%M:%S') "
+            f"WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}[.][0-9]{{3}}Z') "
+            f"THEN try_strptime({c}, '%Y-%m-%dT%H:%M:%S.%gZ') END")
+
+
+_KEPT_ACCOUNTS_SQL = f"""(
+  SELECT UNNEST(a) FROM (
+    SELECT seed_id, arg_max(a, {{'m1': {_stamp_sql('modified_on')} IS NOT NULL,
+                                 'm2': coalesce({_stamp_sql('modified_on')}, TIMESTAMP '1900-01-01'),
+                                 'n1': name IS NOT NULL, 'n2': coalesce(name, ''),
+                                 'l': coalesce(loaded_at, TIMESTAMPTZ '1900-01-01 00:00:00+00'),
+                                 'b': coalesce(load_batch, '')}}) AS a
+    FROM account_rows a WHERE seed_id IS NOT NULL GROUP BY seed_id))"""
+
+SEARCH_ACCOUNTS_SQL = f"""
+WITH d AS {_KEPT_ACCOUNTS_SQL},
+m AS (SELECT * FROM d WHERE contains(lower(coalesce(name, '')), 'mill') OR contains(lower(coalesce(formal_name, '')), 'mill')
+        OR contains(lower(coalesce(city, '')), 'mill') OR contains(lower(coalesce(website, '')), 'mill')
+        OR contains(lower(coalesce(parent_account_name, '')), 'mill'))
+SELECT seed_id, name, nullif(formal_name, ''), nullif(account_type, ''), nullif(city, ''), nullif(state, ''),
+       nullif(country, ''), nullif(website, ''), nullif(parent_account_name, ''), (SELECT count(*) FROM m)
+FROM m ORDER BY seed_id LIMIT 25
+"""
+
+ACCOUNT_PROFILES_SQL = f"""
+WITH d AS {_KEPT_ACCOUNTS_SQL},
+kids AS (SELECT parent_seed_id AS seed_id, list(seed_id ORDER BY seed_id) AS children FROM d
+         WHERE parent_seed_id IS NOT NULL GROUP BY parent_seed_id),
+people AS (SELECT matched_account_seed_id AS seed_id, list(DISTINCT seed_id ORDER BY seed_id) AS contacts
+           FROM contact_rows WHERE matched_account_seed_id IS NOT NULL GROUP BY matched_account_seed_id)
+SELECT d.seed_id, d.name, coalesce(kids.children, []), coalesce(people.contacts, [])
+FROM d LEFT JOIN kids USING (seed_id) LEFT JOIN people USING (seed_id)
+"""
+
+PROMOTE_PERSONS_SQL = f"""
+SELECT seed_id, full_name AS name, first_name, last_name, job_title, match_type, company_name_raw,
+       coalesce(status = 'Active', false) AS active_flag, {_stamp_sql('created_on')} AS add_time,
+       {_stamp_sql('modified_on')} AS update_time, 1::BIGINT AS owner_id, 1::BIGINT AS version,
+       load_batch AS source_batch
+FROM {_B_CONTACTS_SQL}
+"""
+
+UPSERT_BY_KEY_SQL = f"""
+SELECT seed_id, r.name, r.load_batch, r.modified_on FROM (
+  SELECT seed_id, arg_max({{'name': name, 'load_batch': load_batch, 'modified_on': modified_on}},
+                          {{'l': loaded_at, 'm1': {_stamp_sql('modified_on')} IS NOT NULL,
+                            'm2': coalesce({_stamp_sql('modified_on')}, TIMESTAMP '1900-01-01'),
+                            'n1': name IS NOT NULL, 'n2': coalesce(name, ''), 'b': coalesce(load_batch, ''),
+                            'mo': coalesce(modified_on, '')}}) AS r
+  FROM account_rows GROUP BY seed_id)
+"""

@@ -20,7 +20,8 @@ CROSSWALK_SCHEMA = ("ord long, app_id string, name string, action string, seed_i
     "canonical_country", "clean_account_fields", "search_contacts", "search_products", "product_tree",
     "resolve_account_aliases", "extract_emails", "unpivot_phones", "link_memberships", "union_new_accounts",
     "batch_tag_counts", "net_new_organizations", "promote_products", "organization_contacts", "stage_crm_export",
-    "evolve_schema", "constraint_violations",
+    "evolve_schema", "constraint_violations", "search_accounts", "account_profiles", "promote_persons",
+    "upsert_by_key",
 ])
 def test_jobs_match_sql(spark, oracle_base, name):
     assert_matches_sql(getattr(plans, name)(spark, oracle_base), oracle_base, getattr(plans, name.upper() + "_SQL"))
