@@ -644,3 +644,44 @@ SELECT seed_id, r.name, r.load_batch, r.modified_on FROM (
                             'mo': coalesce(modified_on, '')}}) AS r
   FROM account_rows GROUP BY seed_id)
 """
+
+
+_KEY_SQL = f"""{{'m1': {_stamp_sql('modified_on')} IS NOT NULL,
+  'm2': coalesce({_stamp_sql('modified_on')}, TIMESTAMP '1900-01-01'), 'n1': name IS NOT NULL,
+  'n2': coalesce(name, ''), 'l': coalesce(loaded_at, TIMESTAMPTZ '1900-01-01 00:00:00+00'),
+  'b': coalesce(load_batch, '')}}"""
+
+PROMOTE_ORGANIZATIONS_SQL = f"""
+WITH s AS (
+  SELECT * FROM account_rows WHERE load_batch = {_FIRST_BATCH_SQL}
+  UNION ALL BY NAME
+  SELECT seed_id, name, parent_seed_id, 'unclassified' AS account_type, 'Active' AS status,
+         {_FIRST_BATCH_SQL} AS load_batch FROM crosswalk_rows WHERE action = 'add'),
+k AS (SELECT UNNEST(a) FROM (SELECT seed_id, arg_max(s, {_KEY_SQL}) AS a FROM s WHERE seed_id IS NOT NULL
+                             GROUP BY seed_id)),
+e AS ({MERGE_CROSSWALK_SQL})
+SELECT k.seed_id, k.name, k.formal_name, k.account_type, k.parent_seed_id,
+  nullif(trim(coalesce(k.street1, '') || CASE WHEN k.street2 IS NOT NULL AND k.street2 <> ''
+                                              THEN ', ' || k.street2 ELSE '' END), '') AS address_street,
+  k.country AS address_country, coalesce(k.description, k.notes) AS about,
+  e.acct_match, e.industry, e.plant_type, e.lat, e.lon, e.geo_source,
+  coalesce(k.status = 'Active', false) AS active_flag,
+  {_stamp_sql('k.created_on')} AS add_time, {_stamp_sql('k.modified_on')} AS update_time,
+  1::BIGINT AS owner_id, 1::BIGINT AS version, {_FIRST_BATCH_SQL} AS source_batch
+FROM k LEFT JOIN e ON e.seed_id = k.seed_id
+"""
+
+FIND_ACCOUNTS_SQL = f"""
+WITH d AS {_KEPT_ACCOUNTS_SQL},
+lk AS (SELECT DISTINCT acct AS lookup FROM opportunity_docs WHERE acct IS NOT NULL),
+byname AS (SELECT lookup, min(d.seed_id) AS s FROM lk JOIN d ON lower(d.name) = lower(lk.lookup)
+           WHERE lookup <> '' GROUP BY lookup),
+bysub AS (SELECT lookup, min(d.seed_id) AS s FROM lk JOIN d
+            ON contains(lower(coalesce(d.name, '')), lower(lk.lookup))
+            OR contains(lower(coalesce(d.formal_name, '')), lower(lk.lookup))
+          WHERE lookup <> '' GROUP BY lookup)
+SELECT lk.lookup, coalesce(byname.s, bysub.s) AS seed_id,
+  CASE WHEN byname.s IS NOT NULL THEN 'name' WHEN bysub.s IS NOT NULL THEN 'contains' END AS tier,
+  coalesce(byname.s, bysub.s) IS NOT NULL AS found
+FROM lk LEFT JOIN byname USING (lookup) LEFT JOIN bysub USING (lookup)
+"""
