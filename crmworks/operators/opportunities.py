@@ -74,6 +74,10 @@ def opportunity_filter(criteria: Mapping[str, Any] | None) -> Column:
     field contains it; category/lead: equal ignoring case; status/stage: exact;
     tag: some tag equals it upper-cased; starred: NULL reads false;
     min_value/max_value: inclusive bounds on val with NULL as 0.
+
+    The result is meant for `where`, where NULL drops a row just as false
+    does, so equalities and bounds are written without `coalesce` and reach
+    the Parquet reader as pushed filters.
     """
     criteria = criteria or {}
     cond = F.lit(True)
@@ -88,25 +92,27 @@ def opportunity_filter(criteria: Mapping[str, Any] | None) -> Column:
     for key, field in (("category", "cat"), ("lead", "lead")):
         v = _given(criteria, key)
         if v is not None:
-            cond = cond & F.coalesce(F.lower(F.col(field)) == F.lit(str(v).lower()), F.lit(False))
+            cond = cond & (F.lower(F.col(field)) == F.lit(str(v).lower()))
     for key in ("status", "stage"):
         v = _given(criteria, key)
         if v is not None:
-            cond = cond & F.coalesce(F.col(key) == F.lit(v), F.lit(False))
+            cond = cond & (F.col(key) == F.lit(v))
     tag = _given(criteria, "tag")
     if tag is not None:
-        cond = cond & F.coalesce(
-            F.exists(F.col("tags"), lambda t: F.upper(t) == F.lit(str(tag).upper())), F.lit(False))
+        cond = cond & F.exists(F.col("tags"), lambda t: F.upper(t) == F.lit(str(tag).upper()))
     starred = criteria.get("starred")
     if starred is not None:
-        cond = cond & (F.coalesce(F.col("starred"), F.lit(False)) == F.lit(bool(starred)))
-    val = F.coalesce(F.col("val"), F.lit(0.0))
+        cond = cond & ((F.col("starred") == F.lit(True)) if bool(starred)
+                       else ((F.col("starred") == F.lit(False)) | F.col("starred").isNull()))
+    val = F.col("val")
     lo = criteria.get("min_value")
     if lo is not None:
-        cond = cond & (val >= F.lit(float(lo)))
+        lo = float(lo)
+        cond = cond & ((val >= F.lit(lo)) if lo > 0 else ((val >= F.lit(lo)) | val.isNull()))
     hi = criteria.get("max_value")
     if hi is not None:
-        cond = cond & (val <= F.lit(float(hi)))
+        hi = float(hi)
+        cond = cond & ((val <= F.lit(hi)) if hi < 0 else ((val <= F.lit(hi)) | val.isNull()))
     return cond
 
 
