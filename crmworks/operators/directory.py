@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crmworks.session import cut_lineage
+
 from crmworks.functions.columns import (
     contains_ci, email_domain, empty_to_null, normalized_name, present, website_host,
 )
@@ -280,7 +282,7 @@ def hierarchy_roots(accounts: DataFrame, checkpoint_every: int = 1) -> DataFrame
             F.when(F.col("done"), F.lit(True)).otherwise(F.col("done2")).alias("done"),
             "broken_here")
         previous = state
-        state = state.checkpoint() if rnd % checkpoint_every == 0 else state.persist()
+        state = cut_lineage(state) if rnd % checkpoint_every == 0 else state.persist()
         done_now = state.where("done").count()
         previous.unpersist()
         if done_now == done_before:
@@ -317,7 +319,7 @@ def connected_clusters(members: DataFrame, checkpoint_every: int = 1) -> DataFra
                                       "label", "left")
                   .select("seed_id", F.least("label", F.coalesce("l2", "label")).alias("label"), "chg"))
         if rnd % checkpoint_every == 0:
-            jumped = jumped.checkpoint()
+            jumped = cut_lineage(jumped)
         else:
             jumped = jumped.persist()
         changed = jumped.where("chg").limit(1).count()

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crmworks.session import cut_lineage
+
 from crmworks.functions.columns import parse_stamp, present
 from crmworks.operators.directory import account_parents, directory
 
@@ -136,12 +138,12 @@ def descendants(edges: DataFrame, roots: DataFrame, checkpoint_every: int = 1) -
                .select("seed_id").distinct()
                .join(seen.select("seed_id"), "seed_id", "left_anti")
                .withColumn("depth", F.lit(level).cast("long")))
-        nxt = nxt.checkpoint() if level % checkpoint_every == 0 else nxt.cache()
+        nxt = cut_lineage(nxt) if level % checkpoint_every == 0 else nxt.cache()
         if nxt.limit(1).count() == 0:
             break
         seen = seen.unionByName(nxt)
         if level % checkpoint_every == 0:
-            seen = seen.checkpoint()
+            seen = cut_lineage(seen)
         frontier = nxt
     return seen
 

@@ -66,3 +66,9 @@ def default_parallelism(spark: SparkSession) -> int:
     if value and str(value).isdigit():
         return int(value)
     return os.cpu_count() or 8
+
+
+def cut_lineage(df):
+    """Checkpoint `df` into the session's checkpoint folder (set one only when unset)."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
