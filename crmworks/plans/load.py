@@ -322,14 +322,19 @@ def load_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def export_tables(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
-    """Rebuild the direct model and write each table to path/<table>, replacing earlier exports."""
+    """Rebuild the direct model and write each table to its own folder, with a row-count manifest.
+
+    Each run writes a complete new export (P/<table> in a fresh folder, or
+    P/export=<id>/<table> when P is given), so an export is never partly
+    replaced and nothing earlier is deleted.
+    """
     t = Tables(spark, base)
     tables = ing.direct_tables(t.accounts(), t.contacts(), t.products(), t.crosswalk())
-    root = (path or shared_dir(spark, "export")).rstrip("/")
+    root = (f"{path.rstrip('/')}/export={store.new_id()}" if path else shared_dir(spark, "export")).rstrip("/")
     rows = []
     for name, df in tables.items():
         target = f"{root}/{name}"
-        df.write.mode("overwrite").parquet(target)
+        df.write.mode("errorifexists").parquet(target)
         rows.append((name, spark.read.parquet(target).count(), target))
     return spark.createDataFrame(rows, "table string, rows long, path string")
 
@@ -338,12 +343,13 @@ def stage_crm_export(spark: SparkSession, base: str, batch: str = "crosswalk",
                      loaded_at: dt.datetime | None = None, staging_root: str | None = None) -> DataFrame:
     """Land the four exports as staging tables partitioned by load_batch.
 
-    Only the batches present in the input are replaced (dynamic partition
-    overwrite); rows without a batch go to a quarantine folder instead.
+    Each run lands a complete staging set in a new run folder (run=<id>), so
+    the batches of one export always come from one run and nothing earlier is
+    deleted; rows without a batch go to the run's quarantine folder.
     """
     t = Tables(spark, base)
     when = loaded_at or dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
-    root = (staging_root or shared_dir(spark, "staging")).rstrip("/")
+    root = f"{(staging_root or shared_dir(spark, 'staging')).rstrip('/')}/run={store.new_id()}"
     sources = {
         "accounts": t.accounts(),
         "contacts": t.contacts(),
@@ -351,21 +357,14 @@ def stage_crm_export(spark: SparkSession, base: str, batch: str = "crosswalk",
         "crosswalk": t.crosswalk().withColumn("load_batch", F.lit(batch))
                                   .withColumn("loaded_at", F.lit(when).cast("timestamp")),
     }
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        out = []
-        for name, df in sources.items():
-            staged = df.where(F.col("load_batch").isNotNull())
-            held = df.where(F.col("load_batch").isNull())
-            staged.write.mode("overwrite").partitionBy("load_batch").parquet(f"{root}/{name}")
-            held.write.mode("overwrite").parquet(f"{root}/quarantine/{name}")
-            counts = (df.groupBy("load_batch").agg(F.count(F.lit(1)).alias("rows"))
-                      .select(F.lit(name).alias("table"), "load_batch", "rows",
-                              F.col("load_batch").isNull().alias("quarantined")))
-            out.append(counts)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    out = []
+    for name, df in sources.items():
+        df.where(F.col("load_batch").isNotNull()).write.mode("errorifexists") \
+            .partitionBy("load_batch").parquet(f"{root}/{name}")
+        df.where(F.col("load_batch").isNull()).write.mode("errorifexists").parquet(f"{root}/quarantine/{name}")
+        out.append(df.groupBy("load_batch").agg(F.count(F.lit(1)).alias("rows"))
+                   .select(F.lit(name).alias("table"), "load_batch", "rows",
+                           F.col("load_batch").isNull().alias("quarantined")))
     result = out[0]
     for o in out[1:]:
         result = result.unionByName(o)

@@ -1,41 +1,64 @@
 """Versioned table sets: write several tables, then publish them together.
 
 Parquet folders cannot be updated in place, so each write goes to a new
-version folder and a small pointer file names the current version. Readers
-resolve the pointer first, so they see every table of a version or none.
+version folder, and publishing adds a small pointer file naming it. Pointers
+are only ever added, never rewritten: the newest pointer names the current
+version. Readers resolve the pointer first, so they see every table of a
+version or none. Nothing is deleted.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-POINTER = "_current"
+POINTERS = "_versions"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
+
+
+def children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under `path` (empty when it does not exist)."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(p))
+
+
+def new_id() -> str:
+    """A sortable, unique id: milliseconds since the epoch, then random hex."""
+    return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:12]}"
 
 
 def publish(tables: Mapping[str, DataFrame], root: str) -> str:
-    """Write each table under root/v=<id>/<name>, then point root/_current at it."""
+    """Write each table under root/v=<id>/<name>, then add a pointer naming that version."""
     spark = next(iter(tables.values())).sparkSession
-    version = f"v={uuid.uuid4().hex[:16]}"
+    version = f"v={new_id()}"
     folder = f"{root.rstrip('/')}/{version}"
     for name, df in tables.items():
         df.write.mode("errorifexists").parquet(f"{folder}/{name}")
     spark.createDataFrame([(version,)], "version string").coalesce(1) \
-        .write.mode("overwrite").json(f"{root.rstrip('/')}/{POINTER}")
+        .write.mode("errorifexists").json(f"{root.rstrip('/')}/{POINTERS}/{version}")
     return folder
 
 
 def current(spark: SparkSession, root: str) -> str | None:
-    """The folder of the published version, or None when nothing is published."""
-    try:
-        rows = spark.read.json(f"{root.rstrip('/')}/{POINTER}").collect()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
-    return f"{root.rstrip('/')}/{rows[0]['version']}" if rows else None
+    """The folder of the newest published version, or None when nothing is published."""
+    done = [n for n in children(spark, f"{root.rstrip('/')}/{POINTERS}")
+            if exists(spark, f"{root.rstrip('/')}/{POINTERS}/{n}/_SUCCESS")]
+    return f"{root.rstrip('/')}/{done[-1]}" if done else None
 
 
 def read_tables(spark: SparkSession, root: str, names) -> dict[str, DataFrame]:
@@ -45,10 +68,15 @@ def read_tables(spark: SparkSession, root: str, names) -> dict[str, DataFrame]:
     return {n: spark.read.parquet(f"{folder}/{n}") for n in names}
 
 
-def scratch_root(spark: SparkSession, name: str) -> str:
-    from crmworks.session import shared_dir
-    return shared_dir(spark, name)
+def write_attempt(df: DataFrame, folder: str) -> str:
+    """Write `df` as a new attempt under `folder`; a repeated attempt never replaces an earlier one."""
+    target = f"{folder.rstrip('/')}/a={new_id()}"
+    df.write.mode("errorifexists").parquet(target)
+    return target
 
 
-def new_id() -> str:
-    return uuid.uuid4().hex[:12]
+def committed_attempt(spark: SparkSession, folder: str) -> str | None:
+    """The newest complete attempt under `folder` (attempts of one batch hold the same rows)."""
+    done = [n for n in children(spark, folder) if n.startswith("a=")
+            and exists(spark, f"{folder.rstrip('/')}/{n}/_SUCCESS")]
+    return f"{folder.rstrip('/')}/{done[-1]}" if done else None
