@@ -306,3 +306,19 @@ def value_quantiles(docs: DataFrame, qs=(0.25, 0.5, 0.75, 0.9), accuracy: int =
            .agg(F.percentile_approx("val", qarr, accuracy).alias("vs"), F.count("val").alias("n")))
     return (per.select("stage", "n", F.posexplode(F.arrays_zip(qarr.alias("q"), F.col("vs").alias("v"))))
             .select("stage", F.col("col.q").alias("q"), F.col("col.v").alias("v"), "n"))
+
+
+def forecast_by_close_period(docs: DataFrame) -> DataFrame:
+    """Open pipeline per close period: count, value and weighted value, earliest period first.
+
+    A close of 'YYYY-Qn' or 'YYYY' is its own period (ending on the last day
+    of the quarter or year); anything else ('TBD', free text, NULL) is
+    'unscheduled'. Weighted value rounds once per period, as the totals do.
+    """
+    from crmworks.operators.insights import close_period_end
+
+    end = close_period_end(F.col("close"))
+    period = F.when(end.isNotNull(), F.col("close")).otherwise(F.lit("unscheduled"))
+    return (docs.where(F.col("status") == F.lit("O"))
+            .groupBy(period.alias("period"), end.alias("period_end"))
+            .agg(*_totals_aggs()))

@@ -236,3 +236,22 @@ def win_likelihood_model(spark: SparkSession, base: str) -> DataFrame:
     from crmworks.operators import insights
 
     return insights.win_likelihood(Tables(spark, base).opportunities())
+
+
+def forecast_by_close_period(spark: SparkSession, base: str) -> DataFrame:
+    return ops.forecast_by_close_period(Tables(spark, base).opportunities(["close", "status", "val", "prob"]))
+
+
+FORECAST_BY_CLOSE_PERIOD_SQL = """
+WITH o AS (
+  SELECT *, regexp_full_match(coalesce(close, ''), '[0-9]{4}(-Q[1-4])?') AS dated FROM opportunity_docs
+  WHERE status = 'O')
+SELECT CASE WHEN dated THEN close ELSE 'unscheduled' END AS period,
+  CASE WHEN NOT dated THEN NULL
+       WHEN length(close) = 4 THEN make_date(CAST(close AS INTEGER), 12, 31)
+       ELSE last_day(make_date(CAST(substr(close, 1, 4) AS INTEGER), CAST(substr(close, 7, 1) AS INTEGER) * 3, 1))
+  END AS period_end,
+  count(*) AS count, coalesce(sum(coalesce(val, 0)), 0) AS total_value,
+  CAST(floor(coalesce(sum(coalesce(val, 0) * coalesce(prob, 0)), 0) + 0.5) AS DOUBLE) AS weighted_value
+FROM o GROUP BY 1, 2
+"""
