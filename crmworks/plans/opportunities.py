@@ -255,3 +255,27 @@ SELECT CASE WHEN dated THEN close ELSE 'unscheduled' END AS period,
   CAST(floor(coalesce(sum(coalesce(val, 0) * coalesce(prob, 0)), 0) + 0.5) AS DOUBLE) AS weighted_value
 FROM o GROUP BY 1, 2
 """
+
+
+_TPY = r"(?i)(\d[\d,]*)\s*(tpy|t/y|tons per year)"
+_UNITS = r"(?i)\b(\d+)\s+(units|unit|dryers|dryer|lines|line)\b"
+
+
+def _first_hit_sql(pattern: str) -> str:
+    return (f"coalesce(nullif(regexp_extract(coalesce(notes, ''), '{pattern}', 1), ''), "
+            f"nullif(regexp_extract(coalesce(type, ''), '{pattern}', 1), ''))")
+
+
+EXTRACT_CAPACITY_SQL = f"""
+SELECT ord, TRY_CAST(replace({_first_hit_sql(_TPY)}, ',', '') AS BIGINT) AS tpy,
+       TRY_CAST({_first_hit_sql(_UNITS)} AS BIGINT) AS units
+FROM opportunity_docs
+"""
+
+_LABEL_CASE = "CASE t " + " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in ops.TAG_LABELS.items()) + " ELSE t END"
+
+DECODE_TAGS_SQL = f"""
+WITH u AS (SELECT ord, list_transform(coalesce(tags, []), lambda t: upper(t)) AS tags FROM opportunity_docs)
+SELECT ord, tags, array_to_string(tags, ' ') AS tags_text, list_transform(tags, lambda t: {_LABEL_CASE}) AS labels
+FROM u
+"""

@@ -122,7 +122,7 @@ def test_capacity_patterns(spark):
     "filter_opportunities", "search_opportunities", "summarize_opportunities",
     "get_opportunities", "list_opportunities", "opportunity_totals",
     "opportunity_totals_by_group", "opportunity_summary", "stage_board", "owner_workload",
-    "forecast_by_close_period",
+    "forecast_by_close_period", "extract_capacity", "decode_tags",
 ])
 def test_jobs_match_sql(spark, oracle_base, name):
     df = getattr(plans, name)(spark, oracle_base)
