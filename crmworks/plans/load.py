@@ -684,3 +684,12 @@ SELECT lk.lookup, coalesce(byname.s, bysub.s) AS seed_id,
   coalesce(byname.s, bysub.s) IS NOT NULL AS found
 FROM lk LEFT JOIN byname USING (lookup) LEFT JOIN bysub USING (lookup)
 """
+
+
+SPLIT_INDUSTRY_TAGS_SQL = f"""
+WITH m AS ({MERGE_CROSSWALK_SQL}),
+p AS (SELECT seed_id, list_filter(list_transform(string_split(industry, '/'), lambda x: trim(x)), lambda x: x <> '')
+             AS parts FROM m WHERE industry IS NOT NULL),
+d AS (SELECT seed_id, list_filter(parts, lambda x, i: list_position(parts, x) = i) AS tags FROM p)
+SELECT seed_id, tags, array_to_string(tags, '/') AS industry_tags FROM d
+"""

@@ -21,7 +21,7 @@ CROSSWALK_SCHEMA = ("ord long, app_id string, name string, action string, seed_i
     "resolve_account_aliases", "extract_emails", "unpivot_phones", "link_memberships", "union_new_accounts",
     "batch_tag_counts", "net_new_organizations", "promote_products", "organization_contacts", "stage_crm_export",
     "evolve_schema", "constraint_violations", "search_accounts", "account_profiles", "promote_persons",
-    "upsert_by_key", "promote_organizations", "find_accounts",
+    "upsert_by_key", "promote_organizations", "find_accounts", "split_industry_tags",
 ])
 def test_jobs_match_sql(spark, oracle_base, name):
     assert_matches_sql(getattr(plans, name)(spark, oracle_base), oracle_base, getattr(plans, name.upper() + "_SQL"))
