@@ -9,7 +9,7 @@ gathers its rows in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crmworks.functions.columns import (
@@ -410,7 +410,7 @@ def quote_revisions(publishes: DataFrame) -> DataFrame:
 
     Ties in publish time are broken by the publish id so labels repeat.
     """
-    w = Window.partitionBy("quote_id").orderBy("published_at", "publish_id")
-    return publishes.select(
-        "quote_id", "publish_id", "published_at", "published_by",
-        F.concat(F.lit("R"), (F.row_number().over(w) - 1).cast("string")).alias("rev"))
+    numbered = keyed_row_number(publishes.select("quote_id", "publish_id", "published_at", "published_by"),
+                                ["quote_id"], [F.col("published_at"), F.col("publish_id")], "_n")
+    return numbered.select("quote_id", "publish_id", "published_at", "published_by",
+                           F.concat(F.lit("R"), (F.col("_n") - 1).cast("string")).alias("rev"))
