@@ -19,19 +19,6 @@ def attach_scalar_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     return df.withColumn("_one", packed).select(*df.columns, *[F.col("_one")[c].alias(c) for c in cols])
 
 
-def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Keep the first row of each key under `order`, as one hash aggregation.
-
-    `min_by` over a struct of the ordering columns runs with partial
-    aggregation, so a hot key is combined map-side before the shuffle.
-    """
-    cols = [c for c in df.columns if c not in keys]
-    packed = F.struct(*[F.col(c) for c in cols])
-    ordering = F.struct(*order)
-    out = df.groupBy(*keys).agg(F.min_by(packed, ordering).alias("_row"))
-    return out.select(*keys, *[F.col("_row")[c].alias(c) for c in cols])
-
-
 def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "rn") -> DataFrame:
     """Number rows 1..n in `order` across the whole DataFrame without a one-task window.
 

@@ -8,7 +8,6 @@ tables: the cluster's `spark.checkpoint.dir`, set only where it is unset.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -61,13 +60,6 @@ def shared_dir(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def default_parallelism(spark: SparkSession) -> int:
-    value = spark.conf.get("spark.sql.shuffle.partitions", None)
-    if value and str(value).isdigit():
-        return int(value)
-    return os.cpu_count() or 8
-
-
 def cut_lineage(df):
     """Checkpoint `df` into the session's checkpoint folder (set one only when unset)."""
     ensure_checkpoint_dir(df.sparkSession)
