@@ -103,12 +103,12 @@ def mixed_documents(docs: DataFrame, seed: int = 17, **options) -> DataFrame:
     cuts = cuts.withColumnRenamed("source", "cut_source")
     if cuts.count() <= BROADCAST_SOURCES:
         cuts = F.broadcast(cuts)
-    copies = F.col("cut_epochs") + F.coalesce((_order_key(seed) <= F.col("cut_key")).cast("long"), F.lit(0))
-    return (docs.join(cuts, F.expr("source <=> cut_source"))
-            .where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-            .withColumn("mix_copies", copies).where("mix_copies > 0")
-            .withColumn("mix_copy", F.explode(F.sequence(F.lit(1).cast("long"), "mix_copies")))
-            .select(*[docs[c] for c in docs.columns]))
+    copies = F.col("cut_epochs") + F.coalesce((F.col("order_key") <= F.col("cut_key")).cast("long"), F.lit(0))
+    whole = docs.select(F.struct("*").alias("whole"), "source", _order_key(seed).alias("order_key"),
+                        F.col("text").rlike(r"[^\x20\x09-\x0D]").alias("has_words"))
+    return (whole.join(cuts, F.expr("source <=> cut_source")).where("has_words").withColumn("copies", copies)
+            .where("copies > 0")
+            .select("whole", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("whole.*"))
 
 
 def source_mix(spark: SparkSession, base: str) -> DataFrame:
