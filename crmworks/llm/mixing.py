@@ -51,7 +51,7 @@ def _order_key(seed: int):
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most_repeats: float = 3,
-                seed: int = 17, range_rows: int = 50_000) -> DataFrame:
+                seed: int = 17, range_rows: int = 2_000) -> DataFrame:
     """Words that the mix takes of every document.
 
     `docs` has doc_id, text and source; other columns are ignored. Returns

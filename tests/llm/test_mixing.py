@@ -35,7 +35,7 @@ def _rows():
     return rows + [(n, "word " * 5000, "b", "z"), rows[0]]
 
 
-@pytest.mark.parametrize("range_rows", [7, 50_000])
+@pytest.mark.parametrize("range_rows", [7, 2_000])
 def test_budgets_are_met_exactly(spark, range_rows):
     rows = _rows()
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, size string")
