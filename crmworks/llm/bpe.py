@@ -32,84 +32,87 @@ CHUNK_PATTERN = rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
+#: Bits of a token id in the key of a pair, and the mark between pieces, which is no id.
+ID_BITS = 20
+EDGE = (1 << ID_BITS) - 1
+
+
 class PieceEncoder:
     """Token ids of texts under given merge ranks (token bytes to id)."""
 
-    def __init__(self, ranks: dict[bytes, int], remembered: int = 250_000):
+    def __init__(self, ranks: dict[bytes, int], remembered: int = 1_000_000):
         import re
 
         import regex
 
-        self.ranks = ranks
         self.remembered = remembered
         self.pieces_of = regex.compile(PIECE_PATTERN).findall
         self.chunks_of = re.compile(CHUNK_PATTERN).findall
         self.known: dict[str, bytes] = {}
+        self.single = [ranks[bytes([i])] for i in range(256)]
+        #: Rank, and so id, of every pair of tokens that together are a token.
+        self.merged = {ranks[t[:i]] << ID_BITS | ranks[t[i:]]: rank for t, rank in ranks.items()
+                       for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks}
 
     def merge(self, pieces: list[bytes]) -> list[list[int]]:
         """Replay the merges over all `pieces` together; one list of ids for each."""
         from heapq import heapify, heappop, heappush
 
-        ranks, token = self.ranks, {i: t for t, i in self.ranks.items()} if not hasattr(self, "token") else self.token
-        self.token = token
-        single = [ranks[bytes([i])] for i in range(256)]
-        symbols: list[int] = []
-        starts = []
-        for piece in pieces:
-            starts.append(len(symbols))
-            symbols += [single[x] for x in piece]
-            symbols.append(-1)  # nothing merges across the end of a piece
+        import numpy as np
+
+        merged_of = self.merged.get
+        lengths = np.array([len(p) + 1 for p in pieces], np.int64)
+        chain = np.full(1 + lengths.sum(), EDGE, np.int64)
+        starts = np.cumsum(lengths) - lengths + 1
+        inside = np.ones(len(chain), bool)
+        inside[0] = inside[starts + lengths - 1] = False
+        chain[inside] = np.array(self.single)[np.frombuffer(b"".join(pieces), np.uint8)]
+        pairs = chain[:-1] << ID_BITS | chain[1:]
+        order = np.argsort(pairs, kind="stable")
+        kinds, firsts = np.unique(pairs[order], return_index=True)
+        places = {pair: order[low:high].tolist()
+                  for pair, low, high in zip(kinds.tolist(), firsts.tolist(), [*firsts[1:].tolist(), len(order)])
+                  if pair in self.merged}
+        queue = [(self.merged[pair], pair) for pair in places]
+        heapify(queue)
+        symbols = chain.tolist()
         after = list(range(1, len(symbols) + 1))
         before = list(range(-1, len(symbols) - 1))
-        rank_of: dict[tuple[int, int], int | None] = {}
-        places: dict[tuple[int, int], list[int]] = {}
-        queue: list[tuple[int, tuple[int, int]]] = []
-
-        def rank(pair):
-            if pair not in rank_of:
-                rank_of[pair] = None if -1 in pair else ranks.get(token[pair[0]] + token[pair[1]])
-            return rank_of[pair]
-
-        for i, pair in enumerate(zip(symbols, symbols[1:])):
-            if pair in places:
-                places[pair].append(i)
-            elif rank(pair) is not None:
-                places[pair] = [i]
-        queue = [(rank_of[pair], pair) for pair in places]
-        heapify(queue)
         while queue:
             merged, pair = heappop(queue)
-            left, right = pair
-            positions = sorted(places.pop(pair, ()))
+            left, right = pair >> ID_BITS, pair & EDGE
+            positions = places.pop(pair)
+            positions.sort()
             for n, i in enumerate(positions):
                 j = after[i]
                 if symbols[i] != left or symbols[j] != right:
                     continue  # a neighbour has been merged since
-                k = after[j]
-                symbols[i], symbols[j] = merged, -2
+                h, k = before[i], after[j]
+                symbols[i], symbols[j] = merged, -1
                 after[i], before[k] = k, i
                 sooner = False
-                for at, new in ((before[i], (symbols[before[i]], merged) if before[i] >= 0 else (-1, -1)),
-                                (i, (merged, symbols[k]))):
-                    r = rank(new)
-                    if r is None:
-                        continue
-                    if new in places:
-                        places[new].append(at)
-                    else:
-                        places[new] = [at]
-                        heappush(queue, (r, new))
-                    sooner |= r < merged
+                for at, new in ((h, symbols[h] << ID_BITS | merged), (i, merged << ID_BITS | symbols[k])):
+                    rank = merged_of(new)
+                    if rank is not None:
+                        if new in places:
+                            places[new].append(at)
+                        else:
+                            places[new] = [at]
+                            heappush(queue, (rank, new))
+                        sooner = sooner or rank < merged
                 if sooner and n + 1 < len(positions):  # the new pair goes before the rest of this one
-                    places.setdefault(pair, []).extend(positions[n + 1:])
-                    heappush(queue, (merged, pair))
+                    if pair in places:
+                        places[pair] += positions[n + 1:]
+                    else:
+                        places[pair] = positions[n + 1:]
+                        heappush(queue, (merged, pair))
                     break
         out = []
-        for start in starts:
+        for i in starts.tolist():
             ids = []
-            while symbols[start] != -1:
-                ids.append(symbols[start])
-                start = after[start]
+            while symbols[i] != EDGE:
+                ids.append(symbols[i])
+                i = after[i]
             out.append(ids)
         return out
 
@@ -118,16 +121,16 @@ class PieceEncoder:
         import struct
 
         texts = [self.chunks_of(t) for t in texts]
-        new = set().union(*texts).difference(self.known)
-        if len(self.known) + len(new) > self.remembered:
+        every = set().union(*texts)
+        if len(self.known) + len(every) > self.remembered:
             self.known = {}
-            new = set().union(*texts)
-        parts = {chunk: self.pieces_of(chunk) for chunk in new}
-        pieces = list({p for own in parts.values() for p in own})
+        known = self.known
+        parts = {chunk: self.pieces_of(chunk) for chunk in every if chunk not in known}
+        pieces = list({p for own in parts.values() for p in own if p not in known})
         ids = {p: struct.pack(f"<{len(x)}i", *x) for p, x in zip(pieces, self.merge([p.encode() for p in pieces]))}
         for chunk, own in parts.items():
-            self.known[chunk] = b"".join([ids[p] for p in own])
-        known = self.known
+            if chunk not in known:
+                known[chunk] = b"".join([ids[p] if p in ids else known[p] for p in own])
         return [b"".join([known[c] for c in chunks]) for chunks in texts]
 
 
