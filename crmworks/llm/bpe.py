@@ -172,18 +172,23 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], batch_texts: int = 500)
 
     NULL and empty id lists decode to no bytes.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast({i: t for t, i in ranks.items()})
+    tokens = [b""] * (max(ranks.values()) + 1)
+    for token, i in ranks.items():
+        tokens[i] = token
+    shared = encoded.sparkSession.sparkContext.broadcast(tokens)
 
     def of_batches(batches):
         import pyarrow as pa
+        import pyarrow.compute as pc
 
-        token = shared.value
+        token = pa.array(shared.value, pa.binary())
         for whole in batches:
             for start in range(0, len(whole), batch_texts):
                 batch = whole.slice(start, batch_texts)
-                texts = [b"".join([token[i] for i in ids or ()]) for ids in batch.column(1).to_pylist()]
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())],
-                                                 ["doc_id", "token_ids", "decoded"])
+                lists = pc.fill_null(batch.column(1), [])
+                ends = pc.subtract(lists.offsets, lists.offsets[0])
+                texts = pc.binary_join(pa.ListArray.from_arrays(ends, token.take(lists.flatten())), b"")
+                yield pa.RecordBatch.from_arrays([*batch.columns, texts], ["doc_id", "token_ids", "decoded"])
 
     return encoded.select("doc_id", "token_ids") \
         .mapInArrow(of_batches, "doc_id long, token_ids array<int>, decoded binary")

@@ -55,3 +55,9 @@ def test_digests_of_rows(spark):
                      hashlib.sha256((text or "").encode()).hexdigest()))
     assert got == sorted(want, key=repr)
     assert bpe.token_digests(docs.limit(0)).collect() == []
+
+
+def test_decoding_missing_and_empty_ids(spark):
+    encoded = spark.createDataFrame([(1, None), (2, []), (3, [RANKS[b"a"], RANKS[b"b"]]), (4, None)], "doc_id long, token_ids array<int>")
+    got = bpe.decode(encoded, RANKS).collect()
+    assert [(r.doc_id, bytes(r.decoded)) for r in sorted(got)] == [(1, b""), (2, b""), (3, b"ab"), (4, b"")]
