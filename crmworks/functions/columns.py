@@ -6,6 +6,9 @@ work stays inside whole-stage code generation. Nothing here runs Python per row.
 
 from __future__ import annotations
 
+import string
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -18,6 +21,20 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+#: ASCII and Unicode white space.
+WHITE_SPACE = " \t\n\r\x0b\x0c\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000\ufeff" + "".join(map(chr, range(0x2000, 0x200B)))
+
+
+def strip_space(c: str | Column) -> Column:
+    """Text without white space of any kind around it."""
+    return F.btrim(col(c), F.lit(WHITE_SPACE))
+
+
+def lower_ascii(c: str | Column) -> Column:
+    """Lower-case A to Z and leave every other character as it is."""
+    return F.translate(col(c), string.ascii_uppercase, string.ascii_lowercase)
+
+
 def is_blank(c: str | Column) -> Column:
     """True when the text is NULL or the empty string (spaces are not blank)."""
     c = col(c)
@@ -84,7 +101,7 @@ COUNTRY_NAMES = {
 def canonical_country(c: str | Column) -> Column:
     """NULL and '' stay; known spellings map; anything else is returned trimmed."""
     c = col(c)
-    trimmed = F.trim(c)
+    trimmed = strip_space(c)
     mapping = F.create_map(*[F.lit(x) for kv in COUNTRY_NAMES.items() for x in kv])
     mapped = F.coalesce(F.try_element_at(mapping, F.lower(trimmed)), trimmed)
     return F.when(c.isNull() | (c == F.lit("")), c).otherwise(mapped)
@@ -92,7 +109,7 @@ def canonical_country(c: str | Column) -> Column:
 
 def website_host(c: str | Column) -> Column:
     """Lower-cased, trimmed website without scheme, leading www. and any path."""
-    w = F.lower(F.trim(col(c)))
+    w = F.lower(strip_space(c))
     w = F.regexp_replace(w, r"^https?://", "")
     w = F.regexp_replace(w, r"^www\.", "")
     w = F.regexp_replace(w, r"/.*$", "")
@@ -101,20 +118,20 @@ def website_host(c: str | Column) -> Column:
 
 def normalized_name(c: str | Column) -> Column:
     """Lower-cased, trimmed, inner white-space runs made one space; '' becomes NULL."""
-    n = F.regexp_replace(F.lower(F.trim(col(c))), r"\s+", " ")
+    n = F.regexp_replace(F.lower(strip_space(c)), r"\s+", " ")
     return F.when(n == F.lit(""), F.lit(None).cast("string")).otherwise(n)
 
 
 def email_domain(c: str | Column) -> Column:
     """Lower-cased, trimmed part after the last '@'; NULL when there is none."""
-    e = F.lower(F.trim(col(c)))
+    e = F.lower(strip_space(c))
     d = F.regexp_extract(e, r"@([^@]*)$", 1)
     return F.when(e.contains("@") & (d != F.lit("")), d)
 
 
 def numeric_text(c: str | Column) -> Column:
     """Parse trimmed text as a double when it is a plain decimal number, else NULL."""
-    t = F.trim(col(c))
+    t = strip_space(c)
     ok = t.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$")
     return F.when(ok, t.try_cast("double"))
 
@@ -137,19 +154,19 @@ def quote_amounts(subtotal: Column, discount: Column, mode: Column, freight: Col
 
     raw discount = subtotal x d / 100 for mode 'pct' or NULL, else d; clamped to
     [0, subtotal]; taxable = subtotal - discount + freight; tax = taxable x
-    tax_pct / 100. Casts keep every intermediate within 38 digits without
-    dropping decimals, so a single final rounding is exact.
+    tax_pct / 100. The clamp allows a percentage to be held between 0 and 100
+    first, which leaves room for every decimal of the products, so the final
+    rounding is the only one.
     """
+    exact, percent = DecimalType(38, 13), F.lit(Decimal("0.01"))
     sub = subtotal.cast(DecimalType(25, 7))
     d = F.coalesce(discount, F.lit(0)).cast(MONEY)
-    pct_rate = (d.cast(DecimalType(18, 4)) / F.lit(100)).cast(DecimalType(20, 8))
-    raw = F.when(mode.isNull() | (mode == F.lit("pct")), sub * pct_rate).otherwise(d.cast(DecimalType(38, 13)))
-    clamped = F.least(F.greatest(raw.cast(DecimalType(38, 13)), F.lit(0).cast(DecimalType(38, 13))),
-                      sub.cast(DecimalType(38, 13)))
+    rate = F.least(F.greatest(d, F.lit(0)), F.lit(100)).cast(DecimalType(7, 4)) * percent
+    raw = F.when(mode.isNull() | (mode == F.lit("pct")), (sub * rate).cast(exact)).otherwise(d.cast(exact))
+    clamped = F.least(F.greatest(raw, F.lit(0).cast(exact)), sub.cast(exact))
     fr = F.coalesce(freight, F.lit(0)).cast(MONEY)
-    taxable = (sub.cast(DecimalType(38, 13)) - clamped + fr).cast(DecimalType(26, 13))
-    tax_rate = (F.coalesce(tax_pct, F.lit(0)).cast(DecimalType(7, 4)) / F.lit(100)).cast(DecimalType(11, 8))
-    tax = taxable * tax_rate
+    taxable = (sub.cast(exact) - clamped + fr).cast(DecimalType(26, 13))
+    tax = taxable * (F.coalesce(tax_pct, F.lit(0)).cast(DecimalType(7, 4)) * percent)
     total = taxable + tax
     return {"discount": clamped, "taxable": taxable, "tax": tax, "total": total}
 

@@ -69,8 +69,3 @@ def clamp(n: int | None, default: int, low: int, high: int) -> int:
     if n is None:
         return default
     return max(low, min(high, int(n)))
-
-
-def rank_small(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
-    """Rank rows of an already aggregated, small result (one row per group)."""
-    return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crmworks.functions.columns import (
-    canonical_country, numeric_text, parse_stamp, present,
+    canonical_country, numeric_text, parse_stamp, present, strip_space,
 )
 from crmworks.operators.common import attach_scalar_row, global_row_number
 
@@ -242,7 +242,7 @@ def canonical_countries(accounts: DataFrame) -> DataFrame:
 
 
 def split_industry_tags(enrichment: DataFrame) -> DataFrame:
-    parts = F.transform(F.split(F.col("industry"), "/"), lambda p: F.trim(p))
+    parts = F.transform(F.split(F.col("industry"), "/"), strip_space)
     tags = F.array_distinct(F.filter(parts, lambda p: p != F.lit("")))
     return (enrichment.where(F.col("industry").isNotNull())
             .select("seed_id", tags.alias("tags"))
@@ -455,8 +455,10 @@ def direct_tables(accounts: DataFrame, contacts: DataFrame, products: DataFrame,
                      F.lit(None).cast("double").alias("lat"), F.lit(None).cast("double").alias("lon"),
                      F.lit(None).cast("string").alias("geo_source")))
     patched = apply_crosswalk(orgs0, crosswalk)
+    # An 'add' entry replaces the whole account, so nothing of the exported row remains.
+    replaced = crosswalk.where((F.col("action") == F.lit("add")) & F.col("seed_id").isNotNull()).select("seed_id")
     extra = orgs0.drop("name", "account_type", "active_flag", "parent_seed_id", "acct_match", "industry",
-                       "plant_type", "lat", "lon", "geo_source")
+                       "plant_type", "lat", "lon", "geo_source").join(replaced, "seed_id", "left_anti")
     orgs = (patched.join(extra, "seed_id", "left")
             .withColumn("version", F.lit(1).cast("long"))
             .withColumn("source_batch", F.lit(None).cast("string"))).persist()
@@ -577,13 +579,33 @@ def promote_all_batches(accounts: DataFrame, contacts: DataFrame, products: Data
     }
 
 
+CHILD_TABLES = ["person_emails", "person_phones", "person_organizations"]
+
+
+def next_live_tables(live: Mapping[str, DataFrame] | None, promoted: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The live tables after promoting one batch into them.
+
+    A promoted seed_id replaces its earlier row, and a promoted person's emails,
+    phones and memberships replace the earlier ones; every other row stays.
+    """
+    if live is None:
+        return dict(promoted)
+    people = promoted["persons"].select(F.col("seed_id").alias("person_seed_id"))
+    out = {}
+    for name, new in promoted.items():
+        replaced = live[name].join(people, "person_seed_id", "left_anti") if name in CHILD_TABLES else \
+            live[name].join(new.select("seed_id"), "seed_id", "left_anti")
+        out[name] = replaced.unionByName(new)
+    return out
+
+
 def rollback(live: Mapping[str, DataFrame], batch: str) -> dict[str, DataFrame]:
     """Live tables without one batch: its orgs, persons and products, and the
     emails, phones and memberships of the removed persons. NULL batches stay."""
     keep = ~F.col("source_batch").eqNullSafe(F.lit(batch))
     gone = live["persons"].where(~keep).select(F.col("seed_id").alias("person_seed_id"))
     out = {t: live[t].where(keep) for t in ("organizations", "persons", "products")}
-    for t in ("person_emails", "person_phones", "person_organizations"):
+    for t in CHILD_TABLES:
         out[t] = live[t].join(gone, "person_seed_id", "left_anti")
     return out
 

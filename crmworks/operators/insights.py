@@ -14,10 +14,12 @@ import datetime as dt
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crmworks.functions.columns import utc_date
 from crmworks.operators.collections import parsed
+from crmworks.operators.common import attach_scalar_row, global_row_number, keyed_row_number
 
 
 def followed_items(current_store: DataFrame, owner: str | None = None) -> DataFrame:
@@ -45,7 +47,7 @@ def apply_saved_view(docs: DataFrame, view: Mapping[str, Any], follows: DataFram
         d = d.where(val >= F.lit(float(view["min_value"])))
     if view.get("max_value") is not None:
         d = d.where(val <= F.lit(float(view["max_value"])))
-    day = F.to_date(F.col("updated_at"))
+    day = utc_date("updated_at")
     if view.get("updated_after") is not None:
         d = d.where(day > F.lit(view["updated_after"]).cast("date"))
     if view.get("updated_before") is not None:
@@ -86,7 +88,7 @@ def review_sections(docs: DataFrame, as_of: dt.date, moves: DataFrame | None = N
     """
     t = F.lit(as_of).cast("date")
     is_open = F.upper(F.trim(F.col("status"))).isin("O", "OPEN")
-    recent = F.datediff(t, F.to_date("updated_at")).between(0, recent_days)
+    recent = F.datediff(t, utc_date("updated_at")).between(0, recent_days)
     end = close_period_end(F.col("close"))
     closing = F.datediff(end, t).between(0, horizon_days)
     picked = is_open & (F.coalesce(recent, F.lit(False)) | F.coalesce(closing, F.lit(False))
@@ -103,9 +105,7 @@ def review_sections(docs: DataFrame, as_of: dt.date, moves: DataFrame | None = N
                   .select("ord", "id", "val", F.col("to").alias("section"), F.lit(True).alias("moved")))
         chosen = auto.join(m.select("id"), "id", "left_anti").unionByName(placed)
     totals = chosen.groupBy("section").agg(F.sum(F.coalesce(F.col("val"), F.lit(0.0))).alias("section_value"))
-    ranked = totals.withColumn("section_rank", F.row_number().over(
-        Window.orderBy(F.col("section_value").desc(), F.col("section"))).cast("long"))
-    from crmworks.operators.common import keyed_row_number
+    ranked = global_row_number(totals, [F.col("section_value").desc(), F.col("section")], "section_rank")
 
     # Sections are few and large, so ranks within a section are numbered skew-safely.
     within = keyed_row_number(chosen, ["section"], [F.col("val").desc_nulls_last(), F.col("ord")],
@@ -132,8 +132,6 @@ def train_win_model(docs: DataFrame, features: Sequence[str] = FEATURES) -> Data
     counts. A feature whose values do not differ beyond chance gets weights
     near zero, so scores fall back to the overall rate instead of chasing noise.
     """
-    from crmworks.operators.common import attach_scalar_row
-
     closed = docs.where(F.col("status").isin("W", "L")).select(
         *features, (F.col("status") == "W").cast("int").alias("won"))
     prior = closed.agg(F.sum("won").alias("pw"), F.count(F.lit(1)).alias("pn"))
@@ -161,7 +159,6 @@ def score_win(docs: DataFrame, model: DataFrame, features: Sequence[str] = FEATU
     rows = _feature_rows(docs.select("ord", "id", *features), features)
     scored = (rows.join(model.select("feature", "value", "weight"), ["feature", "value"], "left")
               .groupBy("ord", "id").agg(F.sum(F.coalesce("weight", F.lit(0.0))).alias("z")))
-    from crmworks.operators.common import attach_scalar_row
     return attach_scalar_row(scored, base).select(
         "ord", "id", (F.lit(1.0) / (F.lit(1.0) + F.exp(-(F.col("z") + F.col("base"))))).alias("p_win"))
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crmworks.functions.columns import contains_ci, weighted_round
-from crmworks.operators.common import attach_scalar_row, clamp, rank_small
+from crmworks.operators.common import attach_scalar_row, clamp, global_row_number
 
 # Status codes and their labels.
 STATUS_LABELS = {"O": "Open", "W": "Won", "L": "Lost"}
@@ -184,7 +184,7 @@ def totals_by_group(docs: DataFrame, field: str,
     grouped = (docs.where(opportunity_filter(criteria))
                .groupBy(group_key(field).alias("key"))
                .agg(*_totals_aggs(), F.min("ord").alias("_first")))
-    ranked = rank_small(grouped, [F.col("total_value").desc(), F.col("_first").asc()])
+    ranked = global_row_number(grouped, [F.col("total_value").desc(), F.col("_first").asc()], "rank")
     return ranked.select("key", "count", "total_value", "weighted_value", "rank")
 
 

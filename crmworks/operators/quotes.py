@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crmworks.functions.columns import (
-    MONEY, QTY, format_money, is_blank, line_amount, money, present, quote_amounts,
+    MONEY, QTY, format_money, is_blank, line_amount, lower_ascii, money, numeric_text, present, quote_amounts, strip_space,
 )
 from crmworks.operators.common import attach_scalar_row, clamp, global_row_number, keyed_row_number
 
@@ -61,14 +61,15 @@ def price_book(current: DataFrame, products: DataFrame, category: str | None = N
 
 def search_catalog(products: DataFrame, current: DataFrame, query: str | None = None,
                    category: str | None = None, limit: int | None = None) -> DataFrame:
-    """Products with their optional prices; '%' and '_' in the query are wildcards."""
+    """Products with their optional prices; only '%' and '_' in the query are wildcards, and only A to Z ignore case."""
     n = clamp(limit, 40, 1, 200)
     p = products.drop("price")
     if category is not None:
         p = p.where(F.col("category") == F.lit(category))
     if query:
-        pat = f"%{query}%"
-        p = p.where(F.col("pn").ilike(pat) | F.col("name").ilike(pat) | F.col("category").ilike(pat))
+        pattern = lower_ascii(F.lit("%" + query.replace("\\", "\\\\") + "%"))
+        p = p.where(F.like(lower_ascii("pn"), pattern) | F.like(lower_ascii("name"), pattern)
+                    | F.like(lower_ascii("category"), pattern))
     priced = current.select(F.col("product_seed_id").alias("seed_id"), "price", "currency")
     return (p.join(priced, "seed_id", "left")
             .select("seed_id", F.col("pn").alias("code"), "name", "category", "structure", "price", "currency")
@@ -98,7 +99,9 @@ def resolve_lines(lines: DataFrame, currency_of_line: DataFrame, products: DataF
     l = (lines.join(currency_of_line, "id", "left")
          .withColumn("want_id", _text("product_seed_id"))
          .withColumn("code_key", F.when(F.col("want_id").isNull(), _text("code"))))
-    l = l.join(by_code, "code_key", "left")
+    # Most lines have no code key; they are set aside, so that NULL is no hot join key.
+    coded = l.where(F.col("code_key").isNotNull()).join(by_code, "code_key", "left")
+    l = coded.unionByName(l.where(F.col("code_key").isNull()), allowMissingColumns=True)
     l = l.withColumn("match_id", F.coalesce("want_id", "code_id"))
     l = l.join(prod, l["match_id"] == prod["p_id"], "left")
     book = current.select(F.col("product_seed_id").alias("b_id"), F.col("currency").alias("book_currency"),
@@ -277,13 +280,13 @@ def create_quotes(quotes: DataFrame, lines: DataFrame, products: DataFrame,
     sub = subtotals(resolved)
     heads = accepted.drop("seq").join(new_ids, "source_id")
     t = totals_for(heads.withColumnRenamed("source_id", "id"), sub)
+    stated = {
+        "id": F.col("new_id"), "rev": F.lit("R0"), "status": F.when(present("status"), F.col("status")).otherwise(F.lit("Draft")),
+        "currency": F.coalesce("currency", F.lit("USD")), "discount_mode": F.coalesce("discount_mode", F.lit("pct")),
+        "version": F.lit(1).cast("long")}
     headers = t.select(
-        F.col("new_id").alias("id"), F.lit("R0").alias("rev"), "seq", "customer_org_seed_id", "customer_name",
-        F.when(present("status"), F.col("status")).otherwise(F.lit("Draft")).alias("status"),
-        F.coalesce("currency", F.lit("USD")).alias("currency"), "quote_date", "discount",
-        F.coalesce("discount_mode", F.lit("pct")).alias("discount_mode"), "freight", "tax_pct",
-        F.col("_subtotal").alias("subtotal"), F.col("_total").alias("total"), F.lit(1).cast("long").alias("version"),
-        F.col("id").alias("source_id"), "n_lines")
+        *[stated.get(c, F.col(c)).alias(c) for c in quotes.columns],
+        F.col("_subtotal").alias("subtotal"), F.col("_total").alias("total"), F.col("id").alias("source_id"), "n_lines")
     result = (req.select("source_id", "outcome")
               .join(headers.select("source_id", "seq", F.col("n_lines").cast("long").alias("n_lines"),
                                    "subtotal", "total"), "source_id", "left"))
@@ -316,6 +319,8 @@ def save_quotes(quotes: DataFrame, lines: DataFrame, accounts: DataFrame,
         *[c for c in quotes.columns if c not in ("version",)],
         (F.coalesce(F.col("version"), F.lit(0)) + 1).cast("long").alias("version"),
         F.col("_subtotal").alias("subtotal"), F.col("_total").alias("total"))
+    # A rejected quote keeps its stored header, as it keeps its lines.
+    headers = headers.unionByName(quotes.where(is_blank("customer_name")), allowMissingColumns=True)
     result = t.select("id", "outcome",
                       F.when(F.col("outcome") == F.lit("saved"), F.coalesce(F.col("version"), F.lit(0)) + 1)
                       .cast("long").alias("version"),
@@ -356,7 +361,10 @@ def append_quote_lines(quotes: DataFrame, lines: DataFrame, products: DataFrame,
                             F.col("max_line_no").cast("long").alias("max_line_no"),
                             (F.coalesce(F.col("version"), F.lit(0)) + F.col("added")).cast("long").alias("version"),
                             money(s).alias("subtotal"), money(a["total"]).alias("total"))
-    return {"result": result, "quote_lines": new_lines, "rejected": rejected}
+    new = result.select("id", F.col("version").alias("new_version"), "subtotal", "total")
+    headers = (quotes.join(new, "id", "left")
+               .withColumn("version", F.coalesce("new_version", "version")).drop("new_version"))
+    return {"result": result, "quotes": headers, "quote_lines": new_lines, "rejected": rejected}
 
 
 def set_quote_status(quotes: DataFrame, as_of) -> DataFrame:
@@ -388,29 +396,33 @@ def format_totals(quotes: DataFrame, lines: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- freight and revisions
 
 def flatten_shipping_rates(responses: DataFrame) -> DataFrame:
-    """One row per carrier rate of stored rate responses.
+    """One row per carrier rate of the stored answers to rate requests.
 
-    A response counts only when its request had both zip codes and a non-zero
-    weight. The rate becomes a number (unparsable text is NULL), the currency
-    defaults to USD, and the delivery days fall back to the estimate.
+    `responses` has response_id, quote_id, from_zip, to_zip, weight_oz and
+    rates. An answer counts only when its request had both zip codes and a
+    non-zero weight. The rate becomes a number (other text is NULL), the
+    currency defaults to USD, and the delivery days fall back to the estimate.
     """
-    ok = (F.trim(F.coalesce("from_zip", F.lit(""))) != F.lit("")) \
-        & (F.trim(F.coalesce("to_zip", F.lit(""))) != F.lit("")) \
-        & (F.coalesce(F.col("weight"), F.lit(0.0)) != F.lit(0.0))
-    rates = responses.where(ok).select("request_id", F.explode_outer("rates").alias("r")).where(F.col("r").isNotNull())
+    asked = (F.length(strip_space(F.coalesce("from_zip", F.lit("")))) > 0) \
+        & (F.length(strip_space(F.coalesce("to_zip", F.lit("")))) > 0) \
+        & (F.coalesce(F.col("weight_oz"), F.lit(0.0)) != F.lit(0.0))
+    rates = responses.where(asked).select("response_id", "quote_id", F.posexplode("rates").alias("position", "r")) \
+        .where(F.col("r").isNotNull())
+    currency = strip_space(F.col("r.currency"))
     return rates.select(
-        "request_id", F.col("r.carrier").alias("carrier"), F.col("r.service").alias("service"),
-        F.col("r.rate").cast("string").try_cast("double").alias("rate"),
-        F.coalesce(F.when(F.trim("r.currency") != F.lit(""), F.col("r.currency")), F.lit("USD")).alias("currency"),
+        "response_id", "position", "quote_id", F.col("r.carrier").alias("carrier"), F.col("r.service").alias("service"),
+        numeric_text(F.col("r.rate").cast("string")).alias("rate"),
+        F.when(F.length(currency) > 0, currency).otherwise(F.lit("USD")).alias("currency"),
         F.coalesce(F.col("r.delivery_days"), F.col("r.est_delivery_days")).alias("days"))
 
 
 def quote_revisions(publishes: DataFrame) -> DataFrame:
-    """Revision labels R0, R1, ... per quote, one per publish in time order, with the history.
+    """Revision labels R0, R1, ... per quote, one for each publish in time order, with the history.
 
-    Ties in publish time are broken by the publish id so labels repeat.
+    `publishes` has seq (arrival), quote_id, published_at and published_by.
+    Equal stamps are ordered by arrival.
     """
-    numbered = keyed_row_number(publishes.select("quote_id", "publish_id", "published_at", "published_by"),
-                                ["quote_id"], [F.col("published_at"), F.col("publish_id")], "_n")
-    return numbered.select("quote_id", "publish_id", "published_at", "published_by",
+    numbered = keyed_row_number(publishes.select("seq", "quote_id", "published_at", "published_by"),
+                                ["quote_id"], [F.col("published_at"), F.col("seq")], "_n")
+    return numbered.select("seq", "quote_id", "published_at", "published_by",
                            F.concat(F.lit("R"), (F.col("_n") - 1).cast("string")).alias("rev"))

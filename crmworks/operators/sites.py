@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from crmworks.session import cut_lineage
 
-from crmworks.functions.columns import parse_stamp, present
+from crmworks.functions.columns import numeric_text, parse_stamp, present, strip_space
 from crmworks.operators.directory import account_parents, directory
 
 
 def _norm(c: Column) -> Column:
-    return F.lower(F.trim(c))
+    return F.lower(strip_space(c))
 
 
 def link_opportunities_to_sites(docs: DataFrame, accounts: DataFrame, enrichment: DataFrame) -> DataFrame:
@@ -180,11 +180,21 @@ def resolve_addresses(accounts: DataFrame, roots: DataFrame) -> DataFrame:
         F.when(own, F.col("street1")).otherwise(F.when(bill.isNotNull(), F.col("bill_street"))).alias("ship_street"))
 
 
-def address_key(street: Column, city: Column, postal: Column, country: Column) -> Column:
-    """Normalised address: lower-cased, trimmed parts joined by '|', inner spaces collapsed."""
-    parts = [F.regexp_replace(F.lower(F.trim(c)), r"\s+", " ") for c in (street, city, postal, country)]
-    key = F.concat_ws("|", *[F.coalesce(p, F.lit("")) for p in parts])
-    return F.when(F.regexp_replace(key, r"\|", "") == F.lit(""), F.lit(None)).otherwise(key)
+def address_key(street: Column, city: Column, state: Column, postal: Column, country: Column) -> Column:
+    """Normalised address 'street, city, state postal, country' in lower case; NULL without a street."""
+    def clean(*parts: Column) -> Column:
+        text = F.concat_ws(" ", *[F.when(F.length(strip_space(p)) > 0, p) for p in parts])
+        text = strip_space(F.regexp_replace(F.lower(text), r"\s+", " "))
+        return F.when(F.length(text) > 0, text)
+
+    return F.when(clean(street).isNotNull(), F.concat_ws(", ", clean(street), clean(city), clean(state, postal), clean(country)))
+
+
+def latest_lookups(cache: DataFrame) -> DataFrame:
+    """The newest lookup of each address that found coordinates: (address_key, lat, lon)."""
+    return (cache.where("lat IS NOT NULL AND lon IS NOT NULL").groupBy("address_key")
+            .agg(F.max_by(F.struct("lat", "lon"), F.struct("fetched_at", "ord")).alias("found"))
+            .select("address_key", "found.lat", "found.lon"))
 
 
 def geocode_from_cache(orgs: DataFrame, cache: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -193,8 +203,7 @@ def geocode_from_cache(orgs: DataFrame, cache: DataFrame) -> tuple[DataFrame, Da
     Returns the organizations (with geo_source 'geocoded' where filled) and the
     addresses that missed the cache.
     """
-    o = orgs.withColumn("address_key", address_key(F.col("street"), F.col("city"), F.col("postal_code"),
-                                                   F.col("country")))
+    o = orgs.withColumn("address_key", address_key(*[F.col(c) for c in ("street", "city", "state", "postal_code", "country")]))
     c = cache.select("address_key", F.col("lat").alias("c_lat"), F.col("lon").alias("c_lon"))
     j = o.join(c, "address_key", "left")
     fill = F.col("lat").isNull() & ~F.coalesce(F.col("geo_source") == F.lit("plant"), F.lit(False)) \
@@ -213,24 +222,30 @@ def geocode_from_cache(orgs: DataFrame, cache: DataFrame) -> tuple[DataFrame, Da
 def import_placemarks(placemarks: DataFrame, accounts: DataFrame) -> DataFrame:
     """Map placemarks as new top-level accounts, skipping names that already exist.
 
-    The folder name gives the customer status ('customer' when it names
-    customers, else 'prospect'); names compare trimmed and ignoring case, and
-    a name placed twice is imported once (its first placemark in file order).
+    `placemarks` has ord, folders (outermost first), name and coordinates
+    ('lon,lat[,altitude]'). The innermost folder 'Current Customers' or
+    'Potential Customers' gives the customer status, else it is NULL. Names and
+    folders compare trimmed and ignoring case, and a name placed twice is
+    imported once (its first placemark in file order). Coordinates that are no
+    two numbers are NULL.
     """
     existing = accounts.where(F.col("name").isNotNull()).select(_norm(F.col("name")).alias("nk")).distinct()
-    p = placemarks.where(present("name")).withColumn("nk", _norm(F.col("name")))
-    first = (p.groupBy("nk").agg(F.min_by(F.struct("ord", "folder", "name", "lat", "lon"), "ord").alias("m"))
+    p = placemarks.withColumn("nk", _norm(F.col("name"))).where(present("nk"))
+    first = (p.groupBy("nk").agg(F.min_by(F.struct("ord", "folders", "name", "coordinates"), "ord").alias("m"))
              .join(existing, "nk", "left_anti"))
-    status = F.when(F.lower(F.col("m.folder")).contains("customer"), F.lit("customer")).otherwise(F.lit("prospect"))
-    return first.select(F.trim(F.col("m.name")).alias("name"), F.col("m.folder").alias("folder"),
-                        status.alias("customer_status"), F.col("m.lat").alias("lat"), F.col("m.lon").alias("lon"),
-                        F.lit(None).cast("string").alias("parent_seed_id"), F.lit("plant").alias("geo_source"))
+    known = F.filter(F.transform("m.folders", _norm), lambda f: f.isin("current customers", "potential customers"))
+    numbers = F.split(F.col("m.coordinates"), ",")
+    lon, lat = numeric_text(F.get(numbers, F.lit(0))), numeric_text(F.get(numbers, F.lit(1)))
+    placed = lon.isNotNull() & lat.isNotNull()
+    return first.select(F.col("m.ord").alias("ord"), strip_space(F.col("m.name")).alias("name"),
+                        F.split(F.get(known, F.size(known) - 1), " ")[0].alias("customer_status"),
+                        F.when(placed, lat).alias("lat"), F.when(placed, lon).alias("lon"),
+                        F.lit(None).cast("string").alias("parent_seed_id"))
 
 
 def read_placemarks(spark, path: str) -> DataFrame:
-    """Placemarks from KML files: one row per placemark with its folder name and coordinates."""
+    """Placemarks of KML files whose folders are not nested: ord, folders, name and coordinates."""
     folders = spark.read.format("xml").option("rowTag", "Folder").load(path)
-    marks = folders.select(F.col("name").alias("folder"), F.posexplode("Placemark").alias("ord", "p"))
-    coords = F.split(F.trim(F.col("p.Point.coordinates").cast("string")), ",")
-    return marks.select("ord", "folder", F.col("p.name").alias("name"),
-                        coords[1].try_cast("double").alias("lat"), coords[0].try_cast("double").alias("lon"))
+    marks = folders.select(F.array("name").alias("folders"), F.posexplode("Placemark").alias("ord", "p"))
+    return marks.select("ord", "folders", F.col("p.name").alias("name"),
+                        F.col("p.Point.coordinates").cast("string").alias("coordinates"))

@@ -19,7 +19,9 @@ from crmworks.operators import ingest as ing
 from crmworks.operators import quality
 from crmworks.session import shared_dir
 from crmworks.sources import store
-from crmworks.sources.tables import Tables
+from crmworks.sources.tables import (
+    ACCOUNT_COLUMNS, CONTACT_COLUMNS, CROSSWALK_COLUMNS, PRODUCT_COLUMNS, Tables, fixed_columns,
+)
 
 # Crosswalk additions are issued ids from this point up; ids at or after it are net-new.
 NET_NEW_BOUNDARY = "acct_00900000"
@@ -257,34 +259,41 @@ def _expected(spark: SparkSession, counts: DataFrame, expected) -> Mapping[str,
 
 
 def validate_staging(spark: SparkSession, base: str, batch: str | None = None,
-                     boundary: str = NET_NEW_BOUNDARY, expected="observed") -> DataFrame:
+                     boundary: str = NET_NEW_BOUNDARY, expected: Mapping[str, int] | str | None = None) -> DataFrame:
+    """The twelve staging checks of a batch; only checks with an expected count can pass."""
     t = Tables(spark, base)
     counts = ing.staging_counts(t.accounts(), t.contacts(), t.products(), t.crosswalk(),
                                 batch or first_batch(t), boundary).cache()
     return ing.score_checks(counts, _expected(spark, counts, expected), with_passed=True)
 
 
+#: Check of `verify_counts` that holds the rows a batch put into each live table.
+ROWS_CHECK = {"organizations": "orgs", "persons": "persons", "person_emails": "emails", "person_phones": "phones",
+              "person_organizations": "memberships", "products": "products"}
+
+
 def promote_batch(spark: SparkSession, base: str, batch: str | None = None,
-                  boundary: str = NET_NEW_BOUNDARY, expected="observed",
+                  boundary: str = NET_NEW_BOUNDARY, expected: Mapping[str, int] | str | None = "observed",
                   live_root: str | None = None) -> DataFrame:
-    """Gate, then write the six live tables of one batch together, then verify."""
+    """Gate a batch, publish the live tables with it, then verify what it put there.
+
+    By default the counts found are the approved ones. Rows of other batches
+    under `live_root` stay live. The verification is written beside the tables.
+    """
     t = Tables(spark, base)
     b = batch or first_batch(t)
-    gate = validate_staging(spark, base, b, boundary, expected)
-    passed = gate.select("passed").first()
-    ok = bool(passed and passed.passed)
-    tables = ing.promote_tables(t.accounts(), t.contacts(), t.products(), t.crosswalk(), b)
     root = live_root or shared_dir(spark, "live")
-    rows = []
-    if ok:
-        folder = store.publish(tables, root)
-        written = {n: spark.read.parquet(f"{folder}/{n}") for n in tables}
-        ing.verify_counts(written, b, None).collect()
-        for n in ing.LIVE_TABLES:
-            rows.append((n, written[n].count(), True))
-    else:
-        rows = [(n, 0, False) for n in ing.LIVE_TABLES]
-    return spark.createDataFrame(rows, "table string, rows long, promoted boolean")
+    passed = validate_staging(spark, base, b, boundary, expected).select("passed").first()
+    if not (passed and passed.passed):
+        return spark.createDataFrame([(n, 0, False) for n in ing.LIVE_TABLES], "table string, rows long, promoted boolean")
+    live = store.read_tables(spark, root, ing.LIVE_TABLES) if store.current(spark, root) else None
+    promoted = ing.promote_tables(t.accounts(), t.contacts(), t.products(), t.crosswalk(), b)
+    folder = store.publish(ing.next_live_tables(live, promoted), root)
+    written = {n: spark.read.parquet(f"{folder}/{n}") for n in ing.LIVE_TABLES}
+    ing.verify_counts(written, b, None).write.mode("errorifexists").parquet(f"{folder}/verification")
+    found = {r.check_name: r.n for r in spark.read.parquet(f"{folder}/verification").collect()}
+    return spark.createDataFrame([(n, found[ROWS_CHECK[n]], True) for n in ing.LIVE_TABLES],
+                                 "table string, rows long, promoted boolean")
 
 
 def verify_promotion(spark: SparkSession, base: str, batch: str | None = None,
@@ -296,23 +305,31 @@ def verify_promotion(spark: SparkSession, base: str, batch: str | None = None,
     return ing.score_checks(counts, expected, with_passed=False)
 
 
-def rollback_batch(spark: SparkSession, base: str, batch: str | None = None) -> DataFrame:
+def rollback_batch(spark: SparkSession, base: str, batch: str | None = None, live_root: str | None = None) -> DataFrame:
+    """Publish the live tables without one batch and report what went.
+
+    The live tables are those under `live_root`, or else those that promoting
+    every staged batch in order gives.
+    """
     t = Tables(spark, base)
     b = batch or first_batch(t)
-    live = ing.promote_all_batches(t.accounts(), t.contacts(), t.products(), t.crosswalk(), batches(t))
-    live = {k: v.cache() for k, v in live.items()}
-    after = ing.rollback(live, b)
-    return ing.table_deltas(live, after)
+    root = live_root or shared_dir(spark, "live")
+    if store.current(spark, root) is None:
+        store.publish(ing.promote_all_batches(t.accounts(), t.contacts(), t.products(), t.crosswalk(), batches(t)), root)
+    live = store.read_tables(spark, root, ing.LIVE_TABLES)
+    store.publish(ing.rollback(live, b), root)
+    return ing.table_deltas(live, store.read_tables(spark, root, ing.LIVE_TABLES))
 
 
 def direct_load(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Rebuild the whole live model, publish it, and write its report beside the tables."""
     t = Tables(spark, base)
     tables = ing.direct_tables(t.accounts(), t.contacts(), t.products(), t.crosswalk())
-    root = out or shared_dir(spark, "direct")
-    folder = store.publish(tables, root)
+    folder = store.publish(tables, out or shared_dir(spark, "direct"))
     written = {n: spark.read.parquet(f"{folder}/{n}") for n in tables}
-    rows = [(n, df.count()) for n, df in written.items()]
-    return spark.createDataFrame(rows, "table string, rows long")
+    ing.load_report(written).write.mode("errorifexists").parquet(f"{folder}/load_report")
+    found = {r.metric: r.n for r in spark.read.parquet(f"{folder}/load_report").collect()}
+    return spark.createDataFrame([(n, found[n]) for n in tables], "table string, rows long")
 
 
 def load_report(spark: SparkSession, base: str) -> DataFrame:
@@ -322,15 +339,13 @@ def load_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def export_tables(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
-    """Rebuild the direct model and write each table to its own folder, with a row-count manifest.
+    """Rebuild the direct model and write each table to `path`/<table>, with a row-count manifest.
 
-    Each run writes a complete new export (P/<table> in a fresh folder, or
-    P/export=<id>/<table> when P is given), so an export is never partly
-    replaced and nothing earlier is deleted.
+    A given `path` must hold no earlier export: nothing of the caller's is overwritten.
     """
     t = Tables(spark, base)
     tables = ing.direct_tables(t.accounts(), t.contacts(), t.products(), t.crosswalk())
-    root = (f"{path.rstrip('/')}/export={store.new_id()}" if path else shared_dir(spark, "export")).rstrip("/")
+    root = (path or shared_dir(spark, "export")).rstrip("/")
     rows = []
     for name, df in tables.items():
         target = f"{root}/{name}"
@@ -343,31 +358,36 @@ def stage_crm_export(spark: SparkSession, base: str, batch: str = "crosswalk",
                      loaded_at: dt.datetime | None = None, staging_root: str | None = None) -> DataFrame:
     """Land the four exports as staging tables partitioned by load_batch.
 
-    Each run lands a complete staging set in a new run folder (run=<id>), so
-    the batches of one export always come from one run and nothing earlier is
-    deleted; rows without a batch go to the run's quarantine folder.
+    Publishes the next version of the staging tables under `staging_root`: the
+    batches present in the exports are replaced, all others stay. Rows without
+    a batch go to a quarantine table each. Columns are fixed: missing ones are
+    NULL, unknown ones dropped.
     """
     t = Tables(spark, base)
     when = loaded_at or dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
-    root = f"{(staging_root or shared_dir(spark, 'staging')).rstrip('/')}/run={store.new_id()}"
+    root = staging_root or shared_dir(spark, "staging")
+    crosswalk = t.crosswalk().withColumn("load_batch", F.lit(batch)).withColumn("loaded_at", F.lit(when).cast("timestamp"))
     sources = {
-        "accounts": t.accounts(),
-        "contacts": t.contacts(),
-        "products": t.products(),
-        "crosswalk": t.crosswalk().withColumn("load_batch", F.lit(batch))
-                                  .withColumn("loaded_at", F.lit(when).cast("timestamp")),
+        "accounts": fixed_columns(t.accounts(), ACCOUNT_COLUMNS),
+        "contacts": fixed_columns(t.contacts(), CONTACT_COLUMNS),
+        "products": fixed_columns(t.products(), PRODUCT_COLUMNS),
+        "crosswalk": fixed_columns(crosswalk, CROSSWALK_COLUMNS),
     }
-    out = []
+    earlier = store.read_tables(spark, root, sources) if store.current(spark, root) else {}
+    staged, quarantined, counts = {}, {}, []
     for name, df in sources.items():
-        df.where(F.col("load_batch").isNotNull()).write.mode("errorifexists") \
-            .partitionBy("load_batch").parquet(f"{root}/{name}")
-        df.where(F.col("load_batch").isNull()).write.mode("errorifexists").parquet(f"{root}/quarantine/{name}")
-        out.append(df.groupBy("load_batch").agg(F.count(F.lit(1)).alias("rows"))
-                   .select(F.lit(name).alias("table"), "load_batch", "rows",
-                           F.col("load_batch").isNull().alias("quarantined")))
-    result = out[0]
-    for o in out[1:]:
-        result = result.unionByName(o)
+        new = df.where(F.col("load_batch").isNotNull())
+        if name in earlier:
+            kept = earlier[name].withColumn("load_batch", F.col("load_batch").cast("string"))
+            new = kept.join(new.select("load_batch").distinct(), "load_batch", "left_anti").unionByName(new)
+        staged[name] = new
+        quarantined[f"quarantine_{name}"] = df.where(F.col("load_batch").isNull())
+        counts.append(df.groupBy("load_batch").agg(F.count(F.lit(1)).alias("rows"))
+                      .select(F.lit(name).alias("table"), "load_batch", "rows", F.col("load_batch").isNull().alias("quarantined")))
+    store.publish({**staged, **quarantined}, root, partition_by={name: "load_batch" for name in staged})
+    result = counts[0]
+    for more in counts[1:]:
+        result = result.unionByName(more)
     return result
 
 

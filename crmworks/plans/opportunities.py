@@ -10,6 +10,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crmworks.functions.columns import utc_date
 from crmworks.operators import opportunities as ops
 from crmworks.sources.tables import Tables
 
@@ -222,7 +223,7 @@ def review_sections(spark: SparkSession, base: str, as_of=None, group: str = "ca
 
     t = Tables(spark, base)
     docs = t.opportunities()
-    when = as_of or docs.agg(F.to_date(F.max("updated_at"))).first()[0]
+    when = as_of or docs.agg(utc_date(F.max("updated_at"))).first()[0]
     current = co.apply_collection_changes(t.store())[0]
     v = co.parsed(F.col("data"))
     moves = (current.where(F.col("collection") == F.lit("decks"))

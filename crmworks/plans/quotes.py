@@ -23,12 +23,11 @@ def _current(t: Tables) -> DataFrame:
 
 
 def upsert_prices(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Current price rows; the table and the rejected writes are written under `out` when given."""
+    """Apply the price write log; publish the current prices and the rejected writes."""
     t = Tables(spark, base)
     current, rejected = qo.upsert_prices(t.prices(), t.products(["seed_id"]))
-    if out is not None:
-        store.publish({"product_prices": current, "rejected": rejected}, out)
-    return current
+    folder = store.publish({"product_prices": current, "rejected": rejected}, out or shared_dir(spark, "prices"))
+    return spark.read.parquet(f"{folder}/product_prices")
 
 
 UPSERT_PRICES_SQL = """
@@ -189,10 +188,39 @@ def append_quote_lines(spark: SparkSession, base: str, out: str | None = None) -
     res = qo.append_quote_lines(t.quotes(), t.quote_lines(), t.products(), _current(t))
     root = out or shared_dir(spark, "quotes-appended")
     lines = t.quote_lines().unionByName(res["quote_lines"], allowMissingColumns=True)
-    store.publish({"quote_lines": lines, "totals": res["result"]}, root)
+    store.publish({"quotes": res["quotes"], "quote_lines": lines, "rejected": res["rejected"]}, root)
     return res["result"]
 
 
+def quote_revisions(spark: SparkSession, base: str) -> DataFrame:
+    """Revision label of every publish of a quote."""
+    return qo.quote_revisions(Tables(spark, base).read("quote_publishes"))
+
+
+QUOTE_REVISIONS_SQL = """
+SELECT seq, quote_id, published_at, published_by,
+  'R' || (row_number() OVER (PARTITION BY quote_id ORDER BY published_at, seq) - 1) AS rev
+FROM quote_publishes
+"""
+
+
+def flatten_shipping_rates(spark: SparkSession, base: str) -> DataFrame:
+    """Every carrier rate of the stored rate responses."""
+    return qo.flatten_shipping_rates(Tables(spark, base).read("carrier_responses"))
+
+
+FLATTEN_SHIPPING_RATES_SQL = """
+WITH r AS (
+  SELECT response_id, quote_id, unnest(range(len(rates))) AS position, rates FROM carrier_responses
+  WHERE trim(coalesce(from_zip, '')) <> '' AND trim(coalesce(to_zip, '')) <> '' AND coalesce(weight_oz, 0) <> 0)
+SELECT response_id, position, quote_id, rates[position + 1].carrier, rates[position + 1].service,
+  TRY_CAST(trim(rates[position + 1].rate) AS DOUBLE) AS rate,
+  coalesce(nullif(trim(rates[position + 1].currency), ''), 'USD') AS currency,
+  coalesce(rates[position + 1].delivery_days, rates[position + 1].est_delivery_days) AS days
+FROM r WHERE rates[position + 1] IS NOT NULL
+"""
+
+
 def set_quote_status(spark: SparkSession, base: str, as_of: dt.date = dt.date(2026, 1, 1)) -> DataFrame:
     return qo.set_quote_status(Tables(spark, base).quotes(["id", "status", "version", "valid_until"]), as_of)
 

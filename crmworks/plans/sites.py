@@ -56,24 +56,18 @@ def resolve_addresses(spark: SparkSession, base: str) -> DataFrame:
     return so.resolve_addresses(t.accounts(), roots)
 
 
-def geocode_from_cache(spark: SparkSession, base: str, cache: DataFrame | None = None) -> DataFrame:
-    """Fill coordinates of organizations without any from a geocode cache.
-
-    Without a given cache, the cache is the plant coordinates already known
-    for other organizations at the same normalised address.
-    """
+def geocode_from_cache(spark: SparkSession, base: str) -> DataFrame:
+    """Fill coordinates of organizations without any from the addresses looked up so far."""
     t = Tables(spark, base)
     kept = dirops.directory(t.accounts())
     enrich = ing.merge_crosswalk(t.crosswalk()).select("seed_id", "lat", "lon", "geo_source")
-    orgs = kept.select("seed_id", F.col("street1").alias("street"), "city", "postal_code", "country") \
+    orgs = kept.select("seed_id", F.col("street1").alias("street"), "city", "state", "postal_code", "country") \
         .join(enrich, "seed_id", "left")
-    if cache is None:
-        keyed = orgs.withColumn("address_key", so.address_key(F.col("street"), F.col("city"), F.col("postal_code"),
-                                                              F.col("country")))
-        cache = (keyed.where(F.col("lat").isNotNull() & F.col("address_key").isNotNull())
-                 .groupBy("address_key").agg(F.min_by(F.struct("lat", "lon"), "seed_id").alias("c"))
-                 .select("address_key", "c.lat", "c.lon"))
-    filled, _misses = so.geocode_from_cache(orgs, cache)
+    filled, _misses = so.geocode_from_cache(orgs, so.latest_lookups(t.read("geocode_cache")))
     return filled.select("seed_id", "address_key", "lat", "lon", "geo_source")
 
 
+def import_placemarks(spark: SparkSession, base: str) -> DataFrame:
+    """New top-level accounts from the places of an imported map."""
+    t = Tables(spark, base)
+    return so.import_placemarks(t.read("placemarks"), t.accounts(["name"]))

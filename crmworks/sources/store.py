@@ -42,13 +42,19 @@ def new_id() -> str:
     return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:12]}"
 
 
-def publish(tables: Mapping[str, DataFrame], root: str) -> str:
-    """Write each table under root/v=<id>/<name>, then add a pointer naming that version."""
+def publish(tables: Mapping[str, DataFrame], root: str, partition_by: Mapping[str, str] | None = None) -> str:
+    """Write each table under root/v=<id>/<name>, then add a pointer naming that version.
+
+    `partition_by` names the partition column of tables that have one.
+    """
     spark = next(iter(tables.values())).sparkSession
     version = f"v={new_id()}"
     folder = f"{root.rstrip('/')}/{version}"
     for name, df in tables.items():
-        df.write.mode("errorifexists").parquet(f"{folder}/{name}")
+        writer = df.write.mode("errorifexists")
+        if partition_by and name in partition_by:
+            writer = writer.partitionBy(partition_by[name])
+        writer.parquet(f"{folder}/{name}")
     spark.createDataFrame([(version,)], "version string").coalesce(1) \
         .write.mode("errorifexists").json(f"{root.rstrip('/')}/{POINTERS}/{version}")
     return folder

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 ACCOUNT_COLUMNS = [
     "seed_id", "dynamics_id", "name", "formal_name", "account_type", "status", "owner",
@@ -27,6 +28,14 @@ PRODUCT_COLUMNS = [
     "seed_id", "pn", "name", "structure", "status", "category", "price", "parent_seed_id",
     "parent_pn", "unit", "load_batch", "loaded_at",
 ]
+CROSSWALK_COLUMNS = [
+    "ord", "app_id", "name", "action", "seed_id", "parent_seed_id", "is_new", "carry", "load_batch", "loaded_at",
+]
+
+
+def fixed_columns(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Exactly `columns`, in that order: missing ones are NULL text, unknown ones go."""
+    return df.select(*[F.col(c) if c in df.columns else F.lit(None).cast("string").alias(c) for c in columns])
 
 
 def table_path(base: str, name: str) -> str:
