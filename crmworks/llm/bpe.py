@@ -40,7 +40,7 @@ EDGE = (1 << ID_BITS) - 1
 class PieceEncoder:
     """Token ids of texts under given merge ranks (token bytes to id)."""
 
-    def __init__(self, ranks: dict[bytes, int], remembered: int = 1_000_000):
+    def __init__(self, ranks: dict[bytes, int], remembered: int = 400_000):
         import re
 
         import regex
@@ -140,64 +140,82 @@ def load_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def encode(docs: DataFrame, ranks: dict[bytes, int], batch_texts: int = 500) -> DataFrame:
-    """(doc_id, token_ids) for every row of `docs`, over the whole text.
-
-    `docs` has doc_id and text; other columns are ignored. NULL and empty
-    texts have no ids. Strings that look like special tokens are plain text.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast({"ranks": ranks})
-
-    def of_batches(batches):
+def _encode_batches(shared, batch_texts: int):
+    """Turns batches of (doc_id, text) into batches of (doc_id, token_ids)."""
+    def encoded(batches):
         import numpy as np
         import pyarrow as pa
 
         kept = shared.value  # lives as long as the worker process
-        encoder = kept.setdefault("encoder", None) or PieceEncoder(kept["ranks"])
-        kept["encoder"] = encoder
+        if "encoder" not in kept:
+            kept["encoder"] = PieceEncoder(kept["ranks"])
         for whole in batches:
             for start in range(0, len(whole), batch_texts):
                 batch = whole.slice(start, batch_texts)
-                ids = encoder.encode(t or "" for t in batch.column(1).to_pylist())
+                ids = kept["encoder"].encode(t or "" for t in batch.column(1).to_pylist())
                 ends = np.cumsum([0, *(len(x) // 4 for x in ids)]).astype(np.int32)
                 values = pa.array(np.frombuffer(b"".join(ids), dtype="<i4"))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), pa.ListArray.from_arrays(pa.array(ends), values)], ["doc_id", "token_ids"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(of_batches, "doc_id long, token_ids array<int>")
+    return encoded
 
 
-def decode(encoded: DataFrame, ranks: dict[bytes, int], batch_texts: int = 500) -> DataFrame:
-    """Add `decoded`, the bytes that `token_ids` stand for, to (doc_id, token_ids).
-
-    NULL and empty id lists decode to no bytes.
-    """
-    tokens = [b""] * (max(ranks.values()) + 1)
-    for token, i in ranks.items():
-        tokens[i] = token
-    shared = encoded.sparkSession.sparkContext.broadcast(tokens)
-
-    def of_batches(batches):
+def _decode_batches(shared, batch_texts: int):
+    """Adds the decoded bytes to batches of (doc_id, token_ids)."""
+    def decoded(batches):
         import pyarrow as pa
         import pyarrow.compute as pc
 
-        token = pa.array(shared.value, pa.binary())
+        ranks = shared.value["ranks"]
+        tokens = [b""] * (max(ranks.values()) + 1)
+        for token, i in ranks.items():
+            tokens[i] = token
+        tokens = pa.array(tokens, pa.binary())
         for whole in batches:
             for start in range(0, len(whole), batch_texts):
                 batch = whole.slice(start, batch_texts)
                 lists = pc.fill_null(batch.column(1), [])
                 ends = pc.subtract(lists.offsets, lists.offsets[0])
-                texts = pc.binary_join(pa.ListArray.from_arrays(ends, token.take(lists.flatten())), b"")
+                texts = pc.binary_join(pa.ListArray.from_arrays(ends, tokens.take(lists.flatten())), b"")
                 yield pa.RecordBatch.from_arrays([*batch.columns, texts], ["doc_id", "token_ids", "decoded"])
 
+    return decoded
+
+
+def encode(docs: DataFrame, ranks: dict[bytes, int], batch_texts: int = 500) -> DataFrame:
+    """(doc_id, token_ids) for every row of `docs`, over the whole text.
+
+    `docs` has doc_id and text; other columns are ignored. NULL and empty
+    texts have no ids. Strings that look like special tokens are plain text.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast({"ranks": ranks})
+    return docs.select(F.col("doc_id").cast("long"), "text") \
+        .mapInArrow(_encode_batches(shared, batch_texts), "doc_id long, token_ids array<int>")
+
+
+def decode(encoded: DataFrame, ranks: dict[bytes, int], batch_texts: int = 500) -> DataFrame:
+    """Add `decoded`, the bytes that `token_ids` stand for, to (doc_id, token_ids).
+
+    NULL and empty id lists decode to no bytes.
+    """
+    shared = encoded.sparkSession.sparkContext.broadcast({"ranks": ranks})
     return encoded.select("doc_id", "token_ids") \
-        .mapInArrow(of_batches, "doc_id long, token_ids array<int>, decoded binary")
+        .mapInArrow(_decode_batches(shared, batch_texts), "doc_id long, token_ids array<int>, decoded binary")
+
+
+def round_trip(docs: DataFrame, ranks: dict[bytes, int], batch_texts: int = 500) -> DataFrame:
+    """`decode(encode(docs))` in one pass, so that only one Python process works on a task."""
+    shared = docs.sparkSession.sparkContext.broadcast({"ranks": ranks})
+    there, back = _encode_batches(shared, batch_texts), _decode_batches(shared, batch_texts)
+    return docs.select(F.col("doc_id").cast("long"), "text") \
+        .mapInArrow(lambda batches: back(there(batches)), "doc_id long, token_ids array<int>, decoded binary")
 
 
 def token_digests(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
     """Encode and decode every document: token count, digest of its ids, digest of the decoded bytes."""
     ranks = load_ranks(rank_file or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
-    return decode(encode(docs, ranks), ranks).select(
+    return round_trip(docs, ranks).select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

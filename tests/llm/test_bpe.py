@@ -61,3 +61,9 @@ def test_decoding_missing_and_empty_ids(spark):
     encoded = spark.createDataFrame([(1, None), (2, []), (3, [RANKS[b"a"], RANKS[b"b"]]), (4, None)], "doc_id long, token_ids array<int>")
     got = bpe.decode(encoded, RANKS).collect()
     assert [(r.doc_id, bytes(r.decoded)) for r in sorted(got)] == [(1, b""), (2, b""), (3, b"ab"), (4, b"")]
+
+
+def test_one_pass_equals_two(spark):
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate([*ODD_TEXTS, None])], "doc_id long, text string")
+    want = sorted(map(tuple, bpe.decode(bpe.encode(docs, RANKS, 3), RANKS, 2).collect()))
+    assert sorted(map(tuple, bpe.round_trip(docs, RANKS, 4).collect())) == want
