@@ -110,7 +110,7 @@ class WordTokenizer:
     once and is remembered, up to a fixed number.
     """
 
-    def __init__(self, definition: str, remembered: int = 1_000_000):
+    def __init__(self, definition: str, remembered: int = 400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
