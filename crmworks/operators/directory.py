@@ -97,6 +97,8 @@ def _windows(df: DataFrame, col: str, id_col: str) -> DataFrame:
 def _substring_candidates(lookups: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs (lookup, seed_id) where lower(text) contains lower(lookup), exactly.
 
+    Lookups of up to GRAM characters get their smallest seed_id only.
+
     Texts are cut into windows of length 1..GRAM. A lookup of length L is
     keyed by its rarest window of length min(L, GRAM): every window of a
     contained string also occurs in the text, so the key join loses no match,
@@ -108,6 +110,10 @@ def _substring_candidates(lookups: DataFrame, texts: DataFrame) -> DataFrame:
     text_keys = _windows(t, "t", "seed_id").distinct()
     freq = text_keys.groupBy("klen", "key").agg(F.count(F.lit(1)).alias("df"))
     lk = lookups.select("lookup", F.lower("lookup").alias("l")).where(F.length("l") > 0)
+    # A window as long as the lookup is the lookup, so its first account is the answer.
+    first = text_keys.groupBy("klen", F.col("key").alias("l")).agg(F.min("seed_id").alias("seed_id"))
+    short = lk.where(F.length("l") <= GRAM).withColumn("klen", F.length("l")).join(first, ["klen", "l"]).select("lookup", "seed_id")
+    lk = lk.where(F.length("l") > GRAM)
     lkeys = _windows(lk, "l", "lookup").join(
         lk.select("lookup", F.least(F.length("l"), F.lit(GRAM)).alias("klen")), ["lookup", "klen"])
     rarest = (lkeys.join(freq, ["klen", "key"])
@@ -115,7 +121,7 @@ def _substring_candidates(lookups: DataFrame, texts: DataFrame) -> DataFrame:
               .select("lookup", "k.klen", "k.key"))
     cand = rarest.join(text_keys, ["klen", "key"]).select("lookup", "seed_id").distinct()
     return (cand.join(lk, "lookup").join(t, "seed_id")
-            .where(F.col("t").contains(F.col("l"))).select("lookup", "seed_id").distinct())
+            .where(F.col("t").contains(F.col("l"))).select("lookup", "seed_id").distinct().unionByName(short))
 
 
 def find_accounts(accounts: DataFrame, lookups: DataFrame) -> DataFrame:
@@ -272,15 +278,14 @@ def hierarchy_roots(accounts: DataFrame, checkpoint_every: int = 1) -> DataFrame
     rnd = 0
     while True:
         rnd += 1
-        nxt = state.alias("s").join(
+        # Only unresolved accounts look further, so an account with many resolved children is no hot key.
+        resolved = state.where("done")
+        nxt = state.where(~F.col("done")).join(
             state.select(F.col("seed_id").alias("anc"), F.col("anc").alias("anc2"), F.col("d").alias("d2"),
                          F.col("done").alias("done2")), "anc", "left")
-        state = nxt.select(
-            "seed_id",
-            F.when(F.col("done"), F.col("anc")).otherwise(F.col("anc2")).alias("anc"),
-            F.when(F.col("done"), F.col("d")).otherwise(F.col("d") + F.col("d2")).alias("d"),
-            F.when(F.col("done"), F.lit(True)).otherwise(F.col("done2")).alias("done"),
-            "broken_here")
+        state = resolved.unionByName(nxt.select(
+            "seed_id", F.col("anc2").alias("anc"), (F.col("d") + F.col("d2")).alias("d"), F.col("done2").alias("done"),
+            "broken_here"))
         previous = state
         state = cut_lineage(state) if rnd % checkpoint_every == 0 else state.persist()
         done_now = state.where("done").count()

@@ -393,6 +393,66 @@ def format_totals(quotes: DataFrame, lines: DataFrame) -> DataFrame:
     return t.select("id", format_money(F.col("total"), F.col("currency")).alias("total_text"))
 
 
+# ---------------------------------------------------------------- margins and drafts
+
+def quote_margins(quotes: DataFrame, lines: DataFrame, products: DataFrame, prices: DataFrame) -> DataFrame:
+    """Revenue, cost and margin of every quote at the product costs in force when it was created.
+
+    The price log of a (product, currency) is gathered in one row, so each line
+    meets one row however often its product's price was written. Lines without
+    a known cost are counted, not valued.
+    """
+    resolved = resolve_lines(lines, quote_currency_of_lines(lines, quotes), products, upsert_prices(prices, products)[0])
+    log = (price_writes(prices, products).where("known")
+           .groupBy(F.col("product_seed_id").alias("p_id"), F.col("currency").alias("p_currency"))
+           .agg(F.collect_list(F.struct("change_seq", "changed_at", "cost")).alias("log")))
+    heads = quotes.select(F.col("id").alias("quote_id"), "created_at",
+                          F.when(present("currency"), F.col("currency")).otherwise(F.lit("USD")).alias("p_currency"))
+    priced = (resolved.select("quote_id", "qty", "line_total", F.when(F.col("matched"), F.col("product_seed_id")).alias("p_id"))
+              .join(heads, "quote_id").join(log, ["p_id", "p_currency"], "left"))
+    in_force = F.array_max(F.filter("log", lambda w: w["changed_at"] <= F.col("created_at")))
+    costed = priced.withColumn("unit_cost", in_force["cost"].cast(MONEY))
+    known = F.col("unit_cost").isNotNull()
+    sums = costed.groupBy(F.col("quote_id").alias("id")).agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(~known).alias("uncosted"),
+        F.sum(F.when(known, F.col("line_total"))).alias("revenue"),
+        F.sum(F.when(known, F.col("qty") * F.col("unit_cost"))).alias("cost"))
+    wide = lambda c: F.round(c, 4).cast("decimal(28,4)")
+    revenue, cost = F.coalesce("revenue", F.lit(0)), F.coalesce("cost", F.lit(0))
+    return quotes.select("id").join(sums, "id", "left").select(
+        "id", F.coalesce("lines", F.lit(0)).cast("long").alias("lines"), F.coalesce("uncosted", F.lit(0)).cast("long").alias("uncosted"),
+        wide(revenue).alias("revenue"), wide(cost).alias("cost"), wide(revenue - cost).alias("margin"),
+        F.when(revenue != 0, F.lit(100.0) * (revenue - cost).cast("double") / revenue.cast("double")).alias("margin_pct"))
+
+
+def draft_from_opportunities(docs: DataFrame, links: DataFrame, accounts: DataFrame, contacts: DataFrame, quotes: DataFrame,
+                             quote_date, prepared_by: str) -> DataFrame:
+    """A draft quote header for every open opportunity that is linked to a named site.
+
+    `accounts` has one row per seed_id. The contact is the site's first by
+    seed_id. Numbers follow the highest one in `quotes`, in the order of the
+    opportunities.
+    """
+    phone = F.when(present("business_phone"), F.col("business_phone")).otherwise(_text("mobile_phone"))
+    contact = (contacts.where(F.col("matched_account_seed_id").isNotNull())
+               .groupBy(F.col("matched_account_seed_id").alias("site"))
+               .agg(F.min_by(F.struct(_text("full_name").alias("name"), _text("email").alias("email"), phone.alias("phone")), "seed_id").alias("c")))
+    site = accounts.where(present("name")).select(
+        F.col("seed_id").alias("site"), F.col("name").alias("customer_name"),
+        F.concat_ws(", ", _text("street1"), _text("street2"), _text("city")).alias("customer_address"))
+    sources = (docs.where(F.col("status") == F.lit("O")).select("ord", F.col("id").alias("opportunity_id"), "type", "notes", "currency")
+               .join(links.select("ord", F.col("site_seed_id").alias("site")), "ord").join(site, "site").join(contact, "site", "left")
+               .withColumn("source_id", F.concat(F.col("ord").cast("string"), F.lit(":"), F.col("opportunity_id"))))
+    now = F.lit(quote_date).cast("timestamp")
+    return allocate_numbers(sources, quotes.select("id", "seq"), [F.col("ord")]).select(
+        F.col("ord").alias("opportunity_ord"), "opportunity_id", "id", "seq", F.col("site").alias("customer_org_seed_id"),
+        "customer_name", _text("customer_address").alias("customer_address"), F.col("c.name").alias("contact_name"),
+        F.col("c.email").alias("contact_email"), F.col("c.phone").alias("contact_phone"), F.col("type").alias("project"),
+        F.col("notes").alias("scope"), F.when(present("currency"), F.col("currency")).otherwise(F.lit("USD")).alias("currency"),
+        F.lit("R0").alias("rev"), F.lit("Draft").alias("status"), F.lit(1).cast("long").alias("version"),
+        now.cast("date").alias("quote_date"), F.lit(prepared_by).alias("prepared_by"), now.alias("created_at"), F.lit(prepared_by).alias("created_by"))
+
+
 # ---------------------------------------------------------------- freight and revisions
 
 def flatten_shipping_rates(responses: DataFrame) -> DataFrame:

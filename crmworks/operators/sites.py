@@ -98,13 +98,43 @@ def account_grid(accounts: DataFrame, contacts: DataFrame, links: DataFrame, acc
         g = g.where(F.col("account_type") == F.lit(account_type))
     if active is not None:
         g = g.where(F.coalesce(F.col("status") == F.lit("Active"), F.lit(False)) == F.lit(active))
-    return (g.join(parent_names, "parent_seed_id", "left").join(opps, "seed_id", "left")
+    # Most accounts have no parent; they are set aside, so that NULL is no hot join key.
+    named = (g.where("parent_seed_id IS NOT NULL").join(parent_names, "parent_seed_id", "left")
+             .unionByName(g.where("parent_seed_id IS NULL"), allowMissingColumns=True))
+    return (named.join(opps, "seed_id", "left")
             .join(primary, "seed_id", "left").join(last, "seed_id", "left")
             .select("seed_id", "name", "account_type", "parent_name",
                     F.coalesce("opp_count", F.lit(0)).cast("long").alias("opp_count"), "primary_contact",
                     "last_update"))
 
 
+def account_overview(accounts: DataFrame, contacts: DataFrame, docs: DataFrame, links: DataFrame, quotes: DataFrame,
+                     totals: DataFrame, visits: DataFrame) -> DataFrame:
+    """One line per account: contacts, opportunities, quotes and visits of its own.
+
+    Every source is summed up per account before it is joined, so repeated
+    account or contact rows count nothing twice.
+    """
+    people = contacts.where("matched_account_seed_id IS NOT NULL").groupBy(F.col("matched_account_seed_id").alias("seed_id")) \
+        .agg(F.count_distinct("seed_id").alias("contacts"))
+    value = F.coalesce(F.col("val"), F.lit(0.0))
+    deals = (docs.select("ord", "status", "val").join(links.where("site_seed_id IS NOT NULL").select("ord", "site_seed_id"), "ord")
+             .groupBy(F.col("site_seed_id").alias("seed_id"))
+             .agg(F.count_if(F.col("status") == "O").alias("open_count"), F.sum(F.when(F.col("status") == "O", value)).alias("open_value"),
+                  F.sum(F.when(F.col("status") == "W", value)).alias("won_value")))
+    offers = (quotes.where("customer_org_seed_id IS NOT NULL").select("id", "customer_org_seed_id", "status").join(totals.select("id", "total"), "id")
+              .groupBy(F.col("customer_org_seed_id").alias("seed_id"))
+              .agg(F.count(F.lit(1)).alias("quotes"), F.sum(F.when(F.col("status") == "Accepted", F.col("total"))).alias("accepted_total")))
+    seen = visits.where("site_seed_id IS NOT NULL").groupBy(F.col("site_seed_id").alias("seed_id")) \
+        .agg(F.count(F.lit(1)).alias("visits"), F.max("date").alias("last_visit"))
+    out = accounts.select("seed_id").distinct()
+    for part in (people, deals, offers, seen):
+        out = out.join(part, "seed_id", "left")
+    none = lambda c, kind: F.coalesce(F.col(c), F.lit(0)).cast(kind).alias(c)
+    return out.select("seed_id", none("contacts", "long"), none("open_count", "long"), none("open_value", "double"), none("won_value", "double"),
+                      none("quotes", "long"), none("accepted_total", "decimal(28,4)"), none("visits", "long"), "last_visit")
+
+
 def merge_accounts(clusters: DataFrame, accounts: DataFrame, links: DataFrame) -> DataFrame:
     """Effects of folding each duplicate into its cluster's survivor: reparent, relink, remove."""
     pairs = (clusters.where(F.col("seed_id") != F.col("cluster_id"))
@@ -123,13 +153,13 @@ def merge_accounts(clusters: DataFrame, accounts: DataFrame, links: DataFrame) -
     return reparent.unionByName(relink).unionByName(remove)
 
 
-def descendants(edges: DataFrame, roots: DataFrame, checkpoint_every: int = 1) -> DataFrame:
+def descendants(edges: DataFrame, roots: DataFrame) -> DataFrame:
     """(seed_id, depth): the roots (depth 0) and everything below them, fewest steps first.
 
     Breadth first: each round joins the newest level to the child links and
     drops what was already reached, so cycles end the walk.
     """
-    seen = roots.select("seed_id", F.lit(0).cast("long").alias("depth")).distinct().cache()
+    seen = cut_lineage(roots.select("seed_id", F.lit(0).cast("long").alias("depth")).distinct())
     frontier = seen
     level = 0
     while True:
@@ -138,12 +168,10 @@ def descendants(edges: DataFrame, roots: DataFrame, checkpoint_every: int = 1) -
                .select("seed_id").distinct()
                .join(seen.select("seed_id"), "seed_id", "left_anti")
                .withColumn("depth", F.lit(level).cast("long")))
-        nxt = cut_lineage(nxt) if level % checkpoint_every == 0 else nxt.cache()
+        nxt = cut_lineage(nxt)  # each level is written once; the levels together are the result
         if nxt.limit(1).count() == 0:
             break
         seen = seen.unionByName(nxt)
-        if level % checkpoint_every == 0:
-            seen = cut_lineage(seen)
         frontier = nxt
     return seen
 

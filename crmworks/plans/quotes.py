@@ -12,7 +12,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crmworks.operators import ingest as ing
 from crmworks.operators import quotes as qo
+from crmworks.operators import sites as so
 from crmworks.session import shared_dir
 from crmworks.sources import store
 from crmworks.sources.tables import Tables
@@ -192,6 +194,25 @@ def append_quote_lines(spark: SparkSession, base: str, out: str | None = None) -
     return res["result"]
 
 
+def quote_margins(spark: SparkSession, base: str) -> DataFrame:
+    """Margin of every quote at the costs in force when it was created."""
+    t = Tables(spark, base)
+    return qo.quote_margins(t.quotes(["id", "currency", "created_at"]), t.quote_lines(), t.products(), t.prices())
+
+
+def draft_quotes_from_opportunities(spark: SparkSession, base: str, out: str | None = None,
+                                    on: dt.datetime = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc),
+                                    prepared_by: str = "system@crm.example") -> DataFrame:
+    """Publish a draft quote header for every open, linked opportunity."""
+    t = Tables(spark, base)
+    docs = t.opportunities()
+    links = so.link_opportunities_to_sites(docs, t.accounts(), ing.merge_crosswalk(t.crosswalk()))
+    drafts = qo.draft_from_opportunities(docs, links.where(F.col("site_seed_id").isNotNull()), ing.keep_latest_account(t.accounts()),
+                                         t.contacts(), t.quotes(["id", "seq"]), on, prepared_by)
+    folder = store.publish({"quotes": drafts}, out or shared_dir(spark, "quote-drafts"))
+    return spark.read.parquet(f"{folder}/quotes").drop("quote_date", "prepared_by", "created_at", "created_by")
+
+
 def quote_revisions(spark: SparkSession, base: str) -> DataFrame:
     """Revision label of every publish of a quote."""
     return qo.quote_revisions(Tables(spark, base).read("quote_publishes"))

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+from crmworks.operators import collections as co
 from crmworks.operators import directory as dirops
 from crmworks.operators import ingest as ing
+from crmworks.operators import quotes as qo
 from crmworks.operators import sites as so
 from crmworks.sources.tables import Tables
 
@@ -34,6 +36,16 @@ def account_grid(spark: SparkSession, base: str, account_type: str | None = None
                            _links(t), account_type, active)
 
 
+def account_overview(spark: SparkSession, base: str) -> DataFrame:
+    """Contacts, opportunities, quotes and visits of every account."""
+    t = Tables(spark, base)
+    quotes = t.quotes()
+    return so.account_overview(
+        t.accounts(["seed_id"]), t.contacts(["seed_id", "matched_account_seed_id"]), t.opportunities(["ord", "status", "val"]), _links(t),
+        quotes, qo.quote_totals(quotes, t.quote_lines(["quote_id", "qty", "unit_price"])),
+        co.import_visits(t.store(), t.accounts(["seed_id", "name"])))
+
+
 def merge_accounts(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     clusters = dirops.duplicate_account_clusters(t.accounts(["seed_id", "name", "website"]))

@@ -22,15 +22,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
+from crmworks.functions.columns import present
+
 HOLD = pd.Timedelta(seconds=300)
 EXPIRE = pd.Timedelta(seconds=360)
 
 DECISION_SCHEMA = StructType([
     StructField("seq", LongType()), StructField("id", StringType()), StructField("op", StringType()),
     StructField("decision", StringType()), StructField("holder", StringType()),
-    StructField("since", TimestampType()),
+    StructField("since", TimestampType()), StructField("set_by", LongType()),
 ])
-STATE_SCHEMA = StructType([StructField("holder", StringType()), StructField("since", TimestampType())])
+STATE_SCHEMA = StructType([StructField("holder", StringType()), StructField("since", TimestampType()),
+                           StructField("set_by", LongType())])
+NO_LEASE = (None, None, None)
 
 
 def requester(email, user):
@@ -39,26 +43,30 @@ def requester(email, user):
     return user if isinstance(user, str) else None
 
 
-def decide(holder, since, rows: list[dict]) -> tuple[list[dict], object, object]:
-    """Apply one record's requests (sorted by seq) to its lease; return decisions and the lease."""
+def decide(lease: tuple, rows: list[dict]) -> tuple[list[dict], tuple]:
+    """Apply one record's requests (sorted by seq) to its lease; return decisions and the lease.
+
+    A lease is its holder, its time and the seq of the request that set it.
+    """
+    holder, since, set_by = lease
     out = []
     for r in rows:
         ts = pd.Timestamp(r["ts"])
         if holder is not None and ts - since >= EXPIRE:
-            holder, since = None, None
+            holder, since, set_by = NO_LEASE
         if r["op"] == "acquire":
             who = requester(r.get("email"), r.get("user"))
             if holder is not None and holder != who and ts - since < HOLD:
                 decision = "denied"
             else:
-                holder, since, decision = who, ts, "granted"
+                holder, since, set_by, decision = who, ts, int(r["seq"]), "granted"
         elif r["op"] == "release":
-            holder, since, decision = None, None, "released"
+            (holder, since, set_by), decision = NO_LEASE, "released"
         else:
             decision = "ignored"
         out.append({"seq": int(r["seq"]), "id": r["id"], "op": r["op"], "decision": decision, "holder": holder,
-                    "since": since})
-    return out, holder, since
+                    "since": since, "set_by": set_by})
+    return out, (holder, since, set_by)
 
 
 def _frame(rows: list[dict]) -> pd.DataFrame:
@@ -67,27 +75,25 @@ def _frame(rows: list[dict]) -> pd.DataFrame:
 
 
 def _batch_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    key, holder, since, pending, out = None, None, None, [], []
+    key, lease, pending, out = None, NO_LEASE, [], []
     for batch in batches:
         names = list(batch.columns)
         for values in zip(*[batch[c].tolist() for c in names]):
             r = dict(zip(names, values))
             if r["id"] != key:
                 if pending:
-                    decided, holder, since = decide(holder, since, pending)
-                    out.extend(decided)
-                key, holder, since, pending = r["id"], None, None, []
+                    out.extend(decide(lease, pending)[0])
+                key, lease, pending = r["id"], NO_LEASE, []
             pending.append(r)
             if len(pending) >= 5000:
-                decided, holder, since = decide(holder, since, pending)
+                decided, lease = decide(lease, pending)
                 out.extend(decided)
                 pending = []
         if len(out) >= 10000:
             yield _frame(out)
             out = []
     if pending:
-        decided, holder, since = decide(holder, since, pending)
-        out.extend(decided)
+        out.extend(decide(lease, pending)[0])
     if out:
         yield _frame(out)
 
@@ -100,6 +106,23 @@ def lease_decisions(requests: DataFrame) -> DataFrame:
     return ordered.mapInPandas(_batch_partition, DECISION_SCHEMA)
 
 
+def edit_conflicts(requests: DataFrame) -> DataFrame:
+    """Every denied request with the lease that stood in its way.
+
+    The holder's name and initials come from the request that set the lease;
+    without a name its user stands in, without initials the user's first two
+    characters in upper case. `age_ms` is the lease's age at the request.
+    """
+    denied = lease_decisions(requests).where(F.col("decision") == F.lit("denied")).select("seq", "id", "holder", "since", "set_by")
+    asked = requests.select("seq", "ts", F.when(present("email"), F.col("email")).otherwise(F.col("user")).alias("requested_by"))
+    setter = requests.select(
+        F.col("seq").alias("set_by"), F.when(present("name"), F.col("name")).otherwise(F.col("user")).alias("holder_name"),
+        F.when(present("initials"), F.col("initials")).otherwise(F.upper(F.substring("user", 1, 2))).alias("holder_initials"))
+    age = F.floor((F.unix_micros("ts") - F.unix_micros("since")) / 1000).cast("long")
+    return denied.join(asked, "seq").join(setter, "set_by").select(
+        "seq", "id", "requested_by", "holder", "holder_name", "holder_initials", "since", age.alias("age_ms"))
+
+
 def held_at(decisions: DataFrame, at) -> DataFrame:
     """Records whose lease is still held at time `at` (no later release, under 300 s old)."""
     last = decisions.groupBy("id").agg(F.max_by(F.struct("holder", "since"), "seq").alias("s"))
@@ -109,13 +132,15 @@ def held_at(decisions: DataFrame, at) -> DataFrame:
 
 
 def _stream_group(key, pdfs, state):
-    holder, since = (None, None)
+    lease = NO_LEASE
     if state.exists:
-        holder, since = state.get
-        since = pd.Timestamp(since) if since is not None else None
-    rows = pd.concat(list(pdfs)).sort_values("seq").to_dict("records")
-    decided, holder, since = decide(holder, since, rows)
-    state.update((holder, None if since is None else since.to_pydatetime()))
+        holder, since, set_by = state.get
+        lease = (holder, pd.Timestamp(since), set_by)
+    decided, lease = decide(lease, pd.concat(list(pdfs)).sort_values("seq").to_dict("records"))
+    if lease[0] is not None:
+        state.update((lease[0], lease[1].to_pydatetime(), lease[2]))
+    elif state.exists:
+        state.remove()  # a released record needs no state
     yield _frame(decided)
 
 

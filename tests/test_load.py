@@ -168,7 +168,7 @@ def test_gate_blocks_without_expectations(spark, base):
 
 
 def test_validate_counts_are_consistent(spark, base):
-    rows = {r.check_name: r for r in plans.validate_staging(spark, base).collect()}
+    rows = {r.check_name: r for r in plans.validate_staging(spark, base, expected="observed").collect()}
     assert len(rows) == 12 and all(r.passed for r in rows.values())
     b = plans.first_batch(plans.Tables(spark, base))
     n_acc = spark.read.parquet(f"{base}/account_rows.parquet").where(F.col("load_batch") == b).count()

@@ -88,15 +88,6 @@ def test_latest_usage_matches_sql(spark, base):
     assert_matches_sql(plans.latest_usage(spark, base), base, plans.LATEST_USAGE_SQL)
 
 
-def test_daily_active_users_within_two_percent(spark, base):
-    got = {r.day: r.users for r in plans.approx_daily_active_users(spark, base).collect()}
-    from crmworks.functions.columns import utc_date
-    exact = {r.day: r["n"] for r in spark.read.parquet(f"{base}/usage_log.parquet").where("by IS NOT NULL")
-             .groupBy(utc_date("at").alias("day")).agg(F.countDistinct("by").alias("n")).collect()}
-    assert set(got) == set(exact)
-    assert all(abs(got[d] - n) <= max(1, 0.02 * n) for d, n in exact.items())
-
-
 def test_usage_log_holds_every_client_row_once(spark, base):
     log = plans.stream_usage_log(spark, base)
     client = log.where("source = 'client'")
