@@ -198,7 +198,7 @@ def identify(docs: DataFrame, model: LanguageModel, batch_texts: int = 500) -> D
         .mapInArrow(of_batches, "doc_id long, lang_pred string, score double, languages map<string,double>")
 
 
-def with_known_language(docs: DataFrame, least_share: float = 0.5, batch_texts: int = 500) -> DataFrame:
+def with_known_language(docs: DataFrame, least_share: float = 1 / 3, batch_texts: int = 500) -> DataFrame:
     """Documents that are mostly in one of the labelled languages, with the columns of `docs`.
 
     Learns from the labelled rows of `docs`. A document goes if its language is

@@ -16,7 +16,8 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crmworks.llm.text import lower_ascii, read_documents
+from crmworks.functions.columns import lower_ascii
+from crmworks.llm.text import read_documents
 
 #: Runs of digits, lower-case letters and non-ASCII characters.
 TOKEN_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"

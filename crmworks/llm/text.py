@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import string
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,11 +11,6 @@ from crmworks.sources.tables import read_table
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 
-def lower_ascii(text: Column) -> Column:
-    """Lower-case A to Z and leave every other character as it is."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
 def word_count(text: Column) -> Column:
     """Number of words in `text`; NULL counts as no words."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crmworks.llm.text import lower_ascii
+from crmworks.functions.columns import lower_ascii
 from crmworks.session import cut_lineage
 from crmworks.sources.tables import read_table
 
