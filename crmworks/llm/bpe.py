@@ -40,7 +40,7 @@ EDGE = (1 << ID_BITS) - 1
 class PieceEncoder:
     """Token ids of texts under given merge ranks (token bytes to id)."""
 
-    def __init__(self, ranks: dict[bytes, int], remembered: int = 400_000):
+    def __init__(self, ranks: dict[bytes, int], remembered: int = 700_000):
         import re
 
         import regex
