@@ -51,5 +51,6 @@ def test_win_model_is_calibrated_on_held_out_deals(spark, base):
     rate = sum(r.status == "W" for r in scored) / len(scored)
     assert abs(mean_p - rate) < 0.15
     loss = -sum(math.log(r.p_win if r.status == "W" else 1 - r.p_win) for r in scored) / len(scored)
-    base_loss = -sum(math.log(rate if r.status == "W" else 1 - rate) for r in scored) / len(scored)
-    assert loss < base_loss + 0.1
+    known = closed.where(~hold).agg(F.avg((F.col("status") == "W").cast("int"))).first()[0]
+    base_loss = -sum(math.log(known if r.status == "W" else 1 - known) for r in scored) / len(scored)
+    assert loss <= base_loss + 0.005  # no worse than the rate known from the other deals
