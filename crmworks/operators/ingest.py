@@ -529,11 +529,11 @@ def promote_all_batches(accounts: DataFrame, contacts: DataFrame, products: Data
     batches = sorted(b for b in batches if b is not None)
     if not batches:
         raise ValueError("no staged batches")
-    batch_list = F.array(*[F.lit(b) for b in batches])
+    # Every batch promotes the 'add' entries again, so they end up with the last one.
     adds = (crosswalk.where(F.col("action") == F.lit("add"))
             .select("seed_id", "name", "parent_seed_id",
                     F.lit("unclassified").alias("account_type"), F.lit("Active").alias("status"),
-                    F.explode(batch_list).alias("load_batch")))
+                    F.lit(batches[-1]).alias("load_batch")))
     staged = accounts.where(F.col("load_batch").isin(batches)).unionByName(adds, allowMissingColumns=True)
     per_batch = keep_latest_account(staged, ("load_batch", "seed_id"))
     latest = (per_batch.groupBy("seed_id")

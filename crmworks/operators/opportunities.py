@@ -192,23 +192,25 @@ def opportunity_summary(docs: DataFrame, criteria: Mapping[str, Any] | None = No
                         field: str | None = None) -> DataFrame:
     """Overall totals (level 'all') and, when `field` is given, one row per group.
 
-    One scan: the per-group partial sums are computed once, then both levels
-    come from a rollup over the group key, so the overall row exists even
-    when nothing matches.
+    One scan: the overall row adds up the sums of the groups, and exists even
+    when nothing matches. Weighted values are rounded once, after summing.
     """
     matched = docs.where(opportunity_filter(criteria))
     if field is None:
         overall = matched.agg(*_totals_aggs())
         return overall.select(F.lit("all").alias("level"), F.lit(None).cast("string").alias("key"),
                               "count", "total_value", "weighted_value")
-    rolled = (matched.rollup(group_key(field).alias("key"))
-              .agg(*_totals_aggs(), F.grouping_id().alias("_g")))
-    groups = rolled.where(F.col("_g") == 0).select(
-        F.lit("group").alias("level"), "key", "count", "total_value", "weighted_value")
-    overall = matched.agg(*_totals_aggs()).select(
-        F.lit("all").alias("level"), F.lit(None).cast("string").alias("key"),
-        "count", "total_value", "weighted_value")
-    return overall.unionByName(groups)
+    value = F.coalesce(F.col("val"), F.lit(0.0))
+    sums = matched.groupBy(group_key(field).alias("key")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(value).alias("v"),
+        F.sum(value * F.coalesce(F.col("prob"), F.lit(0.0))).alias("w"))
+    everything = sums.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n", "v", "w")])
+
+    def level(df: DataFrame, name: str, key: Column) -> DataFrame:
+        return df.select(F.lit(name).alias("level"), key.alias("key"), F.col("n").cast("long").alias("count"),
+                         F.col("v").cast("double").alias("total_value"), F.floor(F.col("w") + F.lit(0.5)).cast("double").alias("weighted_value"))
+
+    return level(everything, "all", F.lit(None).cast("string")).unionByName(level(sums, "group", F.col("key")))
 
 
 def list_opportunities(docs: DataFrame, criteria: Mapping[str, Any] | None = None,
