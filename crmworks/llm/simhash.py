@@ -12,6 +12,8 @@ times is looked up once.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -53,30 +55,84 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
         .mapInArrow(of_batches, "doc_id long, simhash long")
 
 
-def close_pairs(marks: DataFrame, max_bits: int = 3) -> DataFrame:
-    """Every pair of different fingerprints at most `max_bits` apart: (a, b).
-
-    `marks` has one column of distinct fingerprints.
-    """
+def _file(marks: DataFrame, max_bits: int) -> DataFrame:
+    """Each fingerprint under the value of each of its segments: (simhash, segment, low, width, value)."""
     segments = max_bits // 2 + 1
     ends = [64 * i // segments for i in range(segments + 1)]
     value = F.array(*[
-        F.struct(F.lit(i).alias("segment"), F.lit(high - low).alias("width"),
-                 (F.shiftrightunsigned("simhash", low).bitwiseAND(F.lit((1 << (high - low)) - 1 if high - low < 64 else -1))
-                  ).alias("value"))
+        F.struct(F.lit(i).alias("segment"), F.lit(low).alias("low"), F.lit(high - low).alias("width"),
+                 F.shiftrightunsigned("simhash", low).bitwiseAND(F.lit((1 << (high - low)) - 1 if high - low < 64 else -1)).alias("value"))
         for i, (low, high) in enumerate(zip(ends, ends[1:]))])
-    filed = marks.select("simhash", F.explode(value).alias("s")).select("simhash", "s.*")
-    ball = (filed.withColumn("flip", F.explode(F.sequence(F.lit(-1), F.col("width") - 1)))
+    return marks.select("simhash", F.explode(value).alias("s")).select("simhash", "s.*")
+
+
+def _ball(filed: DataFrame) -> DataFrame:
+    """Every value that a fingerprint looks up: its own (flip -1), and those with one more bit set."""
+    return (filed.withColumn("flip", F.explode(F.sequence(F.lit(-1), F.col("width") - 1)))
             .where("flip < 0 OR (shiftright(value, flip) & 1) = 0")
-            .select(F.col("simhash").alias("a"), "segment", "flip",
-                    F.expr("IF(flip < 0, value, value | shiftleft(1L, flip))").alias("value")))
+            .withColumn("value", F.expr("IF(flip < 0, value, value | shiftleft(1L, flip))")))
+
+
+def close_pairs(marks: DataFrame, max_bits: int = 3, crowded: DataFrame | None = None) -> DataFrame:
+    """Every pair of different fingerprints at most `max_bits` apart: (a, b).
+
+    `marks` has one column of distinct fingerprints. Pairs that only meet under
+    the (segment, value) rows of `crowded` are left out.
+    """
+    filed = _file(marks, max_bits)
     table = filed.select(F.col("simhash").alias("b"), "segment", "value")
-    return (ball.join(table, ["segment", "value"])
+    if crowded is not None:
+        table = table.join(crowded, ["segment", "value"], "left_anti")
+    return (_ball(filed).withColumnRenamed("simhash", "a").join(table, ["segment", "value"])
             .where((F.col("flip") >= 0) | (F.col("a") < F.col("b")))
             .where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
+def crowd_links(marks: DataFrame, max_bits: int, crowded: DataFrame) -> DataFrame:
+    """Links that connect whatever is at most `max_bits` apart under the crowded values: (a, b).
+
+    Instead of comparing all pairs, every fingerprint marks the points around it
+    in the bits outside the segment. All that mark a point are linked to one
+    that is nearest to it. Two fingerprints within `max_bits` share such a point,
+    and no link is longer than that. A point has a bounded number of marks.
+    """
+    spark = marks.sparkSession
+    filed = _file(marks, max_bits)
+    near = max_bits // 2
+    spots = []
+    for segment, low, width in filed.select("segment", "low", "width").distinct().collect():  # one row for each segment
+        outside = [1 << i for i in range(64) if not low <= i < low + width]
+        for radius in range(max_bits - near + 1):
+            for bits in itertools.combinations(outside, radius):
+                point = sum(bits)
+                spots.append((segment, radius, point - (1 << 64) if point >> 63 else point))
+    around = F.broadcast(spark.createDataFrame(spots, "segment int, radius int, point long"))
+    marked = (_ball(filed).join(crowded, ["segment", "value"], "left_semi").join(around, "segment")
+              .where((F.col("flip") < 0) | (F.col("radius") <= max_bits - 1 - near))
+              .withColumn("point", F.expr("simhash ^ point ^ IF(flip < 0, 0L, shiftleft(1L, low + flip))")))
+    nearest = F.min(F.when((F.col("flip") < 0) & (F.col("radius") <= near), F.col("simhash"))) \
+        .over(Window.partitionBy("segment", "point"))
+    return marked.select(F.col("simhash").alias("a"), nearest.alias("b")).where("a != b").distinct()
+
+
+def close_links(marks: DataFrame, max_bits: int = 3, crowd: int = 1_000) -> DataFrame:
+    """Links (a, b) whose connected groups are those of all pairs at most `max_bits` apart.
+
+    Pairs are compared under values that up to `crowd` fingerprints share;
+    larger crowds, such as those of a page template with many variants, are
+    linked through points. Above 4 bits the points are too many, and all pairs
+    are compared.
+    """
+    if max_bits > 4:
+        return close_pairs(marks, max_bits)
+    crowded = cut_lineage(_file(marks, max_bits).groupBy("segment", "value").agg(F.count(F.lit(1)).alias("n"))
+                          .where(F.col("n") > crowd).select("segment", "value"))
+    if crowded.isEmpty():
+        return close_pairs(marks, max_bits)
+    return close_pairs(marks, max_bits, crowded).unionByName(crowd_links(marks, max_bits, crowded))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """Group documents whose fingerprints are linked, directly or through others.
 
@@ -87,7 +143,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
     """
     marked = cut_lineage(fingerprints(docs, shingle_words))
     distinct = cut_lineage(marked.groupBy("simhash").agg(F.min("doc_id").alias("first_id")))
-    roots = connected_components(close_pairs(distinct.select("simhash"), max_bits)) \
+    roots = connected_components(close_links(distinct.select("simhash"), max_bits)) \
         .withColumnRenamed("node", "simhash")
     linked = cut_lineage(distinct.join(roots, "simhash"))
     groups = linked.join(linked.groupBy("root").agg(F.min("first_id").alias("component_id")), "root")

@@ -80,3 +80,21 @@ def test_components_of_chains_and_stars(spark):
     got = {r.node: r.root for r in connected_components(spark.createDataFrame(edges, "a int, b int")).collect()}
     assert got == {**{i: 0 for i in range(62)}, **{i: 100 for i in [*range(100, 140), 200]}}
     assert connected_components(spark.createDataFrame([], "a int, b int")).collect() == []
+
+
+def test_crowds_are_linked_without_all_pairs(spark):
+    rng = random.Random(12)
+    marks = set()
+    for centre in (rng.getrandbits(64), -1 % (1 << 64), 0):
+        for _ in range(150):
+            near = centre
+            for _ in range(rng.randrange(0, 7)):
+                near ^= 1 << rng.choice([rng.randrange(64), rng.randrange(40, 64)])
+            marks.add(near - (1 << 64) if near >> 63 else near)
+    table = spark.createDataFrame([(m,) for m in marks], "simhash long")
+    for bits in (2, 3, 4):
+        want = _groups(sorted(marks), lambda a, b: ((a ^ b) % (1 << 64)).bit_count() <= bits)
+        links = simhash.close_links(table, bits, crowd=5).persist()
+        assert all(((r.a ^ r.b) % (1 << 64)).bit_count() <= bits for r in links.collect())
+        got = {r.node: r.root for r in connected_components(links).collect()}
+        assert {m: got.get(m, m) for m in marks} == want
