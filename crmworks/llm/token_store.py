@@ -19,6 +19,7 @@ Spark reaches.
 from __future__ import annotations
 
 import os
+import string
 import struct
 import zlib
 
@@ -104,13 +105,14 @@ class TokenFile:
 
 
 class WordTokenizer:
-    """Ids of whole texts from a tokenizer that never joins characters across white space.
+    """Ids of whole texts from a tokenizer that ignores case and never joins characters across white space.
 
     Each different run between spaces or line feeds goes through the tokenizer
-    once and is remembered, up to a fixed number.
+    once, without the punctuation after it, and is remembered, up to a fixed
+    number.
     """
 
-    def __init__(self, definition: str, remembered: int = 400_000):
+    def __init__(self, definition: str, remembered: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -118,16 +120,34 @@ class WordTokenizer:
         self.remembered = remembered
         self.known: dict[str, bytes] = {}
 
+    @staticmethod
+    def _runs(text: str) -> list[str]:
+        # The tokenizer lower-cases a final sigma like any other, and special tokens only count as written.
+        if "<|" not in text:
+            text = text.replace("\u03a3", "\u03c3").lower()
+        return text.replace("\n", " ").split(" ")
+
     def encode(self, texts) -> list[bytes]:
         """Ids of every text as little-endian 32-bit integers."""
-        texts = [t.replace("\n", " ").split(" ") for t in texts]
+        texts = [self._runs(t) for t in texts]
         every = set().union(*texts)
         if len(self.known) + len(every) > self.remembered:
             self.known = {}
-        new = [run for run in every if run not in self.known]
-        for run, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[run] = struct.pack(f"<{len(found.ids)}I", *found.ids)
         known = self.known
+        ended, alone = {}, set()
+        for run in every:
+            if run not in known:
+                word = run.rstrip(string.punctuation)
+                if word != run and word and word[-1].isalnum() and "<|" not in run:
+                    ended[run] = word, run[len(word):]
+                    alone.update(ended[run])
+                else:
+                    alone.add(run)
+        new = [run for run in alone if run not in known]
+        for run, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            known[run] = struct.pack(f"<{len(found.ids)}I", *found.ids)
+        for run, (word, marks) in ended.items():
+            known[run] = known[word] + known[marks]
         return [b"".join([known[run] for run in runs]) for runs in texts]
 
 

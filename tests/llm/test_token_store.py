@@ -38,6 +38,12 @@ def test_ids_equal_library(text):
     assert np.frombuffer(WORDS.encode([text])[0], "<u4").tolist() == LIBRARY.encode(text, add_special_tokens=False).ids
 
 
+def test_special_tokens_and_odd_letters_equal_library():
+    for text in ["a<|endoftext|>, b", "<|ENDOFTEXT|>. X", "ΑΣ, ΑΣ Σ", "İstanbul. ẞ!", "it's. 'S \"we'll\"?!", "x²; 5_ a_b- e\u0301, e\u0301", "<|startoftext|><|", "Ǆ; ŉ."]:
+        got = np.frombuffer(WORDS.encode([text, text + " more"])[0], "<u4").tolist()
+        assert got == LIBRARY.encode(text, add_special_tokens=False).ids, text
+
+
 def test_files_hold_all_documents_in_order(spark, tmp_path):
     rng = random.Random(2)
     texts = [None, "", " \n ", "One <|endoftext|> two", "long words " * 20_000] + \
