@@ -18,7 +18,7 @@ from crmworks.operators import directory as dirops
 from crmworks.operators import ingest as ing
 from crmworks.operators import quality
 from crmworks.session import shared_dir
-from crmworks.sources import store
+from crmworks.sources import exports, store
 from crmworks.sources.tables import (
     ACCOUNT_COLUMNS, CONTACT_COLUMNS, CROSSWALK_COLUMNS, PRODUCT_COLUMNS, Tables, fixed_columns,
 )
@@ -332,6 +332,26 @@ def direct_load(spark: SparkSession, base: str, out: str | None = None) -> DataF
     return spark.createDataFrame([(n, found[n]) for n in tables], "table string, rows long")
 
 
+def load_from_json(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Build and publish the live model from the JSON exports under `folder`; return its organizations.
+
+    `folder` holds accounts, contacts, products and crosswalk, each with any
+    number of JSON-array files. Unreadable files are left out and named in the
+    table `unreadable_files` beside the live tables and the load report.
+    """
+    read = {name: exports.read_array_files(spark, f"{folder.rstrip('/')}/{name}", schema)
+            for name, schema in exports.CRM_EXPORTS.items()}
+    tables = ing.direct_tables(*[read[name][0] for name in ("accounts", "contacts", "products", "crosswalk")])
+    unreadable = None
+    for _, files in read.values():
+        unreadable = files if unreadable is None else unreadable.unionByName(files)
+    root = store.publish({**tables, "unreadable_files": unreadable}, out or shared_dir(spark, "json-load"))
+    ing.load_report({n: spark.read.parquet(f"{root}/{n}") for n in tables}).write.mode("errorifexists").parquet(f"{root}/load_report")
+    return spark.read.parquet(f"{root}/organizations").select(
+        "seed_id", "name", "account_type", "parent_seed_id", "address_street", "address_country", "about", "active_flag",
+        "acct_match", "lat", "lon", "geo_source")
+
+
 def load_report(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     tables = ing.direct_tables(t.accounts(), t.contacts(), t.products(), t.crosswalk())
