@@ -21,6 +21,7 @@ from __future__ import annotations
 import os
 import string
 import struct
+import unicodedata
 import zlib
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -124,7 +125,10 @@ class WordTokenizer:
     def _runs(text: str) -> list[str]:
         # The tokenizer lower-cases a final sigma like any other, and special tokens only count as written.
         if "<|" not in text:
-            text = text.replace("\u03a3", "\u03c3").lower()
+            lowered = text.replace("\u03a3", "\u03c3").lower()
+            # It composes letters before lower-casing them: J with a caron stays two characters, j with a caron becomes one.
+            if text.isascii() or unicodedata.is_normalized("NFC", text) and unicodedata.is_normalized("NFC", lowered):
+                text = lowered
         return text.replace("\n", " ").split(" ")
 
     def encode(self, texts) -> list[bytes]:
@@ -138,7 +142,8 @@ class WordTokenizer:
         for run in every:
             if run not in known:
                 word = run.rstrip(string.punctuation)
-                if word != run and word and word[-1].isalnum() and "<|" not in run:
+                # Other letters may be taken apart into a letter and a mark, which joins the punctuation.
+                if word != run and word and word[-1].isascii() and word[-1].isalnum() and "<|" not in run:
                     ended[run] = word, run[len(word):]
                     alone.update(ended[run])
                 else:

@@ -44,6 +44,19 @@ def test_special_tokens_and_odd_letters_equal_library():
         assert got == LIBRARY.encode(text, add_special_tokens=False).ids, text
 
 
+@pytest.mark.parametrize("text", [
+    "\u09b8\u09ae\u09df, \u09b8\u09ae\u09df", "\u092a\u0939\u093e\u095c, \u0958! \u09dc. \u09dd;", "J\u030c x", "H\u0331 x", "\u03aa\u0301 x",
+    "J\u030c \u0130, x", "<| \u0130, \u095c, J\u030c."])
+def test_composed_letters_equal_library(text):
+    assert np.frombuffer(WORDS.encode([text])[0], "<u4").tolist() == LIBRARY.encode(text, add_special_tokens=False).ids
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.text(alphabet=st.one_of(st.characters(exclude_categories=["Cs"]), st.sampled_from(" ,.'<|JHWTYAsi\u0130\u03a3\u03aa\u0301\u0307\u030c\u0331\u0338\u095c\u09df\u212a\u037e")), max_size=30))
+def test_ids_of_any_characters_equal_library(text):
+    assert np.frombuffer(WORDS.encode([text])[0], "<u4").tolist() == LIBRARY.encode(text, add_special_tokens=False).ids
+
+
 def test_files_hold_all_documents_in_order(spark, tmp_path):
     rng = random.Random(2)
     texts = [None, "", " \n ", "One <|endoftext|> two", "long words " * 20_000] + \
