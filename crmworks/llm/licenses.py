@@ -1,11 +1,13 @@
 """License notices in texts: exact phrases, and an exact set-similarity join with known notices.
 
-A text block (a line) carries a notice if it holds at least a given share of
-the notice's distinct words. The words of all notices are ordered by how many
-documents hold them, rarest first. A block that reaches the threshold must hold
-one of a notice's first `size - needed + 1` words (prefix filter), enough notice
-words at all (length filter), and enough of them after the shared one
-(positional filter). Only such pairs are compared in full.
+A text carries a notice if a window of its words, over line breaks, holds at
+least a given share of the notice's distinct words. A window is as long as the
+notice, or longer by the same share at most, so one more word tells a short
+notice from another: CC BY-NC is not CC BY. The words of a notice are ordered by
+how many texts hold them, rarest first. A window that reaches the threshold must
+hold one of the first `size - needed + 1` words (prefix filter), so only windows
+around places of these are looked at, and only those whose surroundings hold
+enough notice words are compared one by one.
 """
 
 from __future__ import annotations
@@ -60,28 +62,28 @@ def phrase_places(words: Column, phrase: str) -> Column:
 
 
 def notice_matches(texts: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES, threshold: float = 0.9) -> DataFrame:
-    """Every pair of a text block and a notice that it holds: (text_key, block, label, containment).
+    """Every place of a notice in a text: (text_key, place, label, containment).
 
-    `texts` has text_key and text. A block is one line of the text, `block` its
-    number from 0, and `containment` the share of the notice's distinct words in
-    it, at least `threshold`. NULL texts have no blocks.
+    `texts` has text_key and text. `place` is the number, from 0, of a rare word
+    of the notice, and `containment` the largest share of the notice's distinct
+    words in a window around it, at least `threshold`. NULL texts have no places.
     """
     spark = texts.sparkSession
-    sets = [(sorted(set(_tokens(text))), label) for text, label in notices]
+    sets = [(_tokens(text), label) for text, label in notices]
     known = sorted({word for words, _ in sets for word in words})
     held = F.array_intersect(F.array(*map(F.lit, known)), F.regexp_extract_all(F.lower("text"), F.lit(TOKEN_PATTERN), F.lit(0)))
     counted = texts.select(F.explode(held).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n")).collect()
     frequency = {r["word"]: r["n"] for r in counted}  # one row for each notice word at most
-    order = sorted(known, key=lambda word: (frequency.get(word, 0), word))
-    rank = {word: i for i, word in enumerate(order)}
 
-    entries, prefixes = [], set()
-    for words, label in sets:
-        words = sorted(words, key=rank.get)
+    entries, prefixes, reach = [], set(), 1
+    for tokens, label in sets:
+        words = sorted(set(tokens), key=lambda word: (frequency.get(word, 0), word))
         needed = math.ceil(threshold * len(words) - 1e-9)
-        for place, word in enumerate(words[:len(words) - needed + 1]):
+        width = math.floor(len(tokens) / threshold + 1e-9)
+        reach = max(reach, width)
+        for word in words[:len(words) - needed + 1]:
             prefixes.add(word)
-            entries.append(F.struct(F.lit(word).alias("word"), F.lit(label).alias("label"), F.lit(place).alias("place"),
+            entries.append(F.struct(F.lit(word).alias("word"), F.lit(label).alias("label"), F.lit(width).alias("width"),
                                     F.lit(needed).alias("needed"), F.array(*map(F.lit, words)).alias("notice")))
     index = spark.range(1).select(F.explode(F.array(*entries)).alias("e")).select("e.*")
 
@@ -89,18 +91,23 @@ def notice_matches(texts: DataFrame, notices: tuple[tuple[str, str], ...] = NOTI
     may_hold = F.lit(False)
     for word in sorted(prefixes):
         may_hold |= F.contains(lowered, F.lit(word))
-    blocks = (texts.where(may_hold).select("text_key", F.posexplode(F.split("text", "\n")).alias("block", "line"))
-              .select("text_key", "block", F.array_intersect(
-                  F.array(*map(F.lit, order)),
-                  F.regexp_extract_all(lower_ascii(F.col("line")), F.lit(TOKEN_PATTERN), F.lit(0))).alias("words")))
-    least = min((math.ceil(threshold * len(words) - 1e-9) for words, _ in sets), default=1)
-    probes = blocks.where(F.size("words") >= least).select("text_key", "block", "words", F.posexplode("words").alias("at", "word"))
-    left = F.least(F.size("notice") - F.col("place"), F.size("words") - F.col("at"))
-    overlap = F.size(F.array_intersect("notice", "words"))
+    worded = texts.where(may_hold).select("text_key", F.regexp_extract_all(lower_ascii(F.col("text")), F.lit(TOKEN_PATTERN), F.lit(0)).alias("words"))
+
+    def around(i):
+        first = F.greatest(i - (reach - 1), F.lit(0))
+        return F.struct(i.alias("place"), (i - first).alias("at"), F.slice("words", first + 1, i - first + reach).alias("near"))
+
+    rare = F.filter(F.transform("words", lambda word, i: F.when(word.isin(sorted(prefixes)), i)), lambda i: i.isNotNull())
+    probes = (worded.select("text_key", F.explode(F.transform(rare, around)).alias("p")).select("text_key", "p.*")
+              .withColumn("word", F.get("near", F.col("at"))))
+
+    first = F.greatest(F.col("at") - F.col("width") + 1, F.lit(0))
+    shares = F.transform(F.sequence(first, F.col("at")),
+                         lambda i: F.size(F.array_intersect("notice", F.slice("near", i + 1, F.col("width")))))
     return (probes.join(F.broadcast(index), "word")  # a few rows for each notice
-            .where((F.size("words") >= F.col("needed")) & (left >= F.col("needed")))
-            .where(overlap >= F.col("needed"))
-            .select("text_key", "block", "label", (overlap / F.size("notice")).alias("containment")).distinct())
+            .where(F.size(F.array_intersect("notice", "near")) >= F.col("needed"))
+            .withColumn("overlap", F.array_max(shares)).where(F.col("overlap") >= F.col("needed"))
+            .select("text_key", "place", "label", (F.col("overlap") / F.size("notice")).alias("containment")))
 
 
 def scan_licenses(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES, threshold: float = 0.9) -> DataFrame:
