@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crmworks.llm.vector_search import arrange_shelves, matrix, sample_vectors, search_shelves, valid_vectors
+from crmworks.llm.vector_search import arrange_shelves, matrix, most_copies, sample_vectors, search_shelves, valid_vectors
 from crmworks.session import cut_lineage
 from crmworks.sources.tables import read_table
 
@@ -119,6 +119,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, reca
     sizes = {r["cell"]: r["n"] for r in placed.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).collect()}
     visited = _calibrate(placed, grown(), ids, sample, k, recall, calibration_queries)
     shelves = arrange_shelves(sizes, tree.value["leaves"])
+    copies = most_copies(placed, queries)
 
     def visit(batches):
         from collections import defaultdict
@@ -131,7 +132,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, reca
             for query_id, query, vector in zip(batch.column(0).to_pylist(), batch.column(1), matrix(batch.column(1))):
                 cells, held, opened = defaultdict(list), 0, 0
                 for leaf in own.best_bins(vector):
-                    if opened >= visited and held > k:
+                    if opened >= visited and held >= k + copies:
                         break
                     opened += 1
                     held += sizes.get(leaf, 0)

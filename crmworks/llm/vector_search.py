@@ -67,6 +67,12 @@ def arrange_shelves(sizes: dict[int, int], cells: int) -> tuple[list[int], list[
     return shelf_of, splits
 
 
+def most_copies(placed: DataFrame, queries: DataFrame) -> int:
+    """The largest number of rows that share one query's vec_id, none of which is a candidate for it."""
+    counts = placed.groupBy("vec_id").agg(F.count(F.lit(1)).alias("n"))
+    return counts.join(queries.select("vec_id").distinct(), "vec_id", "left_semi").agg(F.max("n")).first()[0] or 0
+
+
 def search_shelves(placed: DataFrame, visits: DataFrame, shelves: tuple[list[int], list[int]], k: int,
                    scores, largest: bool, score_type: str) -> DataFrame:
     """The `k` best rows of each query: (query_id, rank, vec_id, score).

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crmworks.llm.vector_search import arrange_shelves, matrix, sample_vectors, search_shelves, valid_vectors
+from crmworks.llm.vector_search import arrange_shelves, matrix, most_copies, sample_vectors, search_shelves, valid_vectors
 from crmworks.session import cut_lineage
 from crmworks.sources.tables import read_table
 
@@ -59,11 +59,12 @@ def spans(rows, pivots):
     return np.sqrt(np.maximum((rows ** 2).sum(axis=1)[:, None] + (pivots ** 2).sum(axis=1) - 2 * rows @ pivots.T, 0))
 
 
-def rings_to_visit(query, pivots, rings: dict, k: int):
+def rings_to_visit(query, pivots, rings: dict, k: int, copies: int = 1):
     """Indexes of the rings that can hold one of the query's `k` best.
 
     `rings` has arrays pivot, n, near, far (distances to the pivot), short and
-    long (vector lengths), one entry for each ring that has vectors.
+    long (vector lengths), one entry for each ring that has vectors. Up to `copies` rows
+    are the query itself.
     """
     import numpy as np
 
@@ -74,7 +75,7 @@ def rings_to_visit(query, pivots, rings: dict, k: int):
     most = np.minimum((length ** 2 + rings["long"] ** 2 - closest ** 2) / 2, length * rings["long"])
     least = np.maximum((length ** 2 + rings["short"] ** 2 - (to_pivot + rings["far"]) ** 2) / 2, -length * rings["long"])
     order = np.argsort(-least)
-    enough = np.searchsorted(np.cumsum(rings["n"][order]), k + 1)  # one may be the query itself
+    enough = np.searchsorted(np.cumsum(rings["n"][order]), k + copies)
     reached = least[order[enough]] if enough < len(order) else -np.inf
     return np.flatnonzero(most >= reached - slack)
 
@@ -123,6 +124,7 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 10, pivo
     held = {name: np.array([r[name] for r in summary]) for name in ("cell", "n", "near", "far", "short", "long")}
     held["pivot"] = held["cell"] // rings
     shelves = arrange_shelves({r["cell"]: r["n"] for r in summary}, len(centres) * rings)
+    copies = most_copies(placed, queries)
     summaries = spark.sparkContext.broadcast((held, np.array(shelves[0])))
 
     def visit(batches):
@@ -132,7 +134,7 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 10, pivo
         for batch in batches:
             rows = []
             for query_id, query, vector in zip(batch.column(0).to_pylist(), batch.column(1), whole_steps(matrix(batch.column(1)))):
-                cells = own_rings["cell"][rings_to_visit(vector, known.value[0], own_rings, k)]
+                cells = own_rings["cell"][rings_to_visit(vector, known.value[0], own_rings, k, copies)]
                 on = shelf_of[cells]
                 rows += [(query_id, query.as_py(), int(shelf), cells[on == shelf].tolist()) for shelf in np.unique(on)]
             yield pa.RecordBatch.from_arrays(

@@ -57,6 +57,16 @@ def test_voronoi_join_is_exact(spark):
         assert [(-r.score, r.vec_id) for r in sorted((r for r in got if r.query_id == query), key=lambda r: r["rank"])] == want
 
 
+@pytest.mark.parametrize("search", [nearest_tree.nearest_neighbours, voronoi_join.top_inner_products])
+def test_repeated_query_rows_leave_room_for_others(spark, search):
+    rows = [(0, [9.0, 0.0])] * 200 + [(i, [float(np.cos(i)), float(np.sin(i))]) for i in range(1, 200)]
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<float>")
+    got = [r.vec_id for r in search(vectors, vectors.where("vec_id = 0")).collect()]
+    assert len(got) == 10
+    if search is voronoi_join.top_inner_products:
+        assert set(got) == set(sorted(range(1, 200), key=lambda i: (-np.floor(1024 * np.cos(i)), i))[:10])
+
+
 def test_hot_shelves_are_split_without_changing_results(spark, monkeypatch):
     table, _ = _table(spark)
     vectors = vector_search.valid_vectors(table, "embedding", allow_zero=True)
