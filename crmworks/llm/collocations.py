@@ -10,8 +10,8 @@ yet; they are counted in a further pass, and so on until nothing new is found.
 The sample therefore decides how much is counted when, never the result.
 
 Tasks look parts up in a bitmap of fixed size. Different parts may share a bit,
-which adds phrases to count and loses none. Phrases are summed within a task
-before they are shuffled.
+which adds phrases to count and loses none. These passes count hashes of
+phrases; the words of a phrase are only written out for those that are frequent.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from crmworks.llm.text import read_documents
 from crmworks.session import cut_lineage
 
 #: Bytes of text that a task counts at once.
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 2 << 20
 
 #: A piece ends at any of these; a word ends there and at a space or tab.
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
@@ -96,117 +96,119 @@ def has_bit(bitmap, hashes):
     return (bitmap[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 == 1
 
 
-def phrases_in(chunk: bytes, lang: str, longest: int, parts=None, counted=None):
-    """Phrases of a cleaned chunk with their number of places, as pairs of arrays, one per length.
+def phrase_places(chunk: bytes, lang: str, longest: int):
+    """Words of a cleaned chunk, the number of the word at every place, and the phrases by length.
 
-    Words are all counted. A longer phrase is if both phrases that are one word
-    shorter are in `parts` and were not both in `counted` (bitmaps; None as
-    `parts` holds everything, as `counted` nothing). With `counted`, words are
-    left out, as they were counted before.
+    Phrases are given as pairs, from one word on: the places at which phrases of
+    that length start, and the hash of the phrase at every place.
     """
     import numpy as np
-    import pyarrow as pa
-    import pyarrow.compute as pc
 
     tokens = chunk.replace(b"\n", b" " + BREAK + b" ").split()
     numbers: dict[bytes, int] = defaultdict()
     numbers.default_factory = numbers.__len__
     numbers[BREAK]
     ids = np.fromiter(map(numbers.__getitem__, tokens), np.int64, len(tokens))
-    del tokens
-    names = pa.array(list(numbers), pa.binary())
-    if counted is None:
-        seen = np.bincount(ids, minlength=len(numbers))
-        yield names[1:], seen[1:]
-    of_words = hashes = word_hashes(numbers, lang)[ids]
-    here = np.flatnonzero(ids)
+    of_words = word_hashes(numbers, lang)[ids]
+    lengths = [(np.flatnonzero(ids), of_words)]
     for length in range(2, longest + 1):
-        # `here`: places at which a phrase of length - 1 words starts; `hashes`: its hash
-        follows = here[:-1][np.diff(here) == 1]
-        both = np.ones(len(follows), bool) if parts is None else \
-            has_bit(parts, hashes[follows]) & has_bit(parts, hashes[follows + 1])
-        if counted is not None:
-            both &= ~(has_bit(counted, hashes[follows]) & has_bit(counted, hashes[follows + 1]))
-        found = follows[both]
-        key = ids[found]
-        for i in range(1, length):
-            if i > 1:
-                key = np.unique(key, return_inverse=True)[1]
-            key = key * len(numbers) + ids[found + i]
-        _, first, n = np.unique(key, return_index=True, return_counts=True)
-        at = found[first]
-        yield pc.binary_join_element_wise(*[names.take(pa.array(ids[at + i])) for i in range(length)], b" "), n
-        if length < longest:
-            longer = np.zeros(len(ids), np.uint64)
-            longer[follows] = joined_hash(hashes[follows], of_words[follows + length - 1])
-            hashes, here = longer, follows
+        starts, hashes = lengths[-1]
+        starts = starts[:-1][np.diff(starts) == 1]
+        longer = np.zeros(len(ids), np.uint64)
+        longer[starts] = joined_hash(hashes[starts], of_words[starts + length - 1])
+        lengths.append((starts, longer))
+    return list(numbers), ids, lengths
 
 
-def phrase_counts(docs: DataFrame, longest: int, parts=None, counted=None) -> DataFrame:
-    """Places of phrases of `docs` (text, lang) as (lang, words, phrase, n), summed; see `phrases_in`."""
-    shared = docs.sparkSession.sparkContext.broadcast((parts, counted))
+def border_counts(chunk: bytes, lang: str, longest: int, parts=None, counted=None):
+    """Hashes of phrases with their number of places, as (words, hashes, n) for each length.
 
-    def count(batches):
+    A phrase counts if both phrases that are one word shorter are in `parts` and
+    were not both in `counted` (bitmaps; None as `parts` holds everything, as
+    `counted` nothing). Words count unless there is a `counted`.
+    """
+    import numpy as np
+
+    lengths = phrase_places(chunk, lang, longest)[2]
+    for i, (starts, hashes) in enumerate(lengths):
+        if i == 0 and counted is not None:
+            continue
+        if i:
+            shorter = lengths[i - 1][1]
+            if parts is not None:
+                chosen = has_bit(parts, shorter[starts]) & has_bit(parts, shorter[starts + 1])
+                if counted is not None:
+                    chosen &= ~(has_bit(counted, shorter[starts]) & has_bit(counted, shorter[starts + 1]))
+                starts = starts[chosen]
+        yield i + 1, *np.unique(hashes[starts], return_counts=True)
+
+
+def named_counts(chunk: bytes, lang: str, longest: int, wanted):
+    """Phrases whose hash is in the bitmap `wanted`, as (words, phrases, n) for each length; the first is all words."""
+    import numpy as np
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    words, ids, lengths = phrase_places(chunk, lang, longest)
+    words = pa.array(words, pa.binary())
+    yield 0, pa.array([b""]), np.array([np.count_nonzero(ids)])
+    for i, (starts, hashes) in enumerate(lengths):
+        starts = starts[has_bit(wanted, hashes[starts])]
+        key = ids[starts]
+        for j in range(1, i + 1):
+            key = np.unique(key, return_inverse=True)[1] * len(words) + ids[starts + j]
+        _, first, n = np.unique(key, return_index=True, return_counts=True)
+        own = [words.take(pa.array(ids[starts[first] + j])) for j in range(i + 1)]
+        yield i + 1, pc.binary_join_element_wise(*own, b" "), n
+
+
+def _counted(docs: DataFrame, count, key: str) -> DataFrame:
+    """Sum what `count` finds in the chunks of `docs` (text, lang), as (lang, words, `key`, n)."""
+    def of_batches(batches):
         import pyarrow as pa
         import pyarrow.compute as pc
 
-        texts = defaultdict(list)
-        waiting = 0
+        kind = pa.int64() if key == "hash" else pa.string()
+        texts, waiting = defaultdict(list), 0
 
         def counts():
             for lang, own in texts.items():
                 for chunk in chunks_of(own):
-                    lengths = range(2 if shared.value[1] is not None else 1, longest + 1)
-                    for length, (phrases, n) in zip(lengths, phrases_in(chunk, lang, longest, *shared.value)):
-                        for start in range(0, len(phrases), 1 << 16):
-                            some = phrases[start:start + (1 << 16)]
-                            yield pa.RecordBatch.from_arrays(
-                                [pa.repeat(lang, len(some)), pa.repeat(pa.scalar(length, pa.int32()), len(some)),
-                                 pc.cast(some, pa.string()), pa.array(n[start:start + len(some)], pa.int64())],
-                                ["lang", "words", "phrase", "n"])
+                    for words, found, n in count(chunk, lang):
+                        found = pa.array(found.view("int64")) if key == "hash" else pc.cast(found, kind)
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.repeat(lang, len(n)), pa.repeat(pa.scalar(words, pa.int32()), len(n)), found, pa.array(n)],
+                            ["lang", "words", key, "n"])
             texts.clear()
 
-        for batch in batches:
-            for text, lang in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                texts[lang].append(text)
-                waiting += len(text)
+        for whole in batches:
+            for start in range(0, len(whole), 200):
+                batch = whole.slice(start, 200)
+                for text, lang in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                    texts[lang].append(text)
+                    waiting += len(text)
                 if waiting >= CHUNK_BYTES:
                     yield from counts()
                     waiting = 0
         yield from counts()
 
     rows = docs.select(F.coalesce(F.col("text").cast("binary"), F.lit(b"")), F.coalesce("lang", F.lit("und")))
-    return rows.mapInArrow(count, "lang string, words int, phrase string, n long") \
-        .groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
+    found = rows.mapInArrow(of_batches, f"lang string, words int, {key} {'long' if key == 'hash' else 'string'}, n long")
+    # a hash covers its language
+    return found.groupBy(*(["words", "hash"] if key == "hash" else ["lang", "words", key])).agg(F.sum("n").alias("n"))
 
 
-def parts_bitmap(phrases: DataFrame, bits: int):
-    """Bitmap with the bit of every phrase of `phrases` (lang, phrase) set.
+def hash_bitmap(hashes: DataFrame, bits: int):
+    """Bitmap with the bit of every value of `hash` set.
 
-    Bits are gathered into bytes on the executors; at most 2^(bits - 3) bytes
+    Bits are gathered into bytes on the executors; at most 2^(bits - 3) of them
     reach the driver, whatever the number of phrases.
     """
     import numpy as np
 
-    def places(batches):
-        import pyarrow as pa
-
-        for batch in batches:
-            by_lang = defaultdict(list)
-            for lang, phrase in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                by_lang[lang].append(phrase.encode().split(b" "))
-            for lang, split in by_lang.items():
-                for length in {len(s) for s in split}:
-                    own = [s for s in split if len(s) == length]
-                    hashes = word_hashes([s[0] for s in own], lang)
-                    for i in range(1, length):
-                        hashes = joined_hash(hashes, word_hashes([s[i] for s in own], lang))
-                    slots = (hashes >> np.uint64(64 - bits)).astype(np.int64)
-                    yield pa.RecordBatch.from_arrays([pa.array(slots >> 3), pa.array((1 << (slots & 7)).astype(np.int32))],
-                                                     ["byte", "bit"])
-
-    found = (phrases.select("lang", "phrase").mapInArrow(places, "byte long, bit int")
-             .groupBy("byte").agg(F.bit_or("bit").alias("bits")).toArrow())
+    slot = F.shiftrightunsigned("hash", 64 - bits)
+    found = (hashes.groupBy(F.shiftright(slot, 3).alias("byte"))
+             .agg(F.bit_or(F.expr(f"shiftleft(1, cast(shiftrightunsigned(hash, {64 - bits}) & 7 AS int))")).alias("bits")).toArrow())
     bitmap = np.zeros(1 << (bits - 3), np.uint8)
     bitmap[found.column("byte").to_numpy()] = found.column("bits").to_numpy()
     return bitmap
@@ -217,23 +219,30 @@ def frequent_phrases(docs: DataFrame, longest: int = 3, least: int = 10, sample_
     """All phrases of up to `longest` words with at least `least` places, and the words per language.
 
     `docs` has text and lang; other columns are ignored. Returns (lang, words,
-    phrase, n) and (lang, total). Counts are exact and independent of the
-    sample: `sample_share` of the rows propose parts seen `sample_least` times.
+    phrase, n) and (lang, total). `sample_share` of the rows propose parts seen
+    `sample_least` times. Passes count hashes, which are small to shuffle; two
+    phrases with one hash can only be counted too high. A last pass therefore
+    counts the phrases found by their words, so that the result is exact.
     """
-    proposed = phrase_counts(docs.sample(sample_share, seed), longest - 1).where(F.col("n") >= sample_least)
-    parts, counted = parts_bitmap(proposed, bits), None
-    found, totals = None, None
+    share = docs.sparkSession.sparkContext.broadcast
+
+    def pass_over(rows, size, parts=None, counted=None):
+        shared = share((parts, counted))
+        return _counted(rows, lambda chunk, lang: border_counts(chunk, lang, size, *shared.value), "hash")
+
+    parts = hash_bitmap(pass_over(docs.sample(sample_share, seed), longest - 1).where(F.col("n") >= sample_least), bits)
+    counted, wanted = None, 0
     while True:
-        counts = phrase_counts(docs, longest, parts, counted)
-        if totals is None:
-            counts = cut_lineage(counts.where((F.col("n") >= least) | (F.col("words") == 1)))
-            totals = counts.where("words = 1").groupBy("lang").agg(F.sum("n").alias("total"))
-        new = cut_lineage(counts.where(F.col("n") >= least))
-        found = new if found is None else found.unionByName(new)
-        grown = parts | parts_bitmap(new.where(F.col("words") < longest), bits)
+        new = cut_lineage(pass_over(docs, longest, parts, counted).where(F.col("n") >= least))
+        wanted = wanted | hash_bitmap(new, bits)
+        grown = parts | hash_bitmap(new.where(F.col("words") < longest), bits)
         if (grown == parts).all():  # no frequent phrase from outside the proposals: nothing was missed
-            return found, totals
+            break
         parts, counted = grown, parts
+    shared = share(wanted)
+    named = cut_lineage(_counted(docs, lambda chunk, lang: named_counts(chunk, lang, longest, shared.value), "phrase")
+                        .where((F.col("n") >= least) | (F.col("words") == 0)))
+    return named.where("words > 0"), named.where("words = 0").select("lang", F.col("n").alias("total"))
 
 
 def collocations(docs: DataFrame, longest: int = 3, least: int = 10, inside_percent: int = 50, top: int = 2_000,
