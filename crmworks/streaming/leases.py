@@ -132,21 +132,38 @@ def held_at(decisions: DataFrame, at) -> DataFrame:
 
 
 def _stream_group(key, pdfs, state):
+    """Decide a record's new requests, or drop its lease when the timer set with it fires."""
+    if state.hasTimedOut:
+        state.remove()
+        return
     lease = NO_LEASE
     if state.exists:
         holder, since, set_by = state.get
         lease = (holder, pd.Timestamp(since), set_by)
-    decided, lease = decide(lease, pd.concat(list(pdfs)).sort_values("seq").to_dict("records"))
+    rows = pd.concat(list(pdfs))
+    decided, lease = decide(lease, rows[rows["time"].isna()].sort_values("seq").to_dict("records"))
     if lease[0] is not None:
         state.update((lease[0], lease[1].to_pydatetime(), lease[2]))
+        ends = (lease[1] + EXPIRE).tz_localize("UTC") if lease[1].tzinfo is None else lease[1] + EXPIRE
+        # a timer must lie ahead of the watermark
+        state.setTimeoutTimestamp(max(int(ends.timestamp() * 1000), state.getCurrentWatermarkMs() + 1))
     elif state.exists:
         state.remove()  # a released record needs no state
     yield _frame(decided)
 
 
-def stream_lease_decisions(requests_stream: DataFrame) -> DataFrame:
-    """Streaming decisions; each record's lease lives in the state store between micro-batches."""
-    return (requests_stream.select("seq", "id", "op", "email", "user", "ts")
+def stream_lease_decisions(requests_stream: DataFrame, late_by: str = "1 day") -> DataFrame:
+    """Streaming decisions; each record's lease lives in the state store between micro-batches.
+
+    A lease that nobody releases leaves the state once the watermark is past its
+    end, which is `late_by` behind the newest request. Every request is decided,
+    however late: Spark drops rows behind the watermark, so the requests
+    themselves carry no event time, and a second row for each does. A request that
+    is later than `late_by` may find an ended lease gone.
+    """
+    requests = requests_stream.select("seq", "id", "op", "email", "user", "ts")
+    both = F.explode(F.array(F.lit(None).cast("timestamp"), F.col("ts")))
+    return (requests.select("*", both.alias("time")).where("time IS NULL OR ts IS NOT NULL").withWatermark("time", late_by)
             .groupBy("id")
             .applyInPandasWithState(_stream_group, DECISION_SCHEMA, STATE_SCHEMA, "append",
-                                    GroupStateTimeout.NoTimeout))
+                                    GroupStateTimeout.EventTimeTimeout))

@@ -58,6 +58,25 @@ def test_lease_stream_equals_batch_across_restart(spark, base, tmp_path):
     assert streamed == batch
 
 
+def test_lease_without_release_leaves_the_state(spark, tmp_path):
+    """Made-up requests: once the stream's clock is past a lease's end, its record has no state; late ones still count."""
+    t0 = dt.datetime(2024, 1, 1)
+    arrivals = [[(1, "R", "acquire", None, "a@x", None, "a", t0), (2, "S", "acquire", None, "a@x", None, "a", t0 + dt.timedelta(seconds=300))],
+                [(3, "T", "acquire", None, "b@x", None, "b", t0 + dt.timedelta(seconds=431))],
+                [(4, "T", "release", None, "b@x", None, "b", t0 + dt.timedelta(seconds=432))],
+                [(5, "S", "acquire", None, "b@x", None, "b", t0 + dt.timedelta(seconds=100))]]
+    landing, work = str(tmp_path / "in"), str(tmp_path / "work")
+    kept = []
+    for i, rows in enumerate(arrivals):
+        spark.createDataFrame(rows, LEASE).coalesce(1).write.parquet(f"{landing}/chunk={i}")
+        src = spark.readStream.schema(LEASE).parquet(landing)
+        out = run_to_files(leases.stream_lease_decisions(src, late_by="60 seconds"), work)
+        kept.append({r.id for r in spark.read.format("statestore").load(f"{work}/checkpoint").select("key.id").collect()})
+    assert kept[0] == {"R", "S"} and kept[2] == {"S"} and kept[3] == {"S"}
+    decided = {r.seq: r.decision for r in spark.read.parquet(out).collect()}
+    assert decided == {1: "granted", 2: "granted", 3: "granted", 4: "released", 5: "denied"}
+
+
 def test_feed_stream_equals_batch_across_restart(spark, base, tmp_path):
     docs = spark.read.parquet(f"{base}/opportunity_docs.parquet")
     feed = spark.read.parquet(f"{base}/opportunity_changes.parquet")
@@ -66,7 +85,7 @@ def test_feed_stream_equals_batch_across_restart(spark, base, tmp_path):
 
     def run():
         src = spark.readStream.schema(feed.schema).option("maxFilesPerTrigger", 1).parquet(landing)
-        return sp.apply_feed_stream(spark, docs, src, work)
+        return sp.apply_feed_stream(spark, docs, src, work, merge_every=2)
 
     run()
     land_in_chunks(feed, landing, "change_seq", 3, start=1)
@@ -75,6 +94,9 @@ def test_feed_stream_equals_batch_across_restart(spark, base, tmp_path):
     streamed = sorted(map(repr, (tuple(r) for r in applier.current().select(*cols).collect())))
     batch = sorted(map(repr, (tuple(r) for r in ch.records_after(ch.fold(docs, feed)).select(*cols).collect())))
     assert streamed == batch
+    last = spark.read.parquet(applier._path("changed", applier.batches()[-1]))
+    named = spark.read.parquet(f"{landing}/chunk=002").select("id")
+    assert last.join(named, "id", "left_anti").where("created_seq IS NULL").count() == 0  # only touched records are written
     events = spark.read.parquet(f"{work}/usage")
     outs = ch.outcomes(ch.fold(docs, feed)).where(F.col("outcome").isin("applied", "created", "deleted"))
     assert events.count() == outs.count()
