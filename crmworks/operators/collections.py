@@ -12,10 +12,10 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crmworks.functions.columns import base36
+from crmworks.functions.columns import base36, strip_space
 from crmworks.operators.common import global_row_number
 
 
@@ -151,9 +151,9 @@ def import_visits(changes: DataFrame, accounts: DataFrame) -> DataFrame:
     vis = visits(last)
     ids = accounts.select(F.col("seed_id").alias("site_id"), F.lit(True).alias("id_ok")).distinct()
     names = (accounts.where(F.col("name").isNotNull())
-             .groupBy(F.lower(F.trim("name")).alias("nk")).agg(F.min("seed_id").alias("by_name")))
+             .groupBy(F.lower(strip_space("name")).alias("nk")).agg(F.min("seed_id").alias("by_name")))
     j = (vis.join(ids, "site_id", "left")
-         .join(names, F.lower(F.trim(F.col("site_name"))) == F.col("nk"), "left"))
+         .join(names, F.lower(strip_space("site_name")) == F.col("nk"), "left"))
     site = F.when(F.col("id_ok"), F.col("site_id")).otherwise(F.col("by_name"))
     how = F.when(F.col("id_ok"), F.lit("id")).when(F.col("by_name").isNotNull(), F.lit("name"))
     return j.select("id", site.alias("site_seed_id"), how.alias("resolved_by"), "date", "days")
@@ -161,14 +161,26 @@ def import_visits(changes: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def site_familiarity(current: DataFrame, sites: DataFrame, as_of: Sequence[dt.date],
                      horizon_days: int = 365) -> DataFrame:
-    """Per site and date: sum of days on site, each visit decaying linearly to zero over a year."""
-    dates = F.array(*[F.lit(d).cast("date") for d in as_of])
+    """Per site and date: sum of days on site, each visit decaying linearly to zero over a year.
+
+    While a visit counts, its share is a straight line over time, so a site's
+    score is one too: the sum of intercepts minus the sum of slopes times the
+    date. Visits enter these sums on their date and leave them a year later, and
+    one sweep over each site's dates reads the score where it is wanted. Visits of
+    one day are summed first, so a site has a bounded number of rows.
+    """
+    day, days, end = F.unix_date("date"), F.col("days"), F.lit(horizon_days)
     vis = visits(current).where(F.col("site_id").isNotNull() & F.col("date").isNotNull() & F.col("days").isNotNull())
-    scored = (vis.select(F.col("site_id").alias("site_seed_id"), "date", "days", F.explode(dates).alias("as_of"))
-              .where(F.col("date") <= F.col("as_of"))
-              .withColumn("w", F.greatest(F.lit(0.0), F.lit(1.0) - F.datediff("as_of", "date") / F.lit(float(horizon_days))))
-              .groupBy("site_seed_id", "as_of").agg(F.sum(F.col("days") * F.col("w")).alias("score")))
-    grid = sites.select(F.col("seed_id").alias("site_seed_id")).distinct().select("site_seed_id",
-                                                                                  F.explode(dates).alias("as_of"))
-    return (grid.join(scored, ["site_seed_id", "as_of"], "left")
-            .select("site_seed_id", "as_of", F.coalesce("score", F.lit(0.0)).alias("score")))
+    parts = ("visits", "slope", "intercept")
+    events = vis.select(F.col("site_id").alias("site_seed_id"), F.inline(F.array(
+        F.struct(day.alias("day"), F.lit(1).alias("visits"), days.alias("slope"), (days * (day + end)).alias("intercept")),
+        F.struct((day + end).alias("day"), F.lit(-1).alias("visits"), (-days).alias("slope"), (-days * (day + end)).alias("intercept"))))) \
+        .groupBy("site_seed_id", "day").agg(*[F.sum(p).alias(p) for p in parts])
+    grid = sites.select(F.col("seed_id").alias("site_seed_id")).distinct().select(
+        "site_seed_id", F.explode(F.array(*[F.lit(d).cast("date") for d in as_of])).alias("as_of"))
+    sums = Window.partitionBy("site_seed_id").orderBy("day")  # includes all rows of the day
+    swept = events.unionByName(grid.withColumn("day", F.unix_date("as_of")), allowMissingColumns=True) \
+        .select("site_seed_id", "as_of", "day", *[F.coalesce(F.sum(p).over(sums), F.lit(0)).alias(p) for p in parts])
+    # without a visit that counts, nothing is left but rounding errors
+    score = F.when(F.col("visits") > 0, (F.col("intercept") - F.col("slope") * F.col("day")) / F.lit(float(horizon_days)))
+    return swept.where("as_of IS NOT NULL").select("site_seed_id", "as_of", F.coalesce(score, F.lit(0.0)).alias("score"))

@@ -65,6 +65,26 @@ def keyed_row_number(df: DataFrame, keys: Sequence[str], order: Sequence[Column]
             .drop("_pid", "_local", "_off", "_opid", *[f"_k_{k}" for k in keys]))
 
 
+def carry_forward(df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: str) -> DataFrame:
+    """Fill NULLs of `value` with the last one before, within `keys` and in `order`; safe for a very hot key.
+
+    This is an as-of join once both sides are in one table. Rows are range-
+    partitioned on (keys, order); each slice of a key is filled on its own, and
+    the last value of the slices before (one row for each) fills what is left.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tagged = df.repartitionByRange(n, *[F.col(k) for k in keys], *order).withColumn("_pid", F.spark_partition_id())
+    slices = Window.partitionBy("_pid", *keys).orderBy(*order)
+    local = tagged.withColumn(value, F.last(value, ignorenulls=True).over(slices.rowsBetween(Window.unboundedPreceding, 0))) \
+        .withColumn("_end", F.lead(F.lit(1)).over(slices).isNull()).persist()
+    earlier = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    ends = local.where("_end").select(*[F.col(k).alias(f"_k_{k}") for k in keys], F.col("_pid").alias("_opid"), *keys, "_pid", value) \
+        .withColumn("_before", F.last(value, ignorenulls=True).over(earlier)).drop(*keys, "_pid", value)
+    cond = [local[k].eqNullSafe(ends[f"_k_{k}"]) for k in keys] + [local["_pid"] == ends["_opid"]]
+    return (local.join(ends, cond).withColumn(value, F.coalesce(value, "_before"))
+            .drop("_pid", "_end", "_opid", "_before", *[f"_k_{k}" for k in keys]))
+
+
 def clamp(n: int | None, default: int, low: int, high: int) -> int:
     if n is None:
         return default

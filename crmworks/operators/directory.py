@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from crmworks.session import cut_lineage
 
 from crmworks.functions.columns import (
-    contains_ci, email_domain, empty_to_null, normalized_name, present, website_host,
+    contains_ci, email_domain, empty_to_null, normalized_name, present, strip_space, website_host,
 )
 from crmworks.operators.common import attach_scalar_row, clamp
 from crmworks.operators.ingest import keep_latest_account
@@ -191,9 +191,9 @@ def product_tree(products: DataFrame) -> DataFrame:
 def match_contacts(contacts: DataFrame, accounts: DataFrame) -> DataFrame:
     """Link contacts to accounts by exact name, formal name, then email domain."""
     c = contacts.dropDuplicates(["seed_id"]).select(
-        "seed_id", F.lower(F.trim("company_name_raw")).alias("company"), email_domain("email").alias("domain"))
-    a = accounts.select(F.col("seed_id").alias("account_seed_id"), F.lower(F.trim("name")).alias("n"),
-                        F.lower(F.trim("formal_name")).alias("f"), website_host("website").alias("h"))
+        "seed_id", F.lower(strip_space("company_name_raw")).alias("company"), email_domain("email").alias("domain"))
+    a = accounts.select(F.col("seed_id").alias("account_seed_id"), F.lower(strip_space("name")).alias("n"),
+                        F.lower(strip_space("formal_name")).alias("f"), website_host("website").alias("h"))
 
     def tier(key_c: str, key_a: str, no: int) -> DataFrame:
         left = c.where(F.col(key_c).isNotNull() & (F.col(key_c) != F.lit(""))).select("seed_id", F.col(key_c).alias("k"))

@@ -144,8 +144,12 @@ def promote_organizations(accounts: DataFrame, crosswalk: DataFrame, batch: str,
                           enrichment: DataFrame | None = None) -> DataFrame:
     """Staged accounts (with crosswalk adds) of one batch as organization rows."""
     staged = keep_latest_account(union_new_accounts(accounts, crosswalk, batch))
-    enrich = merge_crosswalk(crosswalk) if enrichment is None else enrichment
-    joined = staged.join(enrich.drop("app_id"), "seed_id", "left")
+    return organization_rows(staged, merge_crosswalk(crosswalk) if enrichment is None else enrichment, batch)
+
+
+def organization_rows(staged: DataFrame, enrichment: DataFrame, batch: str) -> DataFrame:
+    """Staged accounts, one for each seed_id, as organization rows with their enrichment."""
+    joined = staged.join(enrichment.drop("app_id"), "seed_id", "left")
     return joined.select(
         "seed_id", "name", "formal_name", "account_type", "parent_seed_id",
         street(STAGED).alias("address_street"),
@@ -378,12 +382,13 @@ def promote_tables(accounts: DataFrame, contacts: DataFrame, products: DataFrame
                    crosswalk: DataFrame, batch: str) -> dict[str, DataFrame]:
     """The six live tables one batch contributes, each row tagged with the batch."""
     org_ids = organization_ids(accounts, crosswalk)
+    tag = F.lit(batch).alias("source_batch")
     return {
         "organizations": promote_organizations(accounts, crosswalk, batch),
         "persons": promote_persons(contacts, batch),
-        "person_emails": extract_emails(contacts, batch),
-        "person_phones": unpivot_phones(contacts, batch, STAGED),
-        "person_organizations": link_memberships(contacts, org_ids, batch),
+        "person_emails": extract_emails(contacts, batch).select("*", tag),
+        "person_phones": unpivot_phones(contacts, batch, STAGED).select("*", tag),
+        "person_organizations": link_memberships(contacts, org_ids, batch).select("*", tag),
         "products": promote_products(products, batch),
     }
 
@@ -569,41 +574,81 @@ def promote_all_batches(accounts: DataFrame, contacts: DataFrame, products: Data
         "parent_seed_id", active(STAGED).alias("active_flag"), F.lit(1).cast("long").alias("version"),
         F.col("load_batch").alias("source_batch"))
     org_ids = organization_ids(accounts, crosswalk)
+    tags = persons.select(F.col("seed_id").alias("person_seed_id"), "source_batch")
     return {
         "organizations": orgs,
         "persons": persons,
-        "person_emails": extract_emails(people, None),
-        "person_phones": unpivot_phones(people, None, STAGED),
-        "person_organizations": link_memberships(people, org_ids, None),
+        "person_emails": extract_emails(people, None).join(tags, "person_seed_id"),
+        "person_phones": unpivot_phones(people, None, STAGED).join(tags, "person_seed_id"),
+        "person_organizations": link_memberships(people, org_ids, None).join(tags, "person_seed_id"),
         "products": products_live,
     }
 
 
+def preview_promotion(accounts: DataFrame, crosswalk: DataFrame, batches: list[str]) -> DataFrame:
+    """Organizations of the last of `batches`: new, changed or the same against those of the earlier ones.
+
+    `batches` are in order of loading. `fields` names the columns that differ.
+    Rows without a seed_id are left out.
+    """
+    if not batches:
+        raise ValueError("no staged batches")
+    enrichment = merge_crosswalk(crosswalk)
+    after = promote_organizations(accounts, crosswalk, batches[-1], enrichment).where("seed_id IS NOT NULL")
+    # each earlier batch promotes the crosswalk's new accounts again, so they count for the newest of them
+    before = after.limit(0)
+    if batches[:-1]:
+        number = F.create_map(*[F.lit(x) for i, b in enumerate(batches[:-1]) for x in (b, i)])
+        earlier = accounts.withColumn("_number", F.try_element_at(number, F.col("load_batch"))).where("_number IS NOT NULL")
+        adds = union_new_accounts(accounts.limit(0), crosswalk, batches[-2]).withColumn("_number", F.lit(len(batches) - 2))
+        staged = keep_latest_account(earlier.unionByName(adds, allowMissingColumns=True), ("_number", "seed_id"))
+        newest = staged.groupBy("seed_id").agg(F.max_by(F.struct(*[c for c in staged.columns if c != "seed_id"]), "_number").alias("r"))
+        before = organization_rows(newest.select("seed_id", "r.*"), enrichment, batches[-2])
+    columns = sorted(c for c in after.columns if c not in ("seed_id", "source_batch"))
+    old = before.select("seed_id", F.struct(*columns).alias("old"))
+    fields = F.array_compact(F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"old.{c}")), F.lit(c)) for c in columns]))
+    none = F.array().cast("array<string>")
+    return after.join(old, "seed_id", "left").select("seed_id", F.col("old").isNull().alias("new"), fields.alias("fields")).select(
+        "seed_id", F.when(F.col("new"), F.lit("new")).when(F.size("fields") > 0, F.lit("changed")).otherwise(F.lit("same")).alias("change"),
+        F.when(F.col("new"), none).otherwise(F.col("fields")).alias("fields"))
+
+
 CHILD_TABLES = ["person_emails", "person_phones", "person_organizations"]
 
 
-def next_live_tables(live: Mapping[str, DataFrame] | None, promoted: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The live tables after promoting one batch into them.
+def replaced_rows(live: Mapping[str, DataFrame], promoted: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Live rows that promoting a batch replaces.
 
     A promoted seed_id replaces its earlier row, and a promoted person's emails,
-    phones and memberships replace the earlier ones; every other row stays.
+    phones and memberships replace the earlier ones.
     """
-    if live is None:
-        return dict(promoted)
+    people = promoted["persons"].select(F.col("seed_id").alias("person_seed_id"))
+    return {name: live[name].join(people, "person_seed_id", "left_semi") if name in CHILD_TABLES else
+            live[name].join(new.select("seed_id"), "seed_id", "left_semi") for name, new in promoted.items()}
+
+
+def next_live_tables(live: Mapping[str, DataFrame], promoted: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The live tables after promoting one batch into them: `replaced_rows` go, every other row stays."""
     people = promoted["persons"].select(F.col("seed_id").alias("person_seed_id"))
     out = {}
     for name, new in promoted.items():
-        replaced = live[name].join(people, "person_seed_id", "left_anti") if name in CHILD_TABLES else \
+        stays = live[name].join(people, "person_seed_id", "left_anti") if name in CHILD_TABLES else \
             live[name].join(new.select("seed_id"), "seed_id", "left_anti")
-        out[name] = replaced.unionByName(new)
+        out[name] = stays.unionByName(new)
     return out
 
 
-def rollback(live: Mapping[str, DataFrame], batch: str) -> dict[str, DataFrame]:
-    """Live tables without one batch: its orgs, persons and products, and the
-    emails, phones and memberships of the removed persons. NULL batches stay."""
+def rolled_back_rows(live: Mapping[str, DataFrame], batch: str) -> dict[str, DataFrame]:
+    """Live rows that go with one batch: its organizations, persons and products, and these persons' child rows."""
+    out = {t: live[t].where(F.col("source_batch").eqNullSafe(F.lit(batch))) for t in ("organizations", "persons", "products")}
+    gone = out["persons"].select(F.col("seed_id").alias("person_seed_id"))
+    return out | {t: live[t].join(gone, "person_seed_id", "left_semi") for t in CHILD_TABLES}
+
+
+def rollback(live: Mapping[str, DataFrame], batch: str, persons: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Live tables without `rolled_back_rows`. `persons` are the batch's, if `live` may lack them. NULL batches stay."""
     keep = ~F.col("source_batch").eqNullSafe(F.lit(batch))
-    gone = live["persons"].where(~keep).select(F.col("seed_id").alias("person_seed_id"))
+    gone = (live["persons"].where(~keep) if persons is None else persons).select(F.col("seed_id").alias("person_seed_id"))
     out = {t: live[t].where(keep) for t in ("organizations", "persons", "products")}
     for t in CHILD_TABLES:
         out[t] = live[t].join(gone, "person_seed_id", "left_anti")

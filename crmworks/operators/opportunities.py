@@ -14,7 +14,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crmworks.functions.columns import contains_ci, weighted_round
+from crmworks.functions.columns import contains_ci, strip_space, weighted_round
 from crmworks.operators.common import attach_scalar_row, clamp, global_row_number
 
 # Status codes and their labels.
@@ -286,7 +286,7 @@ def stage_board(docs: DataFrame, group: str | None = None,
 def owner_workload(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     weights = F.create_map(*[F.lit(x) for kv in STAGE_WEIGHTS.items() for x in kv])
-    owner = F.upper(F.trim(F.col("lead")))
+    owner = F.upper(strip_space("lead"))
     owner = F.when(owner.isNull() | (owner == F.lit("")), F.lit("Unassigned")).otherwise(owner)
     agg = (docs.where(F.col("status") == F.lit("O"))
            .groupBy(owner.alias("owner"))

@@ -9,13 +9,13 @@ gathers its rows in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crmworks.functions.columns import (
     MONEY, QTY, format_money, is_blank, line_amount, lower_ascii, money, numeric_text, present, quote_amounts, strip_space,
 )
-from crmworks.operators.common import attach_scalar_row, clamp, global_row_number, keyed_row_number
+from crmworks.operators.common import attach_scalar_row, carry_forward, clamp, global_row_number, keyed_row_number
 
 QUOTE_STATUSES = ["Draft", "Sent", "Accepted", "Declined", "Expired"]
 
@@ -116,8 +116,7 @@ def resolve_lines(lines: DataFrame, currency_of_line: DataFrame, products: DataF
     qty = F.when(F.col("qty").isNull() | (F.col("qty") == F.lit(0)), F.lit(1).cast(QTY)).otherwise(F.col("qty"))
     out = l.select(
         "id", "quote_id",
-        F.when(hit, F.col("p_id")).otherwise(F.when(F.col("want_id").isNull(), F.col("product_seed_id")))
-        .alias("product_seed_id"),
+        F.when(hit, F.col("p_id")).alias("product_seed_id"),
         F.when(hit, F.col("p_code")).otherwise(F.col("code")).alias("code"),
         desc.alias("description"),
         qty.cast(QTY).alias("qty"),
@@ -398,20 +397,26 @@ def format_totals(quotes: DataFrame, lines: DataFrame) -> DataFrame:
 def quote_margins(quotes: DataFrame, lines: DataFrame, products: DataFrame, prices: DataFrame) -> DataFrame:
     """Revenue, cost and margin of every quote at the product costs in force when it was created.
 
-    The price log of a (product, currency) is gathered in one row, so each line
-    meets one row however often its product's price was written. Lines without
-    a known cost are counted, not valued.
+    Lines and price writes of a (product, currency) are put in one order of time,
+    and each line takes the last cost before it. Of several writes up to a time,
+    the one that arrived last counts. Lines without a known cost are counted, not
+    valued.
     """
     resolved = resolve_lines(lines, quote_currency_of_lines(lines, quotes), products, upsert_prices(prices, products)[0])
-    log = (price_writes(prices, products).where("known")
-           .groupBy(F.col("product_seed_id").alias("p_id"), F.col("currency").alias("p_currency"))
-           .agg(F.collect_list(F.struct("change_seq", "changed_at", "cost")).alias("log")))
-    heads = quotes.select(F.col("id").alias("quote_id"), "created_at",
+    writes = price_writes(prices, products).where("known").select(
+        F.col("product_seed_id").alias("p_id"), F.col("currency").alias("p_currency"), F.col("changed_at").alias("at"), "change_seq",
+        F.struct("change_seq", F.col("cost").cast(MONEY).alias("cost")).alias("write"))
+    # a write that arrived before an earlier-dated one is never in force
+    newest = Window.partitionBy("p_id", "p_currency").orderBy("at", "change_seq").rowsBetween(Window.unboundedPreceding, 0)
+    writes = writes.withColumn("write", F.max("write").over(newest))
+    heads = quotes.select(F.col("id").alias("quote_id"), F.col("created_at").alias("at"),
                           F.when(present("currency"), F.col("currency")).otherwise(F.lit("USD")).alias("p_currency"))
-    priced = (resolved.select("quote_id", "qty", "line_total", F.when(F.col("matched"), F.col("product_seed_id")).alias("p_id"))
-              .join(heads, "quote_id").join(log, ["p_id", "p_currency"], "left"))
-    in_force = F.array_max(F.filter("log", lambda w: w["changed_at"] <= F.col("created_at")))
-    costed = priced.withColumn("unit_cost", in_force["cost"].cast(MONEY))
+    priced = resolved.select("quote_id", "qty", "line_total", F.when(F.col("matched"), F.col("product_seed_id")).alias("p_id")) \
+        .join(heads, "quote_id")
+    matched = carry_forward(
+        priced.where("p_id IS NOT NULL").unionByName(writes, allowMissingColumns=True), ["p_id", "p_currency"],
+        [F.col("at"), F.col("change_seq").asc_nulls_last()], "write").where("quote_id IS NOT NULL")
+    costed = matched.unionByName(priced.where("p_id IS NULL"), allowMissingColumns=True).withColumn("unit_cost", F.col("write.cost"))
     known = F.col("unit_cost").isNotNull()
     sums = costed.groupBy(F.col("quote_id").alias("id")).agg(
         F.count(F.lit(1)).alias("lines"), F.count_if(~known).alias("uncosted"),
@@ -453,8 +458,81 @@ def draft_from_opportunities(docs: DataFrame, links: DataFrame, accounts: DataFr
         now.cast("date").alias("quote_date"), F.lit(prepared_by).alias("prepared_by"), now.alias("created_at"), F.lit(prepared_by).alias("created_by"))
 
 
+def _currency(c: str) -> Column:
+    return F.when(present(c), F.col(c)).otherwise(F.lit("USD"))
+
+
+def link_quotes_to_opportunities(quotes: DataFrame, totals: DataFrame, docs: DataFrame, links: DataFrame) -> DataFrame:
+    """The opportunity that each quote was written for: its customer's latest one when the quote was created.
+
+    `docs` has ord, id, created_at, val and currency, `links` gives the site of
+    each ord. Quotes of an opportunity are numbered by time of creation. `gap` is
+    the quote's total minus the opportunity's value, if both have one currency.
+    """
+    offers = links.where("site_seed_id IS NOT NULL").select("ord", F.col("site_seed_id").alias("site")).join(
+        docs.select("ord", F.col("created_at").alias("at"), F.struct("ord", "id", "val", _currency("currency").alias("currency")).alias("deal")), "ord")
+    asked = quotes.where("customer_org_seed_id IS NOT NULL").select(
+        F.col("id").alias("quote_id"), F.col("customer_org_seed_id").alias("site"), F.col("created_at").alias("at"))
+    found = carry_forward(offers.unionByName(asked, allowMissingColumns=True), ["site"],
+                          [F.col("at"), F.col("ord").asc_nulls_last()], "deal").where("quote_id IS NOT NULL AND deal IS NOT NULL")
+    numbered = keyed_row_number(found.select("quote_id", "deal", F.col("deal.ord").alias("deal_ord"), "at"), ["deal_ord"],
+                                [F.col("at"), F.col("quote_id")], "quote_no").withColumnRenamed("quote_id", "id")
+    same = _currency("currency") == F.col("deal.currency")
+    return quotes.select("id", "currency").join(numbered, "id", "left").join(totals.select("id", "total"), "id").select(
+        "id", F.col("deal.ord").alias("opportunity_ord"), F.col("deal.id").alias("opportunity_id"), "quote_no", "total",
+        F.col("deal.val").alias("val"), F.when(same, F.col("total").cast("double") - F.col("deal.val")).alias("gap"))
+
+
+def requote(quotes: DataFrame, lines: DataFrame, products: DataFrame, current: DataFrame) -> DataFrame:
+    """What every open quote (Draft or Sent) comes to at its own prices and at the current price book."""
+    heads = quotes.where(F.col("status").isin("Draft", "Sent"))
+    own = lines.join(heads.select(F.col("id").alias("quote_id")), "quote_id", "left_semi")
+    currency = quote_currency_of_lines(own, heads)
+    book = current.select("product_seed_id", F.col("currency").alias("line_currency"), F.col("price").alias("book_price"))
+    priced = resolve_lines(own, currency, products, current).join(currency, "id").join(
+        book, ["product_seed_id", "line_currency"], "left")
+    new = F.coalesce("book_price", "unit_price").cast(MONEY)
+    sums = priced.withColumn("new_price", new).groupBy(F.col("quote_id").alias("id")).agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(F.col("new_price") != F.col("unit_price")).alias("repriced"),
+        F.sum(line_amount("qty", "unit_price")).alias("old_sum"), F.sum(line_amount("qty", "new_price")).alias("new_sum"))
+
+    def total(c: str) -> Column:
+        amounts = quote_amounts(F.coalesce(c, F.lit(0)), F.col("discount"), F.col("discount_mode"), F.col("freight"), F.col("tax_pct"))
+        return F.round(amounts["total"], 4).cast("decimal(28,4)")
+
+    none = F.lit(0).cast("long")
+    return heads.join(sums, "id", "left").select(
+        "id", F.coalesce("lines", none).alias("lines"), F.coalesce("repriced", none).alias("repriced"),
+        total("old_sum").alias("old_total"), total("new_sum").alias("new_total")) \
+        .withColumn("difference", (F.col("new_total") - F.col("old_total")).cast("decimal(28,4)"))
+
+
 # ---------------------------------------------------------------- freight and revisions
 
+def fill_freight(quotes: DataFrame, responses: DataFrame) -> DataFrame:
+    """Quote headers with the cheapest rate of their latest usable carrier response as freight.
+
+    Adds carrier, service and response_id, NULL where a quote keeps its freight.
+    A response needs both zip codes and a weight; a rate must be a plain number in
+    the quote's currency. Equal rates go by fewest days, carrier and service.
+    """
+    asked = present("from_zip") & present("to_zip") & (F.col("weight_oz") != 0)
+    text = strip_space("r.rate")
+    days = F.coalesce("r.delivery_days", "r.est_delivery_days")
+    ranked = F.struct(F.col("rate"), days.isNull(), days, F.col("r.carrier").isNull(), F.col("r.carrier"), F.col("r.service").isNull(), F.col("r.service"))
+    rates = (responses.where(asked).select("response_id", "quote_id", "requested_at", F.explode("rates").alias("r"))
+             .where(text.rlike(r"^[0-9]{1,9}(\.[0-9]{1,4})?\z")).withColumn("rate", text.cast(MONEY))
+             .withColumn("rate_currency", _currency("r.currency")))
+    # the best rate of a response, then the latest response: each step folds a quote's rows before they are shuffled
+    best = (rates.groupBy("quote_id", "rate_currency", "requested_at", "response_id")
+            .agg(F.min_by(F.struct("rate", "r.carrier", "r.service", "response_id"), ranked).alias("best"))
+            .groupBy(F.col("quote_id").alias("id"), "rate_currency")
+            .agg(F.max_by("best", F.struct("requested_at", "response_id")).alias("best")))
+    return (quotes.withColumn("rate_currency", _currency("currency")).join(best, ["id", "rate_currency"], "left")
+            .withColumn("freight", F.coalesce("best.rate", "freight").cast(MONEY))
+            .select(*quotes.columns, "best.carrier", "best.service", "best.response_id"))
+
+
 def flatten_shipping_rates(responses: DataFrame) -> DataFrame:
     """One row per carrier rate of the stored answers to rate requests.
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from crmworks.session import cut_lineage
 
 from crmworks.functions.columns import numeric_text, parse_stamp, present, strip_space
+from crmworks.operators.common import global_row_number
 from crmworks.operators.directory import account_parents, directory
 
 
@@ -61,6 +62,22 @@ def link_opportunities_to_sites(docs: DataFrame, accounts: DataFrame, enrichment
                     F.col("b.site_city").alias("site_city"), F.col("b.site_country").alias("site_country")))
 
 
+def needs_attention(docs: DataFrame, links: DataFrame, familiarity: DataFrame) -> DataFrame:
+    """Open opportunities without an owner, without a site, or whose site has no visit that still counts.
+
+    `docs` has ord, id, lead, status and val; `familiarity` has one score for each
+    site. Rows are numbered by value, largest first.
+    """
+    seen = familiarity.where("score > 0").select("site_seed_id", F.lit(True).alias("visited")).distinct()
+    rows = docs.where(F.col("status") == F.lit("O")).join(links.select("ord", "site_seed_id"), "ord").join(seen, "site_seed_id", "left")
+    site = F.col("site_seed_id")
+    reasons = F.array_compact(F.array(
+        F.when(F.coalesce(F.length(strip_space("lead")), F.lit(0)) == 0, F.lit("no_owner")), F.when(site.isNull(), F.lit("no_site")),
+        F.when(site.isNotNull() & F.col("visited").isNull(), F.lit("not_visited"))))
+    listed = rows.select("ord", "id", reasons.alias("reasons"), "site_seed_id", F.coalesce("val", F.lit(0.0)).alias("val")).where(F.size("reasons") > 0)
+    return global_row_number(listed, [F.col("val").desc(), F.col("ord")], "position")
+
+
 def parent_account_rollup(links: DataFrame, docs: DataFrame, accounts: DataFrame) -> DataFrame:
     """Value, weighted value and blended probability per parent account and per site."""
     parents = account_parents(accounts)

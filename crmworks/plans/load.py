@@ -9,7 +9,8 @@ session's checkpoint folder, which on a cluster is shared storage.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,6 +85,15 @@ def promote_organizations(spark: SparkSession, base: str, batch: str | None = No
     return ing.promote_organizations(t.accounts(), t.crosswalk(), batch or first_batch(t))
 
 
+def preview_promotion(spark: SparkSession, base: str, batch: str | None = None) -> DataFrame:
+    """What promoting a batch, by default the newest, would do to the organizations of the batches before it."""
+    t = Tables(spark, base)
+    accounts = t.accounts()
+    order = [r.load_batch for r in accounts.where("load_batch IS NOT NULL").groupBy("load_batch").agg(F.min("loaded_at").alias("at"))
+             .orderBy("at", "load_batch").collect()]
+    return ing.preview_promotion(accounts, t.crosswalk(), order[:order.index(batch) + 1] if batch else order)
+
+
 def promote_persons(spark: SparkSession, base: str, batch: str | None = None) -> DataFrame:
     t = Tables(spark, base)
     return ing.promote_persons(t.contacts(), batch or first_batch(t))
@@ -272,6 +282,21 @@ ROWS_CHECK = {"organizations": "orgs", "persons": "persons", "person_emails": "e
               "person_organizations": "memberships", "products": "products"}
 
 
+def _publish_changes(spark: SparkSession, root: str, live: Mapping[str, DataFrame], replaced: Mapping[str, DataFrame],
+                     next_tables: Callable[[Mapping[str, DataFrame]], Mapping[str, DataFrame]]) -> None:
+    """Publish the next version of the live tables, writing only the batches that hold `replaced` rows.
+
+    `next_tables` makes the next tables from the live ones; it is given only those batches.
+    """
+    listed = store.parts(spark, root)
+    marks = [df.select(F.lit(n).alias("table"), store.part_name(F.col("source_batch")).alias("part")).distinct()
+             for n, df in replaced.items()]
+    touched = {(r["table"], r["part"]) for r in reduce(DataFrame.unionByName, marks).collect()}
+    kept = {n: {p: f for p, f in listed[n].items() if (n, p) not in touched} for n in live}
+    changing = {n: store.read_parts(spark, root, {p: f for p, f in listed[n].items() if p == "" or (n, p) in touched}) for n in live}
+    store.publish(next_tables(changing), root, part_by=dict.fromkeys(live, "source_batch"), kept=kept)
+
+
 def promote_batch(spark: SparkSession, base: str, batch: str | None = None,
                   boundary: str = NET_NEW_BOUNDARY, expected: Mapping[str, int] | str | None = "observed",
                   live_root: str | None = None) -> DataFrame:
@@ -286,10 +311,14 @@ def promote_batch(spark: SparkSession, base: str, batch: str | None = None,
     passed = validate_staging(spark, base, b, boundary, expected).select("passed").first()
     if not (passed and passed.passed):
         return spark.createDataFrame([(n, 0, False) for n in ing.LIVE_TABLES], "table string, rows long, promoted boolean")
-    live = store.read_tables(spark, root, ing.LIVE_TABLES) if store.current(spark, root) else None
     promoted = ing.promote_tables(t.accounts(), t.contacts(), t.products(), t.crosswalk(), b)
-    folder = store.publish(ing.next_live_tables(live, promoted), root)
-    written = {n: spark.read.parquet(f"{folder}/{n}") for n in ing.LIVE_TABLES}
+    if store.current(spark, root) is None:
+        store.publish(promoted, root, part_by=dict.fromkeys(promoted, "source_batch"))
+    else:
+        live = store.read_tables(spark, root, ing.LIVE_TABLES)
+        _publish_changes(spark, root, live, ing.replaced_rows(live, promoted), lambda rows: ing.next_live_tables(rows, promoted))
+    folder = store.current(spark, root)
+    written = store.read_tables(spark, root, ing.LIVE_TABLES)
     ing.verify_counts(written, b, None).write.mode("errorifexists").parquet(f"{folder}/verification")
     found = {r.check_name: r.n for r in spark.read.parquet(f"{folder}/verification").collect()}
     return spark.createDataFrame([(n, found[ROWS_CHECK[n]], True) for n in ing.LIVE_TABLES],
@@ -315,9 +344,11 @@ def rollback_batch(spark: SparkSession, base: str, batch: str | None = None, liv
     b = batch or first_batch(t)
     root = live_root or shared_dir(spark, "live")
     if store.current(spark, root) is None:
-        store.publish(ing.promote_all_batches(t.accounts(), t.contacts(), t.products(), t.crosswalk(), batches(t)), root)
+        store.publish(ing.promote_all_batches(t.accounts(), t.contacts(), t.products(), t.crosswalk(), batches(t)), root,
+                      part_by=dict.fromkeys(ing.LIVE_TABLES, "source_batch"))
     live = store.read_tables(spark, root, ing.LIVE_TABLES)
-    store.publish(ing.rollback(live, b), root)
+    gone = live["persons"].where(F.col("source_batch").eqNullSafe(F.lit(b)))
+    _publish_changes(spark, root, live, ing.rolled_back_rows(live, b), lambda rows: ing.rollback(rows, b, gone))
     return ing.table_deltas(live, store.read_tables(spark, root, ing.LIVE_TABLES))
 
 
@@ -393,18 +424,14 @@ def stage_crm_export(spark: SparkSession, base: str, batch: str = "crosswalk",
         "products": fixed_columns(t.products(), PRODUCT_COLUMNS),
         "crosswalk": fixed_columns(crosswalk, CROSSWALK_COLUMNS),
     }
-    earlier = store.read_tables(spark, root, sources) if store.current(spark, root) else {}
     staged, quarantined, counts = {}, {}, []
     for name, df in sources.items():
-        new = df.where(F.col("load_batch").isNotNull())
-        if name in earlier:
-            kept = earlier[name].withColumn("load_batch", F.col("load_batch").cast("string"))
-            new = kept.join(new.select("load_batch").distinct(), "load_batch", "left_anti").unionByName(new)
-        staged[name] = new
+        staged[name] = df.where(F.col("load_batch").isNotNull())
         quarantined[f"quarantine_{name}"] = df.where(F.col("load_batch").isNull())
         counts.append(df.groupBy("load_batch").agg(F.count(F.lit(1)).alias("rows"))
                       .select(F.lit(name).alias("table"), "load_batch", "rows", F.col("load_batch").isNull().alias("quarantined")))
-    store.publish({**staged, **quarantined}, root, partition_by={name: "load_batch" for name in staged})
+    # new parts take the place of earlier ones of the same batch
+    store.publish({**staged, **quarantined}, root, part_by=dict.fromkeys(staged, "load_batch"), kept=store.parts(spark, root))
     result = counts[0]
     for more in counts[1:]:
         result = result.unionByName(more)

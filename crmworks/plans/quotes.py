@@ -213,6 +213,52 @@ def draft_quotes_from_opportunities(spark: SparkSession, base: str, out: str | N
     return spark.read.parquet(f"{folder}/quotes").drop("quote_date", "prepared_by", "created_at", "created_by")
 
 
+def fill_quote_freight(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Publish the quote headers with the cheapest stored carrier rate as freight; return it with the new totals."""
+    t = Tables(spark, base)
+    folder = store.publish({"quotes": qo.fill_freight(t.quotes(), t.read("carrier_responses"))}, out or shared_dir(spark, "quote-freight"))
+    filled = spark.read.parquet(f"{folder}/quotes")
+    totals = qo.quote_totals(filled, t.quote_lines(["quote_id", "qty", "unit_price"])).select("id", "total")
+    return filled.select("id", "freight", "carrier", "service", "response_id").join(totals, "id")
+
+
+FILL_QUOTE_FREIGHT_SQL = f"""
+WITH r AS (
+  SELECT quote_id, requested_at, response_id, unnest(rates) AS r FROM carrier_responses
+  WHERE from_zip <> '' AND to_zip <> '' AND weight_oz <> 0),
+u AS (
+  SELECT q.id, requested_at, response_id, CAST(trim(r.rate) AS DECIMAL(18, 4)) AS rate, r.carrier, r.service,
+         coalesce(r.delivery_days, r.est_delivery_days) AS days
+  FROM r JOIN quote_headers q ON q.id = r.quote_id
+  WHERE regexp_full_match(trim(r.rate), '[0-9]{{1,9}}(\\.[0-9]{{1,4}})?')
+    AND coalesce(nullif(r.currency, ''), 'USD') = coalesce(nullif(q.currency, ''), 'USD')),
+b AS (
+  SELECT * FROM u QUALIFY row_number() OVER (PARTITION BY id ORDER BY requested_at DESC, response_id DESC, rate,
+    days NULLS LAST, carrier NULLS LAST, service NULLS LAST) = 1),
+filled AS (
+  SELECT q.* REPLACE (coalesce(b.rate, q.freight) AS freight), b.carrier, b.service, b.response_id
+  FROM quote_headers q LEFT JOIN b ON b.id = q.id),
+t AS ({QUOTE_TOTALS_SQL.replace("quote_headers", "filled")})
+SELECT f.id, f.freight, f.carrier, f.service, f.response_id, t.total FROM filled f JOIN t ON t.id = f.id
+"""
+
+
+def requote_open_quotes(spark: SparkSession, base: str) -> DataFrame:
+    """Every open quote's total at its own prices and at today's price book."""
+    t = Tables(spark, base)
+    return qo.requote(t.quotes(["id", "status", "currency", "discount", "discount_mode", "freight", "tax_pct"]), t.quote_lines(),
+                      t.products(), _current(t))
+
+
+def link_quotes_to_opportunities(spark: SparkSession, base: str) -> DataFrame:
+    """Every quote with the opportunity that it was written for."""
+    t = Tables(spark, base)
+    docs = t.opportunities(["ord", "id", "acct", "city", "loc", "extra", "created_at", "val", "currency"])
+    links = so.link_opportunities_to_sites(docs, t.accounts(), ing.merge_crosswalk(t.crosswalk()))
+    quotes = t.quotes()
+    return qo.link_quotes_to_opportunities(quotes, qo.quote_totals(quotes, t.quote_lines(["quote_id", "qty", "unit_price"])), docs, links)
+
+
 def quote_revisions(spark: SparkSession, base: str) -> DataFrame:
     """Revision label of every publish of a quote."""
     return qo.quote_revisions(Tables(spark, base).read("quote_publishes"))

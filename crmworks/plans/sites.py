@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+import datetime as dt
 
+from pyspark.sql import DataFrame, SparkSession
 
 from crmworks.operators import collections as co
 from crmworks.operators import directory as dirops
@@ -46,6 +46,15 @@ def account_overview(spark: SparkSession, base: str) -> DataFrame:
         co.import_visits(t.store(), t.accounts(["seed_id", "name"])))
 
 
+def needs_attention(spark: SparkSession, base: str, day: dt.date = dt.date(2026, 12, 31)) -> DataFrame:
+    """Open opportunities that nobody owns, that have no site, or whose site nobody visited in the year before `day`."""
+    t = Tables(spark, base)
+    links = _links(t)
+    current = co.apply_collection_changes(t.store())[0]
+    return so.needs_attention(t.opportunities(["ord", "id", "lead", "status", "val"]), links,
+                              co.site_familiarity(current, t.accounts(["seed_id"]), [day]))
+
+
 def merge_accounts(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     clusters = dirops.duplicate_account_clusters(t.accounts(["seed_id", "name", "website"]))

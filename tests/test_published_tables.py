@@ -105,6 +105,30 @@ def test_staging_keeps_other_batches(spark, base, tmp_path):
     assert staged["crosswalk"].count() == 2 * tables.crosswalk().count()
 
 
+def test_new_batches_rewrite_no_other_batch(spark, base, tmp_path):
+    """Versions share the folders of batches that they leave as they are."""
+    staging, live = str(tmp_path / "staging"), str(tmp_path / "live")
+    load.stage_crm_export(spark, base, staging_root=staging)
+    before = store.parts(spark, staging)["crosswalk"]
+    load.stage_crm_export(spark, base, batch="a/b: *%", staging_root=staging)
+    after = store.parts(spark, staging)["crosswalk"]
+    assert after["crosswalk"] == before["crosswalk"] and len(after) == len(before) + 1
+    assert {r.load_batch for r in store.read_tables(spark, staging, ["crosswalk"])["crosswalk"].select("load_batch").distinct().collect()} \
+        == {"crosswalk", "a/b: *%"}
+    first, second = load.batches(Tables(spark, base))[:2]
+    load.promote_batch(spark, base, first, live_root=live)
+    before = store.parts(spark, live)
+    shared = store.read_tables(spark, live, ["persons"])["persons"].join(
+        ing.promote_persons(Tables(spark, base).contacts(), second).select("seed_id"), "seed_id", "left_semi").count()
+    load.promote_batch(spark, base, second, live_root=live)
+    after = store.parts(spark, live)
+    assert set(after["persons"]) == {"", first, second}
+    assert (after["persons"][first] == before["persons"][first]) == (shared == 0)
+    load.rollback_batch(spark, base, second, live_root=live)
+    left = store.parts(spark, live)
+    assert set(left["persons"]) == {"", first} and left["persons"][first] == after["persons"][first]
+
+
 def test_export_and_direct_load_report_rows(spark, base, tmp_path):
     rows = load.export_tables(spark, base, str(tmp_path / "out")).collect()
     assert all(r.path == f"{tmp_path}/out/{r.table}" and spark.read.parquet(r.path).count() == r.rows for r in rows)
