@@ -4,7 +4,8 @@ Every document gets a hash-random key. Inside a source, documents are ordered
 by that key in key ranges of similar size; a prefix sum over the ranges and one
 inside each range give the words that come before a document. A source takes
 its whole order as often as its budget holds it, then the start of the order
-up to the exact word. Keys depend on the document id alone, so reruns agree.
+up to the exact word. Keys depend on the document's id and text alone, so reruns
+agree and documents without an id of their own are ordered like any other.
 """
 
 from __future__ import annotations
@@ -47,7 +48,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (1, 2, 3), mos
 
 def _order_key(seed: int):
     """Hash-random position of a document in its source's order, 0 to 2^63 - 1."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id")), 1)
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text")), 1)
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most_repeats: float = 3,

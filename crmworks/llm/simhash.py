@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crmworks.llm.components import connected_components
@@ -42,7 +42,8 @@ def text_fingerprint(text: bytes | None, shingle_words: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """(doc_id, simhash) for every row of `docs`, over the whole text."""
+    """(doc_id, simhash) for every row of `docs`, over the whole text. Ids are numbers, or else text."""
+    kind = "string" if docs.schema["doc_id"].dataType.simpleString() == "string" else "long"
 
     def of_batches(batches):
         import pyarrow as pa
@@ -51,8 +52,8 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
             values = [text_fingerprint(t.as_py(), shingle_words) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values, pa.int64())], ["doc_id", "simhash"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")) \
-        .mapInArrow(of_batches, "doc_id long, simhash long")
+    return docs.select(F.col("doc_id").cast(kind), F.col("text").cast("binary")) \
+        .mapInArrow(of_batches, f"doc_id {kind}, simhash long")
 
 
 def _file(marks: DataFrame, max_bits: int) -> DataFrame:
@@ -152,16 +153,28 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
             .select("doc_id", "simhash", F.coalesce("component_id", "first_id").alias("component_id")))
 
 
+def _row_key() -> Column:
+    """Text that tells rows apart by doc_id and text, in the order of doc_id, NULL last."""
+    number = F.lpad(F.hex(F.col("doc_id").cast("long").bitwiseXOR(F.lit(-(1 << 63)))), 16, "0")
+    return F.concat(F.coalesce(number, F.lit("none")), F.lit("-"), F.hex(F.xxhash64("text")))
+
+
 def without_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest doc_id.
+    """One document of each near-duplicate group: the one with the smallest doc_id, then by a hash of its text.
 
-    Keeps the columns of `docs`. Of rows that repeat a doc_id, one stays. Rows
-    without a doc_id stay, as no other row can stand for them.
+    Keeps the columns of `docs`. Rows may share a doc_id or have none: their texts
+    are judged apart. Of rows equal in both, one stays. Which rows stay is decided
+    on short keys, so texts are only moved once.
     """
-    copies = near_duplicates(docs, **options).where("doc_id != component_id").select("doc_id").distinct()
-    row = F.row_number().over(Window.partitionBy("doc_id").orderBy("whole.text"))
-    return (docs.select("doc_id", F.struct("*").alias("whole")).join(copies, "doc_id", "left_anti")
-            .withColumn("row", row).where("doc_id IS NULL OR row = 1").select("whole.*"))
+    groups = near_duplicates(docs.select(_row_key().alias("doc_id"), "text"), **options)
+    kept = cut_lineage(groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias("row_key")).agg(F.count(F.lit(1)).alias("rows")))
+    keyed = docs.select(F.struct("*").alias("whole"), _row_key().alias("row_key"))
+    single = keyed.join(kept.where("rows = 1"), "row_key", "left_semi")
+    repeated = kept.where("rows > 1")
+    if not repeated.isEmpty():
+        again = keyed.join(repeated, "row_key", "left_semi").groupBy("row_key").agg(F.first("whole").alias("whole"))
+        single = single.unionByName(again)
+    return single.select("whole.*")
 
 
 def document_groups(spark: SparkSession, base: str) -> DataFrame:
