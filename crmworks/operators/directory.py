@@ -9,6 +9,9 @@ work grows with the data, not with the product of two tables.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +26,9 @@ from crmworks.operators.ingest import keep_latest_account
 GRAM = 3
 
 
+SEARCHED_ACCOUNT_FIELDS = ["name", "formal_name", "city", "website", "parent_account_name"]
+
+
 def directory(accounts: DataFrame) -> DataFrame:
     return keep_latest_account(accounts)
 
@@ -40,9 +46,7 @@ def search_accounts(accounts: DataFrame, query: str | None = None, account_type:
     d = directory(accounts)
     cond = F.lit(True)
     if query:
-        cond = cond & (contains_ci("name", query) | contains_ci("formal_name", query)
-                       | contains_ci("city", query) | contains_ci("website", query)
-                       | contains_ci("parent_account_name", query))
+        cond = cond & reduce(or_, [contains_ci(f, query) for f in SEARCHED_ACCOUNT_FIELDS])
     if account_type:
         cond = cond & F.coalesce(F.col("account_type") == F.lit(account_type), F.lit(False))
     if country:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from crmworks.operators import directory as dirops
 from crmworks.operators import ingest as ing
-from crmworks.operators import quality
+from crmworks.operators import quality, search_index
 from crmworks.session import shared_dir
 from crmworks.sources import exports, store
 from crmworks.sources.tables import (
@@ -456,8 +456,19 @@ def evolve_schema(spark: SparkSession, base: str, old_batch: str = "crm-2024-11"
 
 def search_accounts(spark: SparkSession, base: str, query: str | None = "mill",
                     account_type: str | None = None, country: str | None = None,
-                    state: str | None = None, limit: int | None = None) -> DataFrame:
-    return dirops.search_accounts(Tables(spark, base).accounts(), query, account_type, country, state, limit)
+                    state: str | None = None, limit: int | None = None, index_root: str | None = None) -> DataFrame:
+    """Search the directory; with the index under `index_root`, only accounts that may match are aggregated."""
+    accounts = Tables(spark, base).accounts()
+    if index_root:
+        accounts = search_index.narrowed(accounts, "seed_id", index_root, query)
+    return dirops.search_accounts(accounts, query, account_type, country, state, limit)
+
+
+def index_accounts(spark: SparkSession, base: str, index_root: str, batch: str | None) -> None:
+    """Add one batch of accounts to the search index under `index_root`."""
+    rows = Tables(spark, base).accounts(["seed_id", "load_batch", *dirops.SEARCHED_ACCOUNT_FIELDS]) \
+        .where(F.col("load_batch").eqNullSafe(F.lit(batch)))
+    search_index.add_batch(rows, "seed_id", dirops.SEARCHED_ACCOUNT_FIELDS, index_root, batch)
 
 
 def search_contacts(spark: SparkSession, base: str, query: str | None = "manager",

@@ -50,7 +50,7 @@ def new_id() -> str:
 def part_name(batch: Column) -> Column:
     """Name of the folder that holds a batch: the batch itself, with unusual characters as ~XX."""
     encoded = F.replace(F.replace(F.url_encode(batch), F.lit("%"), F.lit("~")), F.lit("*"), F.lit("~2A"))
-    return F.coalesce(encoded, F.lit("~"))
+    return F.when(batch == "", "~~").otherwise(F.coalesce(encoded, F.lit("~")))
 
 
 def publish(tables: Mapping[str, DataFrame], root: str, part_by: Mapping[str, str] | None = None,
