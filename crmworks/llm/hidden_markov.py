@@ -6,9 +6,9 @@ of its last three bytes; the word then follows from its class by its count in
 the corpus. States thus learn which endings go together, while every word of
 the corpus keeps a probability of its own.
 
-Baum-Welch training reads all training texts in runs of bounded length. Each
-task sums expected transitions and emissions over its texts, and Spark sums
-them over all tasks. Scoring runs the scaled forward recursion over whole texts.
+Baum-Welch training reads all training texts whole, round after round, until
+their likelihood stops rising. Each task sums expected transitions and emissions
+over its texts, and Spark sums them over all tasks. Scoring runs the scaled forward recursion over whole texts.
 Frequent words (a bounded number) are looked up in memory; the others are joined
 with the table of all word counts.
 """
@@ -45,35 +45,85 @@ class StateModel:
         emit = rng.uniform(0.5, 1.5, (states, CLASSES + 1))
         return cls(np.full(states, 1 / states), step / step.sum(axis=1, keepdims=True), emit / emit.sum(axis=1, keepdims=True))
 
-    def expected_counts(self, runs):
-        """Expected first states, transitions and emissions of class sequences, as one flat array."""
+    def expected_counts(self, texts, run_words: int = 500):
+        """Expected first states, transitions and emissions of class sequences, as one flat array, and their log10 likelihood.
+
+        Sequences are cut into runs of at most `run_words`, so that all of them
+        advance side by side. Nothing is lost at the cuts: the product of each
+        run's steps gives the states in which its neighbours leave and meet it.
+        """
         import numpy as np
 
         states = len(self.first)
-        lengths = np.array([len(r) for r in runs])
-        longest = lengths.max()
-        symbols = np.full((longest, len(runs)), CLASSES + 1)
-        symbols.T[np.arange(longest) < lengths[:, None]] = np.concatenate(runs)
-        emit = np.vstack([self.emit.T, np.ones(states)])  # the last row stands for no symbol
-        alpha, scale = np.empty((longest, len(runs), states)), np.empty((longest, len(runs), 1))
-        now = self.first * emit[symbols[0]]
-        for t in range(longest):
-            if t:
-                now = (alpha[t - 1] @ self.step) * emit[symbols[t]]
-            scale[t] = now.sum(axis=1, keepdims=True)
-            alpha[t] = now / scale[t]
+        lengths = np.array([len(t) for t in texts])
+        in_text = -(-lengths // run_words)
+        runs = in_text.sum()
+        nth = np.arange(runs) - np.repeat(np.cumsum(in_text) - in_text, in_text)
+        size = np.minimum(run_words, np.repeat(lengths, in_text) - nth * run_words)
+        # place of the t-th symbol of a run: symbols at the same t lie together, longest run first
+        order = np.argsort(-size, kind="stable")
+        rank = np.empty(runs, int)
+        rank[order] = np.arange(runs)
+        active = np.searchsorted(-size[order], -np.arange(size.max()), "left")
+        offset = np.cumsum(active) - active
+        at = offset[np.arange(lengths.sum()) - np.repeat(np.cumsum(size) - size, size)] + np.repeat(rank, size)
+        symbols = np.empty(len(at), int)
+        symbols[at] = np.concatenate(texts)
+        seen = np.ascontiguousarray(self.emit.T)[symbols]
+        times = list(zip(offset.tolist(), active.tolist()))
+
+        enter, leave = self.join_runs(seen, times, np.flatnonzero(np.repeat(in_text > 1, in_text)), nth, size, rank)
+        alpha, scale = np.empty_like(seen), np.empty((len(seen), 1))
+        now = enter[order]
+        for t, (o, n) in enumerate(times):
+            now = (now[:n] @ self.step if t else now) * seen[o:o + n]
+            scale[o:o + n] = now.sum(axis=1, keepdims=True)
+            alpha[o:o + n] = now = now / scale[o:o + n]
+        ends = alpha[offset[size - 1] + rank]
+        beta = (leave / (ends * leave).sum(axis=1, keepdims=True))[order]
         steps = np.zeros((states, states))
-        sums = np.zeros((states, CLASSES + 2))
-        beta = np.ones((len(runs), states))
-        for t in range(longest - 1, -1, -1):
-            gamma = alpha[t] * beta
-            for s in range(states):
-                sums[s] += np.bincount(symbols[t], gamma[:, s], CLASSES + 2)
+        for t in range(len(times) - 1, -1, -1):
+            o, n = times[t]
+            ahead = seen[o:o + n] * beta[:n] / scale[o:o + n]
+            alpha[o:o + n] *= beta[:n]  # from here on the probability of each state
             if t:
-                ahead = emit[symbols[t]] * beta / scale[t]
-                steps += alpha[t - 1].T @ (ahead * (symbols[t] <= CLASSES)[:, None]) * self.step
-                beta = ahead @ self.step.T
-        return np.concatenate([gamma.sum(axis=0), steps.ravel(), sums[:, :-1].ravel()])
+                steps += alpha[times[t - 1][0]:][:n].T @ ahead
+                beta[:n] = ahead @ self.step.T
+        later = np.flatnonzero(nth)
+        steps += ends[later - 1].T @ ahead[rank[later]]
+        emitted = [np.bincount(symbols, alpha[:, s], CLASSES + 1) for s in range(states)]
+        first = alpha[rank[nth == 0]].sum(axis=0)
+        return np.concatenate([first, (steps * self.step).ravel(), *emitted]), np.log10(scale).sum()
+
+    def join_runs(self, seen, times, cut, nth, size, rank):
+        """State probabilities on entering each run, and the weight of what follows by the state it is left in.
+
+        `cut` lists the runs of sequences that have more than one.
+        """
+        import numpy as np
+
+        states = len(self.first)
+        enter, leave = np.tile(self.first, (len(nth), 1)), np.ones((len(nth), states))
+        if not len(cut):
+            return enter, leave
+        cut_order = cut[np.argsort(rank[cut])]
+        places, sizes = rank[cut_order], size[cut_order]
+        through = np.tile(np.eye(states), (len(cut), 1, 1))  # from the state of the first symbol to that of the last
+        for t, (o, _) in enumerate(times):
+            n = np.searchsorted(-sizes, -t, "left")
+            if t:
+                through[:n] = (through[:n].reshape(-1, states) @ self.step).reshape(-1, states, states)
+            through[:n] *= seen[o + places[:n], None]
+            if t % 16 == 15:
+                through[:n] /= through[:n].sum(axis=(1, 2), keepdims=True)
+        through = dict(zip(cut_order.tolist(), through))
+        for r in cut[nth[cut] > 0].tolist():
+            now = enter[r - 1] @ through[r - 1]
+            enter[r] = now / now.sum() @ self.step
+        for r in cut[nth[cut] > 0][::-1].tolist():
+            before = self.step @ (through[r] @ leave[r])
+            leave[r - 1] = before / before.sum()
+        return enter, leave
 
     @classmethod
     def from_counts(cls, counts, states: int) -> StateModel:
@@ -147,46 +197,73 @@ def word_counts(docs: DataFrame, held_words: int = 500_000) -> DataFrame:
         .groupBy(F.col("word").cast("string").alias("word")).agg(F.sum("n").alias("n"))
 
 
-def reestimate(docs: DataFrame, model: StateModel, run_words: int = 100, batch_texts: int = 500) -> StateModel:
-    """One round of Baum-Welch over all texts of `docs`, in runs of at most `run_words` words."""
+def class_sequences(docs: DataFrame) -> DataFrame:
+    """The classes of every text's words and its end, two bytes each: (classes)."""
+
+    def encode(batches):
+        import numpy as np
+        import pyarrow as pa
+
+        classes = EndingClasses()
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([
+                np.array([*[classes[w[-3:]] for w in (text.as_py() or b"").lower().split()], CLASSES], "<u2").tobytes()
+                for text in batch.column(0)], pa.binary())], ["classes"])
+
+    return docs.select(F.col("text").cast("binary")).mapInArrow(encode, "classes binary")
+
+
+def reestimate(sequences: DataFrame, model: StateModel, batch_words: int = 500_000) -> tuple[StateModel, float, float]:
+    """One round of Baum-Welch over whole class sequences.
+
+    Returns the new model, the log10 likelihood of the sequences under the old
+    one, and their number of symbols. Without sequences the model stays.
+    """
     import numpy as np
 
     states = len(model.first)
-    shared = docs.sparkSession.sparkContext.broadcast((model.first, model.step, model.emit))
+    shared = sequences.sparkSession.sparkContext.broadcast((model.first, model.step, model.emit))
 
     def expect(batches):
         import pyarrow as pa
 
-        own, classes, total = StateModel(*shared.value), EndingClasses(), 0
-        for whole in batches:
-            for start in range(0, len(whole), batch_texts):
-                runs = []
-                for text in whole.column(0).slice(start, batch_texts):
-                    symbols = [classes[w[-3:]] for w in (text.as_py() or b"").lower().split()]
-                    symbols.append(CLASSES)
-                    runs += [symbols[i:i + run_words] for i in range(0, len(symbols), run_words)]
-                for i in range(0, len(runs), 5_000):
-                    total = total + own.expected_counts(runs[i:i + 5_000])
+        own, total, fit = StateModel(*shared.value), 0, 0.0
+        for batch in batches:
+            texts, words = [], 0
+            for n, item in enumerate(batch.column(0), 1):
+                texts.append(np.frombuffer(item.as_py(), "<u2"))
+                words += len(texts[-1])
+                if words >= batch_words or n == len(batch):
+                    counts, more = own.expected_counts(texts)
+                    total, fit = total + counts, fit + more
+                    texts, words = [], 0
         if not np.isscalar(total):
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total), dtype=np.int32)), pa.array(total)], ["place", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(-1, len(total), dtype=np.int32)), pa.array(np.append(fit, total))], ["place", "n"])
 
-    counts = np.zeros(states * (states + 1) + states * (CLASSES + 1))
-    for r in docs.select(F.col("text").cast("binary")).mapInArrow(expect, "place int, n double") \
-            .groupBy("place").agg(F.sum("n").alias("n")).collect():  # one row for each parameter
-        counts[r["place"]] = r["n"]
-    return StateModel.from_counts(counts, states)
+    sums = np.zeros(1 + states * (states + 1) + states * (CLASSES + 1))
+    for r in sequences.mapInArrow(expect, "place int, n double").groupBy("place").agg(F.sum("n").alias("n")).collect():  # one row for each parameter
+        sums[r["place"] + 1] = r["n"]
+    fit, counts = sums[0], sums[1:]
+    symbols = counts[states * (states + 1):].sum()
+    return (StateModel.from_counts(counts, states) if symbols else model), fit, symbols
 
 
-def train_states(docs: DataFrame, states: int = 4, first_documents: int = 500, first_rounds: int = 12, rounds: int = 2) -> StateModel:
-    """Baum-Welch: some rounds over about `first_documents` texts to tell the states apart, then rounds over all texts."""
-    share = min(1.0, first_documents / max(1, docs.count()))
-    few = cut_lineage(docs.where(F.pmod(F.xxhash64("doc_id", F.lit(9)), F.lit(1 << 20)) < share * (1 << 20)).select("text"))
+def train_states(docs: DataFrame, states: int = 4, first_part: int = 16, first_rounds: int = 12, least_gain: float = 0.0001) -> StateModel:
+    """Baum-Welch over all texts, until a round raises the log10 likelihood of a token by less than `least_gain`.
+
+    Some rounds over one in `first_part` of the texts tell the states apart before.
+    """
+    sequences = cut_lineage(class_sequences(docs))
+    part = sequences.where(F.pmod(F.xxhash64("classes"), F.lit(first_part)) == 0)
     model = StateModel.start(states)
     for _ in range(first_rounds):
-        model = reestimate(few, model)
-    for _ in range(rounds):
-        model = reestimate(docs, model)
-    return model
+        model, _, _ = reestimate(part, model)
+    before = -float("inf")
+    while True:
+        model, fit, symbols = reestimate(sequences, model)
+        if fit - before <= least_gain * symbols:
+            return model
+        before = fit
 
 
 def frequent_words(counts: DataFrame, most: int) -> dict[bytes, int]:
@@ -262,7 +339,7 @@ def score_texts(docs: DataFrame, training: DataFrame, states: int = 4, memory_wo
                 none = len(rare)
                 at = pa.array([*range(len(batch)), *row], pa.int32())
                 # no word holds a space, so the texts' own rows meet no count, and no key is common
-                keys = [b" %d" % (d or 0) for d in batch.column(0).to_pylist()]
+                keys = [b" %d" % (k if d is None else d) for d, k in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())]
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).take(at), batch.column(1).take(at), pa.array([*keys, *word], pa.binary()),
                     pa.array([0] * len(batch) + list(times), pa.int64()), pa.array([1] * len(batch) + [0] * none, pa.int64()),

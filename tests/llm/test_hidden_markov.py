@@ -34,7 +34,8 @@ def test_forward_recursion_is_exact_and_training_helps():
     assert model.log10_likelihoods(texts) == pytest.approx([math.log10(_likelihood(model, r)) for r in runs])
     before = model.log10_likelihoods(texts).sum()
     for _ in range(6):
-        counts = model.expected_counts(runs)
+        counts, fit = model.expected_counts(runs)
+        assert fit == pytest.approx(before)
         assert counts[:3].sum() == pytest.approx(len(runs))
         assert counts[12:].sum() == pytest.approx(sum(map(len, runs)))
         assert counts[3:12].sum() == pytest.approx(sum(map(len, runs)) - len(runs))
@@ -45,6 +46,51 @@ def test_forward_recursion_is_exact_and_training_helps():
     assert after > hmm.StateModel.start(3).log10_likelihoods(texts).sum() + 100
 
 
+def _uncut_counts(model, symbols):
+    """Expected counts of one sequence by the textbook recursions over all of it."""
+    states, n = len(model.first), len(symbols)
+    alpha, beta = np.empty((n, states)), np.ones((n, states))
+    alpha[0] = model.first * model.emit[:, symbols[0]]
+    for t in range(1, n):
+        alpha[t] = alpha[t - 1] / alpha[t - 1].sum() @ model.step * model.emit[:, symbols[t]]
+    for t in range(n - 2, -1, -1):
+        beta[t] = model.step @ (model.emit[:, symbols[t + 1]] * beta[t + 1])
+        beta[t] /= beta[t].sum()
+    steps, emitted = np.zeros((states, states)), np.zeros((states, hmm.CLASSES + 1))
+    for t in range(n):
+        here = alpha[t] * beta[t]
+        emitted[:, symbols[t]] += here / here.sum()
+        if t == 0:
+            first = here / here.sum()
+        else:
+            pair = alpha[t - 1][:, None] * model.step * model.emit[:, symbols[t]] * beta[t]
+            steps += pair / pair.sum()
+    return np.concatenate([first, steps.ravel(), emitted.ravel()])
+
+
+@pytest.mark.parametrize("run_words", [1, 7, 250])
+def test_cut_texts_count_like_uncut_ones(run_words):
+    rng = np.random.default_rng(5)
+    texts = [np.append(rng.integers(0, 40, n), hmm.CLASSES) for n in (0, 3, 6, 7, 1_000, 13, 249, 250, 2_345)]
+    model = hmm.StateModel.start(3)
+    for _ in range(3):
+        model = hmm.StateModel.from_counts(model.expected_counts(texts)[0], 3)
+    counts, fit = model.expected_counts(texts, run_words)
+    assert counts == pytest.approx(sum(_uncut_counts(model, t) for t in texts), rel=1e-6, abs=1e-9)
+    assert fit == pytest.approx(model.log10_likelihoods(texts).sum())
+
+
+def test_training_reads_every_text_and_ends_when_nothing_is_gained(spark):
+    docs = spark.createDataFrame([(i, "walking home " * (i % 50)) for i in range(300)] + [(None, None)], "doc_id long, text string")
+    sequences = hmm.class_sequences(docs)
+    model = hmm.train_states(docs, states=2)
+    better, before, symbols = hmm.reestimate(sequences, model)
+    assert symbols == pytest.approx(sum(2 * (i % 50) + 1 for i in range(300)) + 1)
+    assert hmm.reestimate(sequences, better)[1] - before <= 0.001 * symbols
+    same, fit, none = hmm.reestimate(sequences.limit(0), model)
+    assert same is model and fit == none == 0
+
+
 def test_classes_agree_between_spark_and_python(spark):
     words = ["a", "ab", "abc", "abcd", "é", "xé", "日本", "the"]
     got = spark.createDataFrame([(w,) for w in words], "w string").select(hmm.ending_class(F.col("w"))).collect()
