@@ -27,6 +27,8 @@ GRAM = 3
 
 
 SEARCHED_ACCOUNT_FIELDS = ["name", "formal_name", "city", "website", "parent_account_name"]
+SEARCHED_CONTACT_FIELDS = ["full_name", "email", "job_title"]
+SEARCHED_PRODUCT_FIELDS = ["name", "pn", "category"]
 
 
 def directory(accounts: DataFrame) -> DataFrame:
@@ -64,8 +66,7 @@ def search_contacts(contacts: DataFrame, query: str | None = None, account: str
     c = contacts.dropDuplicates(["seed_id"])
     cond = F.lit(True)
     if query:
-        cond = cond & (contains_ci("full_name", query) | contains_ci("email", query)
-                       | contains_ci("job_title", query))
+        cond = cond & reduce(or_, [contains_ci(f, query) for f in SEARCHED_CONTACT_FIELDS])
     if account:
         cond = cond & (contains_ci("matched_account", account) | contains_ci("company_name_raw", account))
     company = F.when(present("matched_account"), F.col("matched_account")).otherwise(F.col("company_name_raw"))
@@ -80,7 +81,7 @@ def search_products(products: DataFrame, query: str | None = None, category: str
                     limit: int | None = None) -> DataFrame:
     cond = F.lit(True)
     if query:
-        cond = cond & (contains_ci("name", query) | contains_ci("pn", query) | contains_ci("category", query))
+        cond = cond & reduce(or_, [contains_ci(f, query) for f in SEARCHED_PRODUCT_FIELDS])
     if category:
         cond = cond & contains_ci("category", category)
     cols = [F.col("seed_id")] + [empty_to_null(x).alias(x) for x in ("pn", "name", "category", "structure")] + [

@@ -464,16 +464,34 @@ def search_accounts(spark: SparkSession, base: str, query: str | None = "mill",
     return dirops.search_accounts(accounts, query, account_type, country, state, limit)
 
 
+def _index_batch(rows: DataFrame, fields: list[str], index_root: str, batch: str | None) -> None:
+    search_index.add_batch(rows.where(F.col("load_batch").eqNullSafe(F.lit(batch))), "seed_id", fields, index_root, batch)
+
+
 def index_accounts(spark: SparkSession, base: str, index_root: str, batch: str | None) -> None:
     """Add one batch of accounts to the search index under `index_root`."""
-    rows = Tables(spark, base).accounts(["seed_id", "load_batch", *dirops.SEARCHED_ACCOUNT_FIELDS]) \
-        .where(F.col("load_batch").eqNullSafe(F.lit(batch)))
-    search_index.add_batch(rows, "seed_id", dirops.SEARCHED_ACCOUNT_FIELDS, index_root, batch)
+    _index_batch(Tables(spark, base).accounts(["seed_id", "load_batch", *dirops.SEARCHED_ACCOUNT_FIELDS]),
+                 dirops.SEARCHED_ACCOUNT_FIELDS, index_root, batch)
+
+
+def index_contacts(spark: SparkSession, base: str, index_root: str, batch: str | None) -> None:
+    """Add one batch of contacts to the search index under `index_root`."""
+    _index_batch(Tables(spark, base).contacts(["seed_id", "load_batch", *dirops.SEARCHED_CONTACT_FIELDS]),
+                 dirops.SEARCHED_CONTACT_FIELDS, index_root, batch)
+
+
+def index_products(spark: SparkSession, base: str, index_root: str, batch: str | None) -> None:
+    """Add one batch of products to the search index under `index_root`."""
+    _index_batch(Tables(spark, base).products(["seed_id", "load_batch", *dirops.SEARCHED_PRODUCT_FIELDS]),
+                 dirops.SEARCHED_PRODUCT_FIELDS, index_root, batch)
 
 
 def search_contacts(spark: SparkSession, base: str, query: str | None = "manager",
-                    account: str | None = None, limit: int | None = None) -> DataFrame:
-    return dirops.search_contacts(Tables(spark, base).contacts(), query, account, limit)
+                    account: str | None = None, limit: int | None = None, index_root: str | None = None) -> DataFrame:
+    contacts = Tables(spark, base).contacts()
+    if index_root:
+        contacts = search_index.narrowed(contacts, "seed_id", index_root, query)
+    return dirops.search_contacts(contacts, query, account, limit)
 
 
 SEARCH_CONTACTS_SQL = """
@@ -490,8 +508,11 @@ FROM m ORDER BY seed_id LIMIT 25
 
 
 def search_products(spark: SparkSession, base: str, query: str | None = "dryer",
-                    category: str | None = None, limit: int | None = None) -> DataFrame:
-    return dirops.search_products(Tables(spark, base).products(), query, category, limit)
+                    category: str | None = None, limit: int | None = None, index_root: str | None = None) -> DataFrame:
+    products = Tables(spark, base).products()
+    if index_root:
+        products = search_index.narrowed(products, "seed_id", index_root, query)
+    return dirops.search_products(products, query, category, limit)
 
 
 SEARCH_PRODUCTS_SQL = """

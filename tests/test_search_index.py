@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from crmworks.operators import directory as dirops
@@ -27,6 +28,18 @@ def test_indexed_search_equals_full_scan(spark, oracle_base, tmp_path):
         assert [tuple(r) for r in indexed.orderBy("seed_id").collect()] == [tuple(r) for r in full.orderBy("seed_id").collect()], phrase
 
 
+@pytest.mark.parametrize("table, index, search", [
+    ("contacts", load.index_contacts, load.search_contacts), ("products", load.index_products, load.search_products)])
+def test_indexed_contacts_and_products(spark, oracle_base, tmp_path, table, index, search):
+    rows = getattr(Tables(spark, oracle_base), table)()
+    for r in rows.select("load_batch").distinct().collect():
+        index(spark, oracle_base, str(tmp_path / "index"), r.load_batch)
+    for phrase in ("manager", "DRYER", "an", "no such name"):
+        full, indexed = [search(spark, oracle_base, phrase, limit=200, index_root=root).select("seed_id", "count").collect()
+                         for root in (None, str(tmp_path / "index"))]
+        assert sorted(map(str, indexed)) == sorted(map(str, full)), phrase
+
+
 def test_candidates_hold_every_gram(spark, tmp_path):
     rows = spark.createDataFrame([("1", "Red Elm", None), ("2", "red", " elm"), ("3", "Elm red elm", "x"), ("4", None, "")],
                                  "id string, a string, b string")

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from crmworks.operators import changes as ch
+from crmworks.operators import opportunities as opp
 from crmworks.plans import streams as plans
 from crmworks.streaming import leases
 from crmworks.streaming import pipeline as sp
@@ -97,6 +99,10 @@ def test_feed_stream_equals_batch_across_restart(spark, base, tmp_path):
     last = spark.read.parquet(applier._path("changed", applier.batches()[-1]))
     named = spark.read.parquet(f"{landing}/chunk=002").select("id")
     assert last.join(named, "id", "left_anti").where("created_seq IS NULL").count() == 0  # only touched records are written
+    for field in (None, "stage", "lead"):
+        kept = sorted(map(tuple, applier.totals(field).collect()))
+        recount = opp.totals_by_group(applier.current(), field).drop("rank") if field else opp.opportunity_totals(applier.current())
+        assert kept == [tuple(pytest.approx(v) if isinstance(v, float) else v for v in r) for r in sorted(map(tuple, recount.collect()))]
     events = spark.read.parquet(f"{work}/usage")
     outs = ch.outcomes(ch.fold(docs, feed)).where(F.col("outcome").isin("applied", "created", "deleted"))
     assert events.count() == outs.count()
