@@ -83,6 +83,35 @@ class LanguageModel:
             out.append((best, found.get(best, 0.0), found))
         return out
 
+    def fits(self, texts, room: float = 2.0) -> list[bool]:
+        """Whether the words of each text fit the languages found in it, one or several.
+
+        The mean log-likelihood of a trigram may lie `room` below what the least
+        regular language gives its own texts, and further below in short texts,
+        where it varies more. Texts without a letter fit nothing.
+        """
+        import numpy as np
+
+        grams, firsts, words = word_trigrams(texts)
+        if not len(firsts):
+            return [False] * len(texts)
+        likelihoods = np.add.reduceat(self.log_probs[grams], firsts, axis=0)
+        sizes = np.diff(np.append(firsts, len(grams)))
+        least = (np.exp(self.log_probs) * self.log_probs).sum(axis=0).min() - room
+        out, start = [], 0
+        for n in words:
+            own, size = likelihoods[start:start + n], sizes[start:start + n].sum()
+            start += n
+            if not n:
+                out.append(False)
+                continue
+            shares = language_shares(own)
+            top = own.max(axis=1)
+            mixture = np.exp((own[:, list(shares)] - top[:, None]).astype(np.float64)) @ list(shares.values())
+            found = np.log(np.maximum(mixture, 1e-300)).sum() + top.sum(dtype=np.float64)
+            out.append(bool(found >= size * least - 6 * room * np.sqrt(size)))
+        return out
+
 
 def language_shares(likelihoods, rounds: int = 30) -> dict[int, float]:
     """Languages of one text and their shares, from word log-likelihoods (words x languages).
@@ -198,11 +227,11 @@ def identify(docs: DataFrame, model: LanguageModel, batch_texts: int = 500) -> D
         .mapInArrow(of_batches, "doc_id long, lang_pred string, score double, languages map<string,double>")
 
 
-def with_known_language(docs: DataFrame, least_share: float = 1 / 3, batch_texts: int = 500) -> DataFrame:
-    """Documents that are mostly in one of the labelled languages, with the columns of `docs`.
+def with_known_language(docs: DataFrame, batch_texts: int = 500) -> DataFrame:
+    """Documents written in the labelled languages, one or several, with the columns of `docs`.
 
-    Learns from the labelled rows of `docs`. A document goes if its language is
-    `und` or holds less than `least_share` of its words.
+    Learns from the labelled rows of `docs`. A document goes if it has no letter,
+    or if its words fit no mixture of the learned languages.
     """
     model = train(docs.select("doc_id", "text", "lang"))
     shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.log_probs))
@@ -215,8 +244,7 @@ def with_known_language(docs: DataFrame, least_share: float = 1 / 3, batch_texts
         for whole in batches:
             for start in range(0, len(whole) if own.languages else 0, batch_texts):
                 batch = whole.slice(start, batch_texts)
-                found = own.predict(batch.column(text).to_pylist())
-                yield batch.filter(pa.array([lang != UNDETERMINED and share >= least_share for lang, share, _ in found]))
+                yield batch.filter(pa.array(own.fits(batch.column(text).to_pylist()), pa.bool_()))
 
     return docs.mapInArrow(kept, docs.schema)
 

@@ -54,6 +54,18 @@ def test_filter_keeps_columns_and_clean_rows(spark, documents):
     assert kept.count() >= 0.99 * documents.where("text rlike '[A-Za-z]'").count()
 
 
+def test_filter_keeps_mixtures_and_drops_other_languages(spark, documents):
+    """The odd texts are put together for the test: one in four languages, one in none, one that is very short."""
+    texts = {r.lang: r.text for r in documents.where("length(text) > 900").dropDuplicates(["lang"]).collect() if r.lang}
+    assert len(texts) >= 4
+    four = " ".join(" ".join(t.split()[:100]) for t in list(texts.values())[:4])
+    rng = np.random.default_rng(2)
+    none = " ".join("".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), 6)) for _ in range(300))
+    odd = spark.createDataFrame([(-1, four), (-2, none), (-3, "Okay"), (-4, None), (-5, "12 %")], "doc_id long, text string")
+    kept = language.with_known_language(documents.unionByName(odd, allowMissingColumns=True)).where("doc_id < 0")
+    assert {r.doc_id for r in kept.collect()} == {-1, -3}
+
+
 def test_penalty_rejects_a_language_without_own_words():
     rng = np.random.default_rng(1)
     words = np.column_stack([rng.normal(-10, 1, 500), rng.normal(-20, 1, 500), rng.normal(-10.5, 1, 500) - 5])
