@@ -3,7 +3,7 @@
 Linking tries three tiers of equi-joins on normalised keys (site id, account
 name or alias plus city, exact location) and keeps the best tier per record;
 no record is compared with every account. Deleting an account with all its
-descendants walks the child links breadth first, one join per level.
+descendants looks up the lines of parents, twice as far in every round.
 """
 
 from __future__ import annotations
@@ -171,26 +171,44 @@ def merge_accounts(clusters: DataFrame, accounts: DataFrame, links: DataFrame) -
 
 
 def descendants(edges: DataFrame, roots: DataFrame) -> DataFrame:
-    """(seed_id, depth): the roots (depth 0) and everything below them, fewest steps first.
-
-    Breadth first: each round joins the newest level to the child links and
-    drops what was already reached, so cycles end the walk.
+    """(seed_id, depth): the roots (depth 0) and everything below them, with the fewest steps down to it.
+
+    `edges` has each account once for each of its parents. Every account looks up
+    its line of single parents for the first stop, a root or an account with
+    several parents, and doubles its reach in each round, so that rounds grow
+    with the logarithm of the depth. Once a round finds no new stop, as in a
+    cycle without one, no later round does. Depths then pass along the few
+    accounts with several parents.
     """
-    seen = cut_lineage(roots.select("seed_id", F.lit(0).cast("long").alias("depth")).distinct())
-    frontier = seen
-    level = 0
+    depths = cut_lineage(roots.select("seed_id", F.lit(0).cast("long").alias("depth")).distinct())
+    parents = edges.where("seed_id IS NOT NULL AND parent IS NOT NULL").join(depths, "seed_id", "left_anti") \
+        .groupBy("seed_id").agg(F.count_distinct("parent").alias("n"), F.min("parent").alias("up"))
+    parents = cut_lineage(parents)
+    forks = parents.where("n > 1").select("seed_id")
+    found = depths.select("seed_id").unionByName(forks).select("seed_id", F.col("seed_id").alias("stop"), F.lit(0).cast("long").alias("steps"))
+    open_lines = parents.where("n = 1").select("seed_id", "up")
+    reach = 1
+    while True:
+        above = found.unionByName(open_lines, allowMissingColumns=True).withColumnsRenamed({"up": "next", "seed_id": "up"})
+        moved = cut_lineage(open_lines.join(above, "up").select(
+            "seed_id", F.col("next").alias("up"), "stop", (F.col("steps") + reach).alias("steps")))
+        new = moved.where("stop IS NOT NULL").drop("up")
+        if new.isEmpty():
+            break
+        found, open_lines, reach = found.unionByName(new), moved.where("stop IS NULL").select("seed_id", "up"), 2 * reach
+
+    stops = found.withColumnRenamed("seed_id", "parent")
+    ways = cut_lineage(edges.join(forks, "seed_id", "left_semi").join(stops, "parent")
+                       .groupBy("seed_id", "stop").agg((F.min("steps") + 1).alias("steps")))
+    newest = depths
     while True:
-        level += 1
-        nxt = (edges.join(frontier.select(F.col("seed_id").alias("parent")), "parent")
-               .select("seed_id").distinct()
-               .join(seen.select("seed_id"), "seed_id", "left_anti")
-               .withColumn("depth", F.lit(level).cast("long")))
-        nxt = cut_lineage(nxt)  # each level is written once; the levels together are the result
-        if nxt.limit(1).count() == 0:
+        offers = ways.join(newest.withColumnRenamed("seed_id", "stop"), "stop").groupBy("seed_id").agg(F.min(F.col("depth") + F.col("steps")).alias("depth"))
+        newest = cut_lineage(offers.join(depths.withColumnRenamed("depth", "known"), "seed_id", "left")
+                             .where("known IS NULL OR depth < known").select("seed_id", "depth"))
+        if newest.isEmpty():
             break
-        seen = seen.unionByName(nxt)
-        frontier = nxt
-    return seen
+        depths = cut_lineage(depths.unionByName(newest).groupBy("seed_id").agg(F.min("depth").alias("depth")))
+    return found.join(depths.withColumnRenamed("seed_id", "stop"), "stop").select("seed_id", (F.col("depth") + F.col("steps")).alias("depth"))
 
 
 def delete_accounts(accounts: DataFrame, links: DataFrame, ids: DataFrame) -> DataFrame:
