@@ -1,6 +1,6 @@
 """Approximate nearest neighbours with a hierarchical k-means tree.
 
-The tree is fitted on a bounded sample; every vector is filed in a leaf. A query
+The tree is fitted on a sample; every vector is filed in a leaf. A query
 walks the tree best bin first: a priority queue holds the branches seen so far,
 and the one with the nearest centre is opened next. How many leaves a query
 visits is calibrated on sampled queries, whose true neighbours among all
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crmworks.llm.vector_search import arrange_shelves, matrix, most_copies, sample_vectors, search_shelves, valid_vectors
+from crmworks.llm.vector_search import arrange_shelves, distinct_queries, matrix, most_copies, sample_vectors, search_shelves, valid_vectors
 from crmworks.session import cut_lineage
 from crmworks.sources.tables import read_table
 
@@ -86,7 +86,7 @@ class KMeansTree:
                     heappush(queue, (distance, child))
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, recall: float = 0.96, sample_rows: int = 20_000,
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, recall: float = 0.96, sample_rows: int = 20_000, per_root: int = 60,
                        calibration_queries: int = 300) -> DataFrame:
     """The `k` nearest rows found for each query: (query_id, rank, vec_id, score).
 
@@ -94,11 +94,13 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, reca
     them; a query's own vec_id is no candidate. `score` is the Euclidean distance
     in double precision; ties go to the smaller vec_id. A query always visits
     enough leaves for `k` candidates, so small tables return all there are.
-    The tree is fitted on about `sample_rows` vectors and the visits on about
-    `calibration_queries` of them; all rows are filed and searched.
+    The tree is fitted on about `sample_rows` vectors, or `per_root` times the
+    square root of their number if that is more, so that leaves grow in number
+    and not only in size. Visits are calibrated on about `calibration_queries`
+    of the sample; all rows are filed and searched.
     """
     spark = vectors.sparkSession
-    ids, sample = sample_vectors(vectors, sample_rows)
+    ids, sample = sample_vectors(vectors, sample_rows, per_root)
     if not len(ids):
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     tree = spark.sparkContext.broadcast(KMeansTree(sample).__dict__)
@@ -143,7 +145,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, reca
                                                 (pa.int64(), pa.list_(pa.float32()), pa.int32(), pa.list_(pa.int32())))],
                 ["query_id", "query", "shelf", "cells"])
 
-    visits = queries.select("vec_id", "vector").dropDuplicates(["vec_id"]) \
+    visits = distinct_queries(queries) \
         .mapInArrow(visit, "query_id long, query array<float>, shelf int, cells array<int>")
     return search_shelves(placed, cut_lineage(visits), shelves, k, distances, False, "double")
 
@@ -181,6 +183,9 @@ def _calibrate(placed: DataFrame, tree: KMeansTree, ids, sample, k: int, recall:
 
 
 def embedding_neighbours(spark: SparkSession, base: str) -> DataFrame:
-    """Ten nearest embeddings of every hundredth one, by Euclidean distance."""
+    """Ten nearest embeddings of every hundredth one, by Euclidean distance.
+
+    Vectors of another length than most have no distance to them and take no part.
+    """
     vectors = valid_vectors(read_table(spark, base, "embeddings", ["vec_id", "embedding"]), "embedding", allow_zero=False)
     return nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))

@@ -4,7 +4,8 @@ Vectors lie in cells (leaves of a tree, or rings around pivots). Neighbouring
 cells share a shelf of a few thousand vectors; a shelf with more, such as that
 of a vector repeated millions of times, is split. A query goes to the shelves
 that hold its cells, finds its best there, and the best of all shelves are
-ranked.
+ranked. A shelf's vectors are sent once, and once more only for every further
+2,000 queries that come to this shelf.
 """
 
 from __future__ import annotations
@@ -43,9 +44,19 @@ def matrix(column):
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
-def sample_vectors(vectors: DataFrame, most: int):
-    """About `most` vectors, chosen by a hash of vec_id, as ids and a matrix; all, if there are fewer."""
+def distinct_queries(queries: DataFrame) -> DataFrame:
+    """One row for each vec_id; of several vectors, the smallest by its components in order."""
+    return queries.groupBy("vec_id").agg(F.min("vector").alias("vector"))
+
+
+def sample_vectors(vectors: DataFrame, least: int, per_root: int = 0):
+    """A sample chosen by a hash of vec_id, as ids and a matrix.
+
+    It has about `least` vectors or `per_root` times the square root of the
+    number of all, whichever is more; all, if there are fewer.
+    """
     count = vectors.count()
+    most = max(least, int(per_root * count ** 0.5))
     if count > most:
         share = int((1 << 20) * most / count)
         vectors = vectors.where(F.pmod(F.xxhash64("vec_id", F.lit(5)), F.lit(1 << 20)) < share)
@@ -73,6 +84,27 @@ def most_copies(placed: DataFrame, queries: DataFrame) -> int:
     return counts.join(queries.select("vec_id").distinct(), "vec_id", "left_semi").agg(F.max("n")).first()[0] or 0
 
 
+def share_out(placed: DataFrame, visits: DataFrame, shelves: tuple[list[int], list[int]]) -> tuple[DataFrame, DataFrame]:
+    """Vectors and visits, each with the shelf, split and part in which they meet.
+
+    A shelf has a part for every `QUERY_ROWS` queries that come to it; vectors of
+    shelves without queries are left out.
+    """
+    spark = placed.sparkSession
+    shelf_of, splits = shelves
+    layout = spark.createDataFrame(  # one row for each cell of the index, which the driver has built
+        [(cell, shelf, splits[shelf]) for cell, shelf in enumerate(shelf_of)] or [(0, 0, 1)], "cell int, shelf int, splits int")
+    parts = visits.groupBy("shelf").agg(F.ceil(F.count(F.lit(1)) / QUERY_ROWS).cast("int").alias("parts"))
+    layout = F.broadcast(layout.join(parts, "shelf"))  # shelves without queries stay out
+    rows = (placed.join(layout, "cell")
+            .select("shelf", F.pmod(F.xxhash64("vec_id"), F.col("splits")).cast("int").alias("split"),
+                    F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "cell", "vec_id", "vector"))
+    tasks = (visits.join(F.broadcast(layout.select("shelf", "splits", "parts").distinct()), "shelf")
+             .select("shelf", F.explode(F.sequence(F.lit(0), F.col("splits") - 1)).alias("split"),
+                     F.pmod(F.xxhash64("query_id"), F.col("parts")).cast("int").alias("part"), "query_id", "query", "cells"))
+    return rows, tasks
+
+
 def search_shelves(placed: DataFrame, visits: DataFrame, shelves: tuple[list[int], list[int]], k: int,
                    scores, largest: bool, score_type: str) -> DataFrame:
     """The `k` best rows of each query: (query_id, rank, vec_id, score).
@@ -82,17 +114,7 @@ def search_shelves(placed: DataFrame, visits: DataFrame, shelves: tuple[list[int
     score for each row of a matrix. The query's own vec_id is left out; ties go
     to the smaller vec_id.
     """
-    spark = placed.sparkSession
-    shelf_of, splits = shelves
-    layout = F.broadcast(spark.createDataFrame(  # one row for each cell, whose number is a parameter
-        [(cell, shelf, splits[shelf]) for cell, shelf in enumerate(shelf_of)] or [(0, 0, 1)], "cell int, shelf int, splits int"))
-    groups = max(1, -(-visits.select("query_id").distinct().count() // QUERY_ROWS))
-    rows = (placed.join(layout, "cell")
-            .select("shelf", F.pmod(F.xxhash64("vec_id"), F.col("splits")).cast("int").alias("split"),
-                    F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("part"), "cell", "vec_id", "vector"))
-    tasks = (visits.join(F.broadcast(layout.select("shelf", "splits").distinct()), "shelf")
-             .select("shelf", F.explode(F.sequence(F.lit(0), F.col("splits") - 1)).alias("split"),
-                     F.pmod(F.xxhash64("query_id"), F.lit(groups)).cast("int").alias("part"), "query_id", "query", "cells"))
+    rows, tasks = share_out(placed, visits, shelves)
 
     def best(data, queries):
         import numpy as np

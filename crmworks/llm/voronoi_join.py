@@ -7,8 +7,8 @@ d between query and vector, their inner product is (|q|^2 + |x|^2 - d^2) / 2,
 and the triangle inequality over the pivot bounds d from both sides. The
 summaries thus give each query a score that its k best reach, and every ring
 the most that it can offer. A query is sent only to rings that can reach its
-score. Queries are the smaller side, so they are replicated, and vectors move
-once.
+score. Queries are the smaller side, so they are replicated; vectors move once,
+and not at all if no query can need them.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crmworks.llm.vector_search import arrange_shelves, matrix, most_copies, sample_vectors, search_shelves, valid_vectors
+from crmworks.llm.vector_search import arrange_shelves, distinct_queries, matrix, most_copies, sample_vectors, search_shelves, valid_vectors
 from crmworks.session import cut_lineage
 from crmworks.sources.tables import read_table
 
@@ -142,12 +142,15 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 10, pivo
                                                 (pa.int64(), pa.list_(pa.float32()), pa.int32(), pa.list_(pa.int32())))],
                 ["query_id", "query", "shelf", "cells"])
 
-    visits = queries.select("vec_id", "vector").dropDuplicates(["vec_id"]) \
+    visits = distinct_queries(queries) \
         .mapInArrow(visit, "query_id long, query array<float>, shelf int, cells array<int>")
     return search_shelves(placed, cut_lineage(visits), shelves, k, inner_products, True, "long")
 
 
 def embedding_matches(spark: SparkSession, base: str) -> DataFrame:
-    """Ten embeddings with the highest inner product for every hundredth one."""
+    """Ten embeddings with the highest inner product for every hundredth one.
+
+    Vectors of another length than most have no inner product with them and take no part.
+    """
     vectors = valid_vectors(read_table(spark, base, "embeddings", ["vec_id", "embedding"]), "embedding", allow_zero=True)
     return top_inner_products(vectors, vectors.where("vec_id % 100 = 0"))

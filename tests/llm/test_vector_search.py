@@ -77,6 +77,27 @@ def test_hot_shelves_are_split_without_changing_results(spark, monkeypatch):
     assert sorted(map(tuple, voronoi_join.top_inner_products(vectors, queries).collect())) == want
 
 
+def test_vectors_are_copied_for_the_queries_of_their_own_shelf_only(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "QUERY_ROWS", 20)
+    placed = spark.createDataFrame([(i % 10, i, [1.0]) for i in range(100)], "cell int, vec_id long, vector array<float>")
+    shelves = (list(range(10)), [1] * 10)
+
+    def sent(queries, shelf_of):
+        visits = spark.createDataFrame([(i, [1.0], shelf_of(i), [shelf_of(i)]) for i in range(queries)],
+                                       "query_id long, query array<float>, shelf int, cells array<int>")
+        rows, tasks = vector_search.share_out(placed, visits, shelves)
+        assert tasks.count() == queries
+        return {r.shelf: r["count"] for r in rows.groupBy("shelf").count().collect()}
+
+    assert sent(10, lambda i: i % 10) == sent(200, lambda i: i % 10) == dict.fromkeys(range(10), 10)
+    assert sent(49, lambda i: 9 if i < 41 else i - 41) == {**dict.fromkeys(range(8), 10), 9: 30}
+
+
+def test_repeated_query_id_takes_smallest_vector(spark):
+    rows = spark.createDataFrame([(1, [2.0, 0.0]), (1, [1.0, 5.0]), (1, [1.0, 7.0]), (2, [3.0, 3.0])], "vec_id long, vector array<float>")
+    assert sorted((r.vec_id, r.vector) for r in vector_search.distinct_queries(rows).collect()) == [(1, [1.0, 5.0]), (2, [3.0, 3.0])]
+
+
 @pytest.mark.parametrize("search", [nearest_tree.nearest_neighbours, voronoi_join.top_inner_products])
 def test_small_and_empty_tables(spark, search):
     few = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [0.0, 1.0]), (2, [0.0, 1.0])], "vec_id long, vector array<float>")
