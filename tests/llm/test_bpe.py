@@ -38,6 +38,13 @@ def test_generated_texts_match_library(text):
     assert _ids(text) == LIBRARY.encode_ordinary(text)
 
 
+def test_every_code_point_is_cut_as_in_library():
+    """Each character stands between a letter and a digit, so that its class decides the cuts."""
+    for start in range(0, 0x110000, 0x4000):
+        text = " ".join(f"a{chr(c)}1{chr(c)}" for c in range(start, start + 0x4000) if not 0xD800 <= c < 0xE000)
+        assert _ids(text) == LIBRARY.encode_ordinary(text), hex(start)
+
+
 def test_forgetting_pieces_changes_nothing():
     small = bpe.PieceEncoder(RANKS, remembered=3)
     texts = [" ".join(["one two", str(i), "three four"]) for i in range(20)]
