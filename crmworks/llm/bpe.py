@@ -5,7 +5,7 @@ All new pieces stand one after another as a chain of symbols, with an inverted
 index from adjacent pair to its positions. Pairs are merged in rank order, each
 at all its positions, and only the pairs beside a merged position are filed
 anew. Encoded pieces are remembered as long as the worker process lives, up to
-a fixed number.
+a fixed number; long ones are not, so that memory is bounded.
 """
 
 from __future__ import annotations
@@ -45,6 +45,8 @@ CHUNK_PATTERN = rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
+#: Characters of the longest run between white space that is remembered.
+LONGEST_KEPT = 64
 
 #: Bits of a token id in the key of a pair, and the mark between pieces, which is no id.
 ID_BITS = 20
@@ -145,7 +147,11 @@ class PieceEncoder:
         for chunk, own in parts.items():
             if chunk not in known:
                 known[chunk] = b"".join([ids[p] if p in ids else known[p] for p in own])
-        return [b"".join([known[c] for c in chunks]) for chunks in texts]
+        encoded = [b"".join([known[c] for c in chunks]) for chunks in texts]
+        for chunk in parts:
+            if len(chunk) > LONGEST_KEPT:
+                del known[chunk]
+        return encoded
 
 
 def load_ranks(path: str) -> dict[bytes, int]:

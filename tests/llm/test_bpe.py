@@ -51,6 +51,13 @@ def test_forgetting_pieces_changes_nothing():
     assert [small.encode([t])[0] for t in texts] == ENCODER.encode(texts)
 
 
+def test_long_runs_are_not_remembered():
+    encoder = bpe.PieceEncoder(RANKS)
+    texts = ["short " + "字" * 500 + " " + "ab1" * 200, "字" * 500]
+    assert encoder.encode(texts) == encoder.encode(texts) == ENCODER.encode(texts)
+    assert max(map(len, encoder.known)) <= bpe.LONGEST_KEPT
+
+
 def test_digests_of_rows(spark):
     rows = [(i, t, "x") for i, t in enumerate([*ODD_TEXTS, None])] + [(0, "", "x"), (None, "no id", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, token_ids string")
