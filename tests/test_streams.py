@@ -121,3 +121,12 @@ def test_usage_log_holds_every_client_row_once(spark, base):
     client = log.where("source = 'client'")
     assert client.count() == spark.read.parquet(f"{base}/usage_log.parquet").count()
     assert client.select("seq").distinct().count() == client.count()
+
+
+def test_small_files_share_a_micro_batch(spark, base, tmp_path):
+    """A table of many small files is not read one file at a time."""
+    spark.read.parquet(f"{base}/usage_log.parquet").repartition(6).write.parquet(str(tmp_path / "usage_log.parquet"))
+    work = str(tmp_path / "work")
+    days = plans.usage_by_user_day(spark, str(tmp_path), work)
+    assert_matches_sql(days, base, plans.USAGE_BY_USER_DAY_SQL)
+    assert len(list((tmp_path / "work" / "result").glob("batch=*"))) == 1
