@@ -1,11 +1,13 @@
 """Byte-level BPE encoding and decoding by replaying merges over a vocabulary of pieces.
 
 Texts are cut into pieces, and each different piece of a batch is encoded once.
-All new pieces stand one after another as a chain of symbols, with an inverted
-index from adjacent pair to its positions. Pairs are merged in rank order, each
-at all its positions, and only the pairs beside a merged position are filed
-anew. Encoded pieces are remembered as long as the worker process lives, up to
-a fixed number; long ones are not, so that memory is bounded.
+All new pieces stand one after another as a chain of symbols. Short ones take
+their merges together: every round merges the pair of lowest rank of each piece,
+for all pieces at once. Long ones would need too many rounds; their chain has an
+inverted index from adjacent pair to its positions. Pairs are merged in rank
+order, each at all its positions, and only the pairs beside a merged position are
+filed anew. Encoded pieces are remembered as long as the worker process lives, up
+to a fixed number; long ones are not, so that memory is bounded.
 """
 
 from __future__ import annotations
@@ -48,10 +50,16 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Characters of the longest run between white space that is remembered.
 LONGEST_KEPT = 64
 
+#: Bytes of the longest piece whose merges are replayed in rounds.
+LONGEST_IN_ROUNDS = 64
+
 #: Bits of a token id in the key of a pair, and the mark between pieces, which is no id.
 ID_BITS = 20
 EDGE = (1 << ID_BITS) - 1
 
+#: Rank of a pair that is no token.
+NEVER = 1 << ID_BITS
+
 
 class PieceEncoder:
     """Token ids of texts under given merge ranks (token bytes to id)."""
@@ -59,6 +67,7 @@ class PieceEncoder:
     def __init__(self, ranks: dict[bytes, int], remembered: int = 700_000):
         import re
 
+        import numpy as np
         import regex
 
         self.remembered = remembered
@@ -69,10 +78,67 @@ class PieceEncoder:
         #: Rank, and so id, of every pair of tokens that together are a token.
         self.merged = {ranks[t[:i]] << ID_BITS | ranks[t[i:]]: rank for t, rank in ranks.items()
                        for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks}
+        #: The same as sorted arrays, with a last pair that no other exceeds.
+        self.pairs = np.array([*sorted(self.merged), 1 << 2 * ID_BITS], np.int64)
+        self.pair_ranks = np.array([*(self.merged[p] for p in self.pairs[:-1].tolist()), NEVER], np.int64)
+        of_bytes = np.array(self.single, np.int64)
+        #: Rank of every pair of bytes.
+        self.byte_ranks = self.ranks_of(of_bytes[:, None], of_bytes[None, :]).ravel()
+
+    def ranks_of(self, left, right):
+        """Rank of each pair of ids; NEVER if the two are no token together."""
+        import numpy as np
+
+        pairs = left << ID_BITS | right
+        at = np.searchsorted(self.pairs, pairs)
+        return np.where(self.pairs[at] == pairs, self.pair_ranks[at], NEVER)
+
+    def merge_in_rounds(self, pieces: list[bytes]) -> list[bytes]:
+        """Merge the first pair of lowest rank of every piece, until none is left; ids as little-endian 32-bit integers."""
+        import numpy as np
+
+        out = [b""] * len(pieces)
+        numbers = np.arange(len(pieces))
+        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        chain = np.frombuffer(b"".join(pieces), np.uint8).astype(np.int64)
+        ranks = np.full(len(chain), NEVER)  # of each symbol with the next one of its piece
+        ranks[:-1] = self.byte_ranks[chain[:-1] << 8 | chain[1:]]
+        chain = np.array(self.single, np.int64)[chain]
+        ranks[np.cumsum(lengths) - 1] = NEVER
+        while len(numbers):
+            ends = np.cumsum(lengths)
+            first = np.minimum.reduceat(ranks << 32 | np.arange(len(ranks)), ends - lengths)
+            open_ = first >> 32 < NEVER
+            if not open_.all():
+                inside = np.repeat(open_, lengths)
+                ids, highs = chain[~inside].astype("<i4").tobytes(), 4 * np.cumsum(lengths[~open_])
+                low = 0
+                for number, high in zip(numbers[~open_].tolist(), highs.tolist()):
+                    out[number] = ids[low:high]
+                    low = high
+                first = (first & 0xFFFFFFFF) - np.cumsum(np.where(open_, 0, lengths))
+                first, numbers, lengths, chain, ranks = first[open_], numbers[open_], lengths[open_], chain[inside], ranks[inside]
+                if not len(numbers):
+                    break
+            else:
+                first &= 0xFFFFFFFF
+            chain[first] = ranks[first]  # a token's rank is its id
+            stays = np.ones(len(chain), bool)
+            stays[first + 1] = False
+            chain, ranks = chain[stays], ranks[stays]
+            first -= np.arange(len(first))  # one symbol went from every piece before
+            lengths -= 1
+            ends = np.cumsum(lengths)
+            after, before = first[first < ends - 1], first[first > ends - lengths]
+            ranks[first] = NEVER
+            ranks[after] = self.ranks_of(chain[after], chain[after + 1])
+            ranks[before - 1] = self.ranks_of(chain[before - 1], chain[before])
+        return out
 
-    def merge(self, pieces: list[bytes]) -> list[list[int]]:
-        """Replay the merges over all `pieces` together; one list of ids for each."""
+    def merge(self, pieces: list[bytes]) -> list[bytes]:
+        """Replay the merges over all `pieces` together, from an index of pairs; ids as little-endian 32-bit integers."""
         from heapq import heapify, heappop, heappush
+        from itertools import pairwise
 
         import numpy as np
 
@@ -123,27 +189,27 @@ class PieceEncoder:
                         places[pair] = positions[n + 1:]
                         heappush(queue, (merged, pair))
                     break
-        out = []
-        for i in starts.tolist():
-            ids = []
-            while symbols[i] != EDGE:
-                ids.append(symbols[i])
-                i = after[i]
-            out.append(ids)
-        return out
+        left_over = np.array(symbols, "<i4")
+        left_over = left_over[left_over >= 0]
+        edges = (4 * np.flatnonzero(left_over == EDGE)).tolist()
+        ids = left_over.tobytes()
+        return [ids[low + 4:high] for low, high in pairwise(edges)]
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         """Ids of every text as little-endian 32-bit integers."""
-        import struct
-
         texts = [self.chunks_of(t) for t in texts]
         every = set().union(*texts)
         if len(self.known) + len(every) > self.remembered:
             self.known = {}
         known = self.known
-        parts = {chunk: self.pieces_of(chunk) for chunk in every if chunk not in known}
-        pieces = list({p for own in parts.values() for p in own if p not in known})
-        ids = {p: struct.pack(f"<{len(x)}i", *x) for p, x in zip(pieces, self.merge([p.encode() for p in pieces]))}
+        parts = {chunk: [chunk] if chunk.isascii() and chunk.removeprefix(" ").isalpha() else self.pieces_of(chunk)
+                 for chunk in every.difference(known)}
+        pieces = {p: p.encode() for p in {p for own in parts.values() for p in own}.difference(known)}
+        ids = {}
+        for merged, chosen in ((self.merge_in_rounds, [p for p, raw in pieces.items() if len(raw) <= LONGEST_IN_ROUNDS]),
+                               (self.merge, [p for p, raw in pieces.items() if len(raw) > LONGEST_IN_ROUNDS])):
+            if chosen:
+                ids.update(zip(chosen, merged([pieces[p] for p in chosen])))
         for chunk, own in parts.items():
             if chunk not in known:
                 known[chunk] = b"".join([ids[p] if p in ids else known[p] for p in own])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 
 import pytest
 import tiktoken
@@ -13,6 +14,7 @@ from hypothesis import strategies as st
 from crmworks.llm import bpe
 
 RANKS = bpe.load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANK_FILE))
+TOKENS = {i: token for token, i in RANKS.items()}
 #: The published split pattern of the rank file.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LIBRARY = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=RANKS, special_tokens={})
@@ -45,6 +47,16 @@ def test_every_code_point_is_cut_as_in_library():
         assert _ids(text) == LIBRARY.encode_ordinary(text), hex(start)
 
 
+def test_merging_in_rounds_equals_index_of_pairs():
+    """Also for pieces whose merges end in different rounds."""
+    draw = random.Random(4)
+    pieces = ["".join(draw.choices("aeinorsthdl é日", k=draw.randrange(1, 40))).encode() for _ in range(3000)]
+    got = ENCODER.merge_in_rounds(pieces)
+    assert got == ENCODER.merge(pieces)
+    for piece, ids in zip(pieces[:300], got):
+        assert b"".join(TOKENS[int.from_bytes(ids[i:i + 4], "little")] for i in range(0, len(ids), 4)) == piece
+
+
 def test_forgetting_pieces_changes_nothing():
     small = bpe.PieceEncoder(RANKS, remembered=3)
     texts = [" ".join(["one two", str(i), "three four"]) for i in range(20)]
