@@ -9,9 +9,10 @@ proposals turns out to be frequent, phrases built on it have not been counted
 yet; they are counted in a further pass, and so on until nothing new is found.
 The sample therefore decides how much is counted when, never the result.
 
-Tasks look parts up in a bitmap of fixed size. Different parts may share a bit,
-which adds phrases to count and loses none. These passes count hashes of
-phrases; the words of a phrase are only written out for those that are frequent.
+Tasks look parts up in a bitmap. Different parts may share a bit, which adds
+phrases to count and loses none. These passes count hashes of phrases, which
+travel as packed arrays, one for each range of hashes; the words of a phrase are
+only written out for those that are frequent.
 """
 
 from __future__ import annotations
@@ -28,6 +29,12 @@ from crmworks.session import cut_lineage
 #: Bytes of text that a task counts at once.
 CHUNK_BYTES = 2 << 20
 
+#: Hashes are counted in 2^RANGE_BITS ranges; within one, their next 32 bits tell them apart.
+RANGE_BITS = 11
+
+#: Hashes that a task sums up at once, or those of one range if they are more.
+HASHES_AT_ONCE = 1 << 20
+
 #: A piece ends at any of these; a word ends there and at a space or tab.
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 
@@ -162,23 +169,15 @@ def named_counts(chunk: bytes, lang: str, longest: int, wanted):
         yield i + 1, pc.binary_join_element_wise(*own, b" "), n
 
 
-def _counted(docs: DataFrame, count, key: str) -> DataFrame:
-    """Sum what `count` finds in the chunks of `docs` (text, lang), as (lang, words, `key`, n)."""
+def _over_chunks(docs: DataFrame, found, schema: str) -> DataFrame:
+    """The record batches that `found` makes of each chunk of `docs` (text, lang) and its language."""
     def of_batches(batches):
-        import pyarrow as pa
-        import pyarrow.compute as pc
-
-        kind = pa.int64() if key == "hash" else pa.string()
         texts, waiting = defaultdict(list), 0
 
-        def counts():
+        def results():
             for lang, own in texts.items():
                 for chunk in chunks_of(own):
-                    for words, found, n in count(chunk, lang):
-                        found = pa.array(found.view("int64")) if key == "hash" else pc.cast(found, kind)
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.repeat(lang, len(n)), pa.repeat(pa.scalar(words, pa.int32()), len(n)), found, pa.array(n)],
-                            ["lang", "words", key, "n"])
+                    yield from found(chunk, lang)
             texts.clear()
 
         for whole in batches:
@@ -188,34 +187,115 @@ def _counted(docs: DataFrame, count, key: str) -> DataFrame:
                     texts[lang].append(text)
                     waiting += len(text)
                 if waiting >= CHUNK_BYTES:
-                    yield from counts()
+                    yield from results()
                     waiting = 0
-        yield from counts()
+        yield from results()
 
     rows = docs.select(F.coalesce(F.col("text").cast("binary"), F.lit(b"")), F.coalesce("lang", F.lit("und")))
-    found = rows.mapInArrow(of_batches, f"lang string, words int, {key} {'long' if key == 'hash' else 'string'}, n long")
-    # a hash covers its language
-    return found.groupBy(*(["words", "hash"] if key == "hash" else ["lang", "words", key])).agg(F.sum("n").alias("n"))
+    return rows.mapInArrow(of_batches, schema)
 
 
-def hash_bitmap(hashes: DataFrame, bits: int):
-    """Bitmap with the bit of every value of `hash` set.
+def packed_counts(hashes, n, least: int):
+    """Sorted `hashes` with their counts, as (range, 32 bits of each hash, counts), one row for each range.
 
-    Bits are gathered into bytes on the executors; at most 2^(bits - 3) of them
-    reach the driver, whatever the number of phrases.
+    Counts end at `least`: a sum reaches it with them if it does without.
     """
     import numpy as np
+    import pyarrow as pa
 
-    slot = F.shiftrightunsigned("hash", 64 - bits)
-    found = (hashes.groupBy(F.shiftright(slot, 3).alias("byte"))
-             .agg(F.bit_or(F.expr(f"shiftleft(1, cast(shiftrightunsigned(hash, {64 - bits}) & 7 AS int))")).alias("bits")).toArrow())
-    bitmap = np.zeros(1 << (bits - 3), np.uint8)
-    bitmap[found.column("byte").to_numpy()] = found.column("bits").to_numpy()
-    return bitmap
+    ranges = (hashes >> np.uint64(64 - RANGE_BITS)).astype(np.int32)
+    kinds, firsts = np.unique(ranges, return_index=True)
+    ends = np.append(firsts, len(hashes))
+    bits = (hashes >> np.uint64(32 - RANGE_BITS)).astype("<u4")
+    n = np.minimum(n, least).astype(np.min_scalar_type(least))
+
+    def cut(values):
+        offsets = pa.py_buffer((ends * values.itemsize).astype(np.int32))
+        return pa.Array.from_buffers(pa.binary(), len(kinds), [None, offsets, pa.py_buffer(values)])
+
+    return pa.array(kinds), cut(bits), cut(n)
+
+
+def frequent_bitmaps(docs: DataFrame, count, least: int, longest: int, bits: int):
+    """Bitmaps of the phrases that `count` finds at least `least` times: all, and those of fewer than `longest` words.
+
+    The driver receives their parts, one for each range of hashes, so at most
+    two bitmaps whatever the number of phrases.
+    """
+    import numpy as np
+
+    def packed(chunk, lang):
+        import pyarrow as pa
+
+        for words, hashes, n in count(chunk, lang):
+            if len(hashes):
+                ranges, own, counts = packed_counts(hashes, n, least)
+                yield pa.RecordBatch.from_arrays([ranges, pa.repeat(pa.scalar(words, pa.int32()), len(ranges)), own, counts],
+                                                 ["range", "words", "hashes", "n"])
+
+    def summed(batches):
+        waiting, hashes, last = [], 0, None
+        for batch in batches:
+            for row in zip(*(column.to_pylist() for column in batch.columns)):
+                if row[0] != last and hashes >= HASHES_AT_ONCE:
+                    yield from bitmap_blocks(waiting)
+                    waiting, hashes = [], 0
+                waiting.append(row)
+                hashes += len(row[2]) // 4
+                last = row[0]
+        if waiting:
+            yield from bitmap_blocks(waiting)
+
+    def bitmap_blocks(rows):
+        """Blocks of both bitmaps from all rows of some ranges."""
+        import pyarrow as pa
+
+        sizes = [len(row[2]) // 4 for row in rows]
+        keys = np.repeat(np.array([row[0] for row in rows], np.int64) << 32, sizes) \
+            | np.frombuffer(b"".join([row[2] for row in rows]), "<u4")
+        n = np.frombuffer(b"".join([row[3] for row in rows]), np.min_scalar_type(least))
+        short = np.repeat(np.array([row[1] < longest for row in rows]), sizes)
+        for parts, chosen in ((True, short), (False, ~short)):
+            found, places = np.unique(keys[chosen], return_inverse=True)
+            slots = np.unique(found[np.bincount(places, n[chosen], len(found)) >= least] >> (32 + RANGE_BITS - bits))
+            blocks, firsts = np.unique(slots // (8 * block), return_index=True)
+            maps = []
+            for own in np.split(slots, firsts[1:]) if len(slots) else []:
+                flags = np.zeros(8 * block, bool)
+                flags[own % (8 * block)] = True
+                maps.append(np.packbits(flags, bitorder="little").tobytes())
+            yield pa.RecordBatch.from_arrays([pa.array(blocks), pa.array([parts] * len(maps), pa.bool_()), pa.array(maps, pa.binary())],
+                                             ["block", "parts", "bits"])
+
+    block = 1 << max(0, bits - RANGE_BITS - 3)  # bytes of a bitmap that belong to one range
+    found = _over_chunks(docs, packed, "range int, words int, hashes binary, n binary") \
+        .repartition("range").sortWithinPartitions("range").mapInArrow(summed, "block long, parts boolean, bits binary")
+    whole, parts = np.zeros(1 << (bits - 3), np.uint8), np.zeros(1 << (bits - 3), np.uint8)
+    for row in found.collect():
+        for bitmap in (whole, parts) if row.parts else (whole,):
+            bitmap[row.block * block:(row.block + 1) * block] |= np.frombuffer(row.bits, np.uint8)
+    return whole, parts
+
+
+def named_phrases(docs: DataFrame, longest: int, wanted) -> DataFrame:
+    """Places of the phrases whose hash is in the bitmap `wanted`, as (lang, words, phrase, n)."""
+    shared = docs.sparkSession.sparkContext.broadcast(wanted)
+
+    def named(chunk, lang):
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        for words, phrases, n in named_counts(chunk, lang, longest, shared.value):
+            yield pa.RecordBatch.from_arrays(
+                [pa.repeat(lang, len(n)), pa.repeat(pa.scalar(words, pa.int32()), len(n)), pc.cast(phrases, pa.string()),
+                 pa.array(n)], ["lang", "words", "phrase", "n"])
+
+    return _over_chunks(docs, named, "lang string, words int, phrase string, n long") \
+        .groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
 
 
 def frequent_phrases(docs: DataFrame, longest: int = 3, least: int = 10, sample_share: float = 0.1,
-                     sample_least: int = 2, bits: int = 25, seed: int = 11) -> tuple[DataFrame, DataFrame]:
+                     sample_least: int = 2, bits: int = 27, seed: int = 11) -> tuple[DataFrame, DataFrame]:
     """All phrases of up to `longest` words with at least `least` places, and the words per language.
 
     `docs` has text and lang; other columns are ignored. Returns (lang, words,
@@ -224,24 +304,20 @@ def frequent_phrases(docs: DataFrame, longest: int = 3, least: int = 10, sample_
     phrases with one hash can only be counted too high. A last pass therefore
     counts the phrases found by their words, so that the result is exact.
     """
-    share = docs.sparkSession.sparkContext.broadcast
-
-    def pass_over(rows, size, parts=None, counted=None):
-        shared = share((parts, counted))
-        return _counted(rows, lambda chunk, lang: border_counts(chunk, lang, size, *shared.value), "hash")
+    def pass_over(rows, size, least, parts=None, counted=None):
+        shared = docs.sparkSession.sparkContext.broadcast((parts, counted))
+        return frequent_bitmaps(rows, lambda chunk, lang: border_counts(chunk, lang, size, *shared.value), least, longest, bits)
 
-    parts = hash_bitmap(pass_over(docs.sample(sample_share, seed), longest - 1).where(F.col("n") >= sample_least), bits)
+    parts = pass_over(docs.sample(sample_share, seed), longest - 1, sample_least)[1]
     counted, wanted = None, 0
     while True:
-        new = cut_lineage(pass_over(docs, longest, parts, counted).where(F.col("n") >= least))
-        wanted = wanted | hash_bitmap(new, bits)
-        grown = parts | hash_bitmap(new.where(F.col("words") < longest), bits)
+        new, new_parts = pass_over(docs, longest, least, parts, counted)
+        wanted = wanted | new
+        grown = parts | new_parts
         if (grown == parts).all():  # no frequent phrase from outside the proposals: nothing was missed
             break
         parts, counted = grown, parts
-    shared = share(wanted)
-    named = cut_lineage(_counted(docs, lambda chunk, lang: named_counts(chunk, lang, longest, shared.value), "phrase")
-                        .where((F.col("n") >= least) | (F.col("words") == 0)))
+    named = cut_lineage(named_phrases(docs, longest, wanted).where((F.col("n") >= least) | (F.col("words") == 0)))
     return named.where("words > 0"), named.where("words = 0").select("lang", F.col("n").alias("total"))
 
 

@@ -62,6 +62,27 @@ def test_equals_plain_count(spark, options):
     assert sorted(tuple(r) for r in co.collocations(docs, **options).select(*COLUMNS).collect()) == plain(rows)
 
 
+@pytest.mark.parametrize("at_once", [1, 1 << 20])
+def test_bitmaps_hold_frequent_hashes_only(spark, monkeypatch, at_once):
+    """Counts of many chunks add up by hash, however many hashes are summed at once; none takes a row of its own."""
+    import numpy as np
+
+    monkeypatch.setattr(co, "HASHES_AT_ONCE", at_once)
+    hashes = np.sort(np.random.default_rng(3).integers(0, 1 << 64, 5000, np.uint64))
+    docs = spark.createDataFrame([("one", "en")] * 6, "text string, lang string").repartition(6)
+
+    def count(chunk, lang):
+        rows = len(chunk.split())
+        return [(1, hashes[::2], np.full(2500, 2 * rows)), (3, hashes[1::2], np.full(2500, rows)), (3, hashes[1:2], np.array([500]))]
+
+    whole, parts = co.frequent_bitmaps(docs, count, 12, 3, 24)
+    assert co.has_bit(parts, hashes[::2]).all() and co.has_bit(whole, hashes[:3]).all()
+    assert np.bitwise_count(parts).sum() == len(np.unique(hashes[::2] >> np.uint64(40)))
+    assert np.bitwise_count(whole).sum() == len(np.unique(hashes[[*range(0, 5000, 2), 1]] >> np.uint64(40)))
+    rows = co.packed_counts(hashes, np.ones(5000, int), 12)
+    assert len(rows[0]) <= 1 << co.RANGE_BITS and sum(map(len, rows[1].to_pylist())) == 4 * 5000
+
+
 def test_longer_phrases_and_top(spark):
     rows = made_up_rows(300, seed=8)
     docs = spark.createDataFrame(rows, "text string, lang string")
