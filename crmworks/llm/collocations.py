@@ -9,8 +9,12 @@ proposals turns out to be frequent, phrases built on it have not been counted
 yet; they are counted in a further pass, and so on until nothing new is found.
 The sample therefore decides how much is counted when, never the result.
 
+Nearly every word of a text is frequent, so pairs of words are not proposed: the
+first pass counts them all.
+
 Tasks look parts up in a bitmap. Different parts may share a bit, which adds
-phrases to count and loses none. These passes count hashes of phrases, which
+phrases to count and loses none. These passes count hashes of phrases, which are
+taken from the bytes of a whole chunk at once. A task sums its counts before they
 travel as packed arrays, one for each range of hashes; the words of a phrase are
 only written out for those that are frequent.
 """
@@ -26,8 +30,14 @@ from pyspark.sql import functions as F
 from crmworks.llm.text import read_documents
 from crmworks.session import cut_lineage
 
-#: Bytes of text that a task counts at once.
-CHUNK_BYTES = 2 << 20
+#: Bytes of text that a task hashes at once; small enough for a processor's cache.
+CHUNK_BYTES = 1 << 20
+
+#: Bytes of text whose phrases a task writes out at once; each phrase is written once for them.
+NAMED_BYTES = 8 << 20
+
+#: Words that are hashed at once.
+HASHED_WORDS = 1 << 17
 
 #: Hashes are counted in 2^RANGE_BITS ranges; within one, their next 32 bits tell them apart.
 RANGE_BITS = 11
@@ -35,12 +45,18 @@ RANGE_BITS = 11
 #: Hashes that a task sums up at once, or those of one range if they are more.
 HASHES_AT_ONCE = 1 << 20
 
+#: Hashes that a task collects before it adds up their counts.
+COLLECTED_HASHES = 4 << 20
+
 #: A piece ends at any of these; a word ends there and at a space or tab.
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 
 #: Stands between pieces; the byte occurs in no UTF-8 text.
 BREAK = b"\xff"
 
+#: Weight of a byte's place in a word's hash, relative to the place before.
+PLACE = 0x9FB21C651E98DF25
+
 
 def _cleaned() -> bytes:
     """Translation of single bytes: A-Z to lower case, piece ends to line feeds, tabs to spaces."""
@@ -86,12 +102,29 @@ def joined_hash(first, second):
     return (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
 
 
-def word_hashes(words, lang: str):
+def word_hashes(data, firsts, ends, lang: str):
+    """Hashes of the words of `data` that start at `firsts` and stop before `ends`.
+
+    Every byte counts by its place; a word's sum is a difference of running sums,
+    moved back to the start of the text. Words are taken in blocks, as running
+    sums need eight times the memory of the text.
+    """
     import numpy as np
     import xxhash
 
-    seed = xxhash.xxh32_intdigest(lang.encode())
-    return np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in words), np.uint64, len(words))
+    def powers(base, size):
+        return np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(size, base, np.uint64)]))
+
+    codes = np.array([xxhash.xxh64_intdigest(bytes([b])) for b in range(256)], np.uint64)
+    own = np.zeros(len(firsts), np.uint64)
+    for at in range(0, len(firsts), HASHED_WORDS):
+        block = slice(at, at + HASHED_WORDS)
+        text = data[firsts[at]:ends[block][-1]]
+        starts, stops = firsts[block] - firsts[at], ends[block] - firsts[at]
+        sums = np.zeros(len(text) + 1, np.uint64)
+        np.cumsum(codes[text] * powers(PLACE, len(text) - 1), out=sums[1:])
+        own[block] = (sums[stops] - sums[starts]) * powers(pow(PLACE, -1, 1 << 64), len(text) - 1)[starts]
+    return joined_hash(own, np.uint64(xxhash.xxh32_intdigest(lang.encode())))
 
 
 def has_bit(bitmap, hashes):
@@ -104,50 +137,49 @@ def has_bit(bitmap, hashes):
 
 
 def phrase_places(chunk: bytes, lang: str, longest: int):
-    """Words of a cleaned chunk, the number of the word at every place, and the phrases by length.
+    """Bytes of a cleaned chunk, first bytes and ends of its words and breaks, and the phrases by length.
 
     Phrases are given as pairs, from one word on: the places at which phrases of
     that length start, and the hash of the phrase at every place.
     """
     import numpy as np
 
-    tokens = chunk.replace(b"\n", b" " + BREAK + b" ").split()
-    numbers: dict[bytes, int] = defaultdict()
-    numbers.default_factory = numbers.__len__
-    numbers[BREAK]
-    ids = np.fromiter(map(numbers.__getitem__, tokens), np.int64, len(tokens))
-    of_words = word_hashes(numbers, lang)[ids]
-    lengths = [(np.flatnonzero(ids), of_words)]
+    data = np.frombuffer(b" " + chunk.replace(b"\n", b" " + BREAK + b" ") + b" ", np.uint8)
+    inside = data != ord(" ")
+    edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
+    firsts, ends = edges[::2], edges[1::2]
+    of_words = word_hashes(data, firsts, ends, lang)
+    lengths = [(np.flatnonzero(data[firsts] != BREAK[0]), of_words)]
     for length in range(2, longest + 1):
         starts, hashes = lengths[-1]
         starts = starts[:-1][np.diff(starts) == 1]
-        longer = np.zeros(len(ids), np.uint64)
+        longer = np.zeros(len(firsts), np.uint64)
         longer[starts] = joined_hash(hashes[starts], of_words[starts + length - 1])
         lengths.append((starts, longer))
-    return list(numbers), ids, lengths
+    return data, firsts, ends, lengths
 
 
 def border_counts(chunk: bytes, lang: str, longest: int, parts=None, counted=None):
-    """Hashes of phrases with their number of places, as (words, hashes, n) for each length.
+    """Hashes of phrases with a number of places, as (words, hashes, n) for each length; hashes may repeat.
 
-    A phrase counts if both phrases that are one word shorter are in `parts` and
-    were not both in `counted` (bitmaps; None as `parts` holds everything, as
-    `counted` nothing). Words count unless there is a `counted`.
+    Words and pairs of words count unless there is a `counted`. A longer phrase
+    counts if both phrases that are one word shorter are in `parts` and were not
+    both in `counted` (bitmaps; None as `parts` holds everything, as `counted`
+    nothing).
     """
     import numpy as np
 
-    lengths = phrase_places(chunk, lang, longest)[2]
+    lengths = phrase_places(chunk, lang, longest)[-1]
     for i, (starts, hashes) in enumerate(lengths):
-        if i == 0 and counted is not None:
+        if i < 2 and counted is not None:
             continue
-        if i:
+        if i >= 2 and parts is not None:
             shorter = lengths[i - 1][1]
-            if parts is not None:
-                chosen = has_bit(parts, shorter[starts]) & has_bit(parts, shorter[starts + 1])
-                if counted is not None:
-                    chosen &= ~(has_bit(counted, shorter[starts]) & has_bit(counted, shorter[starts + 1]))
-                starts = starts[chosen]
-        yield i + 1, *np.unique(hashes[starts], return_counts=True)
+            starts = starts[has_bit(parts, shorter[starts])]
+            starts = starts[has_bit(parts, shorter[starts + 1])]
+            if counted is not None:
+                starts = starts[~(has_bit(counted, shorter[starts]) & has_bit(counted, shorter[starts + 1]))]
+        yield i + 1, hashes[starts], np.ones(len(starts), np.uint8)
 
 
 def named_counts(chunk: bytes, lang: str, longest: int, wanted):
@@ -156,43 +188,56 @@ def named_counts(chunk: bytes, lang: str, longest: int, wanted):
     import pyarrow as pa
     import pyarrow.compute as pc
 
-    words, ids, lengths = phrase_places(chunk, lang, longest)
-    words = pa.array(words, pa.binary())
-    yield 0, pa.array([b""]), np.array([np.count_nonzero(ids)])
+    data, firsts, ends, lengths = phrase_places(chunk, lang, longest)
+    yield 0, pa.array([b""]), np.array([len(lengths[0][0])])
+    offsets = np.concatenate([[0], np.cumsum(ends - firsts)])
+    own = pa.Array.from_buffers(pa.large_binary(), len(firsts), [None, pa.py_buffer(offsets), pa.py_buffer(data[data != ord(" ")])])
+    own = own.dictionary_encode()
+    words, ids = own.dictionary.cast(pa.binary()), own.indices.to_numpy()
     for i, (starts, hashes) in enumerate(lengths):
         starts = starts[has_bit(wanted, hashes[starts])]
-        key = ids[starts]
-        for j in range(1, i + 1):
-            key = np.unique(key, return_inverse=True)[1] * len(words) + ids[starts + j]
-        _, first, n = np.unique(key, return_index=True, return_counts=True)
-        own = [words.take(pa.array(ids[starts[first] + j])) for j in range(i + 1)]
-        yield i + 1, pc.binary_join_element_wise(*own, b" "), n
-
-
-def _over_chunks(docs: DataFrame, found, schema: str) -> DataFrame:
-    """The record batches that `found` makes of each chunk of `docs` (text, lang) and its language."""
-    def of_batches(batches):
+        places = [ids[starts + j] for j in range(i + 1)]
+        kinds = (max(1, len(words)),) * (i + 1)
+        if kinds[0] ** (i + 1) < 1 << 63:  # one number tells a phrase's words
+            keys, n = np.unique(np.ravel_multi_index(places, kinds), return_counts=True)
+            places = np.unravel_index(keys, kinds)
+        else:
+            places, n = np.unique(np.stack(places), axis=1, return_counts=True)
+        yield i + 1, pc.binary_join_element_wise(*[words.take(pa.array(p)) for p in places], b" "), n
+
+
+def _over_chunks(docs: DataFrame, found, schema: str, size: int) -> DataFrame:
+    """The record batches that `found` makes of a task's chunks of `docs` (text, lang), given with their languages."""
+    def chunks(batches):
         texts, waiting = defaultdict(list), 0
-
-        def results():
-            for lang, own in texts.items():
-                for chunk in chunks_of(own):
-                    yield from found(chunk, lang)
-            texts.clear()
-
         for whole in batches:
             for start in range(0, len(whole), 200):
                 batch = whole.slice(start, 200)
                 for text, lang in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                     texts[lang].append(text)
                     waiting += len(text)
-                if waiting >= CHUNK_BYTES:
-                    yield from results()
-                    waiting = 0
-        yield from results()
+                if waiting >= size:
+                    yield from ((chunk, lang) for lang, own in texts.items() for chunk in chunks_of(own, size))
+                    texts, waiting = defaultdict(list), 0
+        yield from ((chunk, lang) for lang, own in texts.items() for chunk in chunks_of(own, size))
 
     rows = docs.select(F.coalesce(F.col("text").cast("binary"), F.lit(b"")), F.coalesce("lang", F.lit("und")))
-    return rows.mapInArrow(of_batches, schema)
+    return rows.mapInArrow(lambda batches: found(chunks(batches)), schema)
+
+
+def summed_counts(hashes, n, least: int):
+    """Different `hashes`, sorted, with the sums of their counts, each count ending at `least`.
+
+    Hashes give up their last bits to the counts, so that plain numbers are sorted.
+    """
+    import numpy as np
+
+    low = np.uint64((1 << max(32 - RANGE_BITS, int(least).bit_length())) - 1)
+    keys = (hashes & ~low) | np.minimum(n, least).astype(np.uint64)
+    keys.sort()
+    own = keys & ~low
+    firsts = np.flatnonzero(np.append(True, own[1:] != own[:-1])[:len(own)])
+    return own[firsts], np.add.reduceat(keys & low, firsts) if len(firsts) else keys
 
 
 def packed_counts(hashes, n, least: int):
@@ -224,14 +269,37 @@ def frequent_bitmaps(docs: DataFrame, count, least: int, longest: int, bits: int
     """
     import numpy as np
 
-    def packed(chunk, lang):
+    def packed(chunks):
         import pyarrow as pa
 
-        for words, hashes, n in count(chunk, lang):
-            if len(hashes):
-                ranges, own, counts = packed_counts(hashes, n, least)
-                yield pa.RecordBatch.from_arrays([ranges, pa.repeat(pa.scalar(words, pa.int32()), len(ranges)), own, counts],
-                                                 ["range", "words", "hashes", "n"])
+        waiting, size = {True: [], False: []}, 0
+
+        def sums():
+            for short, own in waiting.items():
+                if own:
+                    waiting[short] = [summed_counts(*(np.concatenate(part) for part in zip(*own)), least)]
+            return sum(len(own[0][0]) for own in waiting.values() if own)
+
+        def results():
+            for short, own in waiting.items():
+                for hashes, n in own:
+                    ranges, bits_of, counts = packed_counts(hashes, n, least)
+                    yield pa.RecordBatch.from_arrays([ranges, pa.array([short] * len(ranges), pa.bool_()), bits_of, counts],
+                                                     ["range", "short", "hashes", "n"])
+                waiting[short] = []
+
+        for chunk, lang in chunks:
+            for words, hashes, n in count(chunk, lang):
+                if len(hashes):
+                    waiting[words < longest].append((hashes, n))
+                    size += len(hashes)
+            if size >= COLLECTED_HASHES:
+                size = sums()
+                if size >= COLLECTED_HASHES // 2:
+                    yield from results()
+                    size = 0
+        sums()
+        yield from results()
 
     def summed(batches):
         waiting, hashes, last = [], 0, None
@@ -250,14 +318,12 @@ def frequent_bitmaps(docs: DataFrame, count, least: int, longest: int, bits: int
         """Blocks of both bitmaps from all rows of some ranges."""
         import pyarrow as pa
 
-        sizes = [len(row[2]) // 4 for row in rows]
-        keys = np.repeat(np.array([row[0] for row in rows], np.int64) << 32, sizes) \
-            | np.frombuffer(b"".join([row[2] for row in rows]), "<u4")
-        n = np.frombuffer(b"".join([row[3] for row in rows]), np.min_scalar_type(least))
-        short = np.repeat(np.array([row[1] < longest for row in rows]), sizes)
-        for parts, chosen in ((True, short), (False, ~short)):
-            found, places = np.unique(keys[chosen], return_inverse=True)
-            slots = np.unique(found[np.bincount(places, n[chosen], len(found)) >= least] >> (32 + RANGE_BITS - bits))
+        for parts in (True, False):
+            chosen = [row for row in rows if row[1] == parts]
+            hashes = np.repeat(np.array([row[0] for row in chosen], np.uint64) << np.uint64(64 - RANGE_BITS), [len(row[2]) // 4 for row in chosen]) \
+                | np.frombuffer(b"".join([row[2] for row in chosen]), "<u4").astype(np.uint64) << np.uint64(32 - RANGE_BITS)
+            found, n = summed_counts(hashes, np.frombuffer(b"".join([row[3] for row in chosen]), np.min_scalar_type(least)), least)
+            slots = np.unique(found[n >= least] >> np.uint64(64 - bits)).astype(np.int64)
             blocks, firsts = np.unique(slots // (8 * block), return_index=True)
             maps = []
             for own in np.split(slots, firsts[1:]) if len(slots) else []:
@@ -268,7 +334,7 @@ def frequent_bitmaps(docs: DataFrame, count, least: int, longest: int, bits: int
                                              ["block", "parts", "bits"])
 
     block = 1 << max(0, bits - RANGE_BITS - 3)  # bytes of a bitmap that belong to one range
-    found = _over_chunks(docs, packed, "range int, words int, hashes binary, n binary") \
+    found = _over_chunks(docs, packed, "range int, short boolean, hashes binary, n binary", CHUNK_BYTES) \
         .repartition("range").sortWithinPartitions("range").mapInArrow(summed, "block long, parts boolean, bits binary")
     whole, parts = np.zeros(1 << (bits - 3), np.uint8), np.zeros(1 << (bits - 3), np.uint8)
     for row in found.collect():
@@ -281,16 +347,17 @@ def named_phrases(docs: DataFrame, longest: int, wanted) -> DataFrame:
     """Places of the phrases whose hash is in the bitmap `wanted`, as (lang, words, phrase, n)."""
     shared = docs.sparkSession.sparkContext.broadcast(wanted)
 
-    def named(chunk, lang):
+    def named(chunks):
         import pyarrow as pa
         import pyarrow.compute as pc
 
-        for words, phrases, n in named_counts(chunk, lang, longest, shared.value):
-            yield pa.RecordBatch.from_arrays(
-                [pa.repeat(lang, len(n)), pa.repeat(pa.scalar(words, pa.int32()), len(n)), pc.cast(phrases, pa.string()),
-                 pa.array(n)], ["lang", "words", "phrase", "n"])
+        for chunk, lang in chunks:
+            for words, phrases, n in named_counts(chunk, lang, longest, shared.value):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.repeat(lang, len(n)), pa.repeat(pa.scalar(words, pa.int32()), len(n)), pc.cast(phrases, pa.string()),
+                     pa.array(n)], ["lang", "words", "phrase", "n"])
 
-    return _over_chunks(docs, named, "lang string, words int, phrase string, n long") \
+    return _over_chunks(docs, named, "lang string, words int, phrase string, n long", NAMED_BYTES) \
         .groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
 
 

@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from crmworks.llm import collocations as co
 
@@ -83,6 +84,30 @@ def test_bitmaps_hold_frequent_hashes_only(spark, monkeypatch, at_once):
     assert len(rows[0]) <= 1 << co.RANGE_BITS and sum(map(len, rows[1].to_pylist())) == 4 * 5000
 
 
+@pytest.mark.parametrize("at_once", [1, 3, 1 << 17])
+def test_words_hash_alike_wherever_they_stand(monkeypatch, at_once):
+    monkeypatch.setattr(co, "HASHED_WORDS", at_once)
+    words = "red elm röst a ab ba aab 日本 elm a red b ab".split()
+    data, firsts, ends, lengths = co.phrase_places(("  ".join(words) + "\nelm").encode(), "en", 2)
+    assert [data[a:b].tobytes() for a, b in zip(firsts, ends)] == [w.encode() for w in words] + [co.BREAK, b"elm"]
+    hashes = lengths[0][1][lengths[0][0]].tolist()
+    assert len(set(zip(words + ["elm"], hashes))) == len(set(hashes)) == len(set(words))
+    assert len(lengths[1][0]) == len(words) - 1
+
+
+def test_a_task_sends_each_hash_once(spark, monkeypatch):
+    """Counts of all chunks of a task are summed before they are shuffled, and one pass covers all pairs of words."""
+    import numpy as np
+
+    sent = []
+    monkeypatch.setattr(co, "_over_chunks", lambda docs, found, schema, size: sent.extend(
+        found((b"red elm of old", "en") for _ in range(50))) or docs.select(
+        F.lit(0).alias("range"), F.lit(True).alias("short"), F.lit(b"").alias("hashes"), F.lit(b"").alias("n")))
+    co.frequent_bitmaps(spark.range(1), lambda chunk, lang: co.border_counts(chunk, lang, 3, np.zeros(8, np.uint8)), 60, 3, 24)
+    assert sum(len(own) // 4 for batch in sent for own in batch.column("hashes").to_pylist()) == 4 + 3
+    assert {n for batch in sent for own in batch.column("n").to_pylist() for n in own} == {50}
+
+
 def test_longer_phrases_and_top(spark):
     rows = made_up_rows(300, seed=8)
     docs = spark.createDataFrame(rows, "text string, lang string")
