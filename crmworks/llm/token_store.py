@@ -110,7 +110,8 @@ class WordTokenizer:
 
     Each different run between spaces or line feeds goes through the tokenizer
     once, without the punctuation after it, and is remembered, up to a fixed
-    number.
+    number. The runs of many texts are numbered together, so that only different
+    ones are looked up.
     """
 
     def __init__(self, definition: str, remembered: int = 1_000_000):
@@ -122,19 +123,24 @@ class WordTokenizer:
         self.known: dict[str, bytes] = {}
 
     @staticmethod
-    def _runs(text: str) -> list[str]:
+    def _spaced(text: str) -> str:
         # The tokenizer lower-cases a final sigma like any other, and special tokens only count as written.
         if "<|" not in text:
             lowered = text.replace("\u03a3", "\u03c3").lower()
             # It composes letters before lower-casing them: J with a caron stays two characters, j with a caron becomes one.
             if text.isascii() or unicodedata.is_normalized("NFC", text) and unicodedata.is_normalized("NFC", lowered):
                 text = lowered
-        return text.replace("\n", " ").split(" ")
+        return text.replace("\n", " ")
 
     def encode(self, texts) -> list[bytes]:
         """Ids of every text as little-endian 32-bit integers."""
-        texts = [self._runs(t) for t in texts]
-        every = set().union(*texts)
+        import numpy as np
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        texts = pc.split_pattern(pa.array([self._spaced(t) for t in texts], pa.large_string()), " ")
+        runs = texts.flatten().dictionary_encode()
+        every = runs.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) + len(every) > self.remembered:
             self.known = {}
         known = self.known
@@ -153,7 +159,15 @@ class WordTokenizer:
             known[run] = struct.pack(f"<{len(found.ids)}I", *found.ids)
         for run, (word, marks) in ended.items():
             known[run] = known[word] + known[marks]
-        return [b"".join([known[run] for run in runs]) for runs in texts]
+        found = [known[run] for run in every]
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        places = runs.indices.to_numpy()
+        n = sizes[places]
+        ends = np.concatenate([[0], np.cumsum(n)])
+        moved = (np.cumsum(sizes) - sizes)[places] - ends[:-1]  # from an id's place in the texts to that among the different runs
+        ids = np.frombuffer(b"".join(found), "<u4")[np.repeat(moved, n) + np.arange(ends[-1])].tobytes()
+        cuts = (4 * ends[texts.offsets.to_numpy()]).tolist()
+        return [ids[a:b] for a, b in zip(cuts, cuts[1:])]
 
 
 def write_tokens(docs: DataFrame, path: str, definition: str, end_id: int = 1, file_tokens: int = 2_000_000,

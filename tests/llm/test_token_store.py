@@ -38,6 +38,23 @@ def test_ids_equal_library(text):
     assert np.frombuffer(WORDS.encode([text])[0], "<u4").tolist() == LIBRARY.encode(text, add_special_tokens=False).ids
 
 
+def test_runs_of_many_texts_are_looked_up_once():
+    class Counted(dict):
+        reads = 0
+
+        def __getitem__(self, run):
+            self.reads += 1
+            return super().__getitem__(run)
+
+    words = token_store.WordTokenizer(LIBRARY.to_str())
+    words.known = Counted()
+    texts = ["the old elm, the red elm\n" * 50, "", "elm", " the\n\nred "] * 20
+    assert [np.frombuffer(own, "<u4").tolist() for own in words.encode(texts)] \
+        == [LIBRARY.encode(text, add_special_tokens=False).ids for text in texts]
+    assert words.known.reads < 20
+    assert words.encode([]) == []
+
+
 def test_special_tokens_and_odd_letters_equal_library():
     for text in ["a<|endoftext|>, b", "<|ENDOFTEXT|>. X", "ΑΣ, ΑΣ Σ", "İstanbul. ẞ!", "it's. 'S \"we'll\"?!", "x²; 5_ a_b- e\u0301, e\u0301", "<|startoftext|><|", "Ǆ; ŉ."]:
         got = np.frombuffer(WORDS.encode([text, text + " more"])[0], "<u4").tolist()
