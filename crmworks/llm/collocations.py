@@ -406,7 +406,7 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, inside_perc
     words = F.split("phrase", " ")
     candidates = found.where("words > 1").select("lang", "words", "phrase", F.col("n").alias("a"))
     cuts = candidates.withColumn("k", F.explode(F.sequence(F.lit(1), F.col("words") - 1))).select(
-        "*", F.array_join(F.slice(words, F.lit(1), F.col("k")), " ").alias("left"),
+        "lang", "a", "k", F.array_join(F.slice(words, F.lit(1), F.col("k")), " ").alias("left"),
         F.array_join(F.slice(words, F.col("k") + 1, F.col("words") - F.col("k")), " ").alias("right"))
     part = found.select(F.col("lang").alias("part_lang"), F.col("phrase").alias("part"), F.col("n").alias("part_n"))
     for side, count in (("left", "l"), ("right", "r")):
@@ -415,7 +415,7 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, inside_perc
     wide = {c: F.col(c).cast("decimal(16,0)") for c in ("a", "l", "r")}
     scored = cuts.withColumn("over", wide["a"] * wide["a"] * F.lit(1_000_000).cast("decimal(7,0)")) \
         .withColumn("under", wide["l"] * wide["r"]).withColumn("score", F.expr("over div under"))
-    weakest = scored.groupBy("lang", "words", "phrase", "a").agg(
+    weakest = scored.groupBy("lang", F.concat_ws(" ", "left", "right").alias("phrase"), "a").agg(
         F.min(F.struct("score", "k", "l", "r")).alias("cut"))
     inside = candidates.where("words > 2").withColumn(
         "inner", F.explode(F.flatten(F.transform(F.sequence(F.lit(2), F.col("words") - 1), lambda size: F.transform(
