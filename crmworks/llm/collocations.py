@@ -16,7 +16,12 @@ Tasks look parts up in a bitmap. Different parts may share a bit, which adds
 phrases to count and loses none. These passes count hashes of phrases, which are
 taken from the bytes of a whole chunk at once. A task sums its counts before they
 travel as packed arrays, one for each range of hashes; the words of a phrase are
-only written out for those that are frequent.
+only written out for those that are frequent, and travel compressed, together with
+phrases that start alike.
+
+Scores need the counts of a phrase's first and of its last words. Phrases are
+therefore dealt by their first word and then by their last one, which brings each
+together with all its beginnings and then with all its ends.
 """
 
 from __future__ import annotations
@@ -28,7 +33,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crmworks.llm.text import read_documents
-from crmworks.session import cut_lineage
 
 #: Bytes of text that a task hashes at once; small enough for a processor's cache.
 CHUNK_BYTES = 1 << 20
@@ -36,6 +40,12 @@ CHUNK_BYTES = 1 << 20
 #: Bytes of text whose phrases a task writes out at once; each phrase is written once for them.
 NAMED_BYTES = 8 << 20
 
+#: Phrases travel in 2^NAMED_RANGE_BITS ranges of the hashes of their first two words.
+NAMED_RANGE_BITS = 10
+
+#: Bytes of phrases that a task collects before it adds up their counts.
+COLLECTED_BYTES = 32 << 20
+
 #: Words that are hashed at once.
 HASHED_WORDS = 1 << 17
 
@@ -183,17 +193,22 @@ def border_counts(chunk: bytes, lang: str, longest: int, parts=None, counted=Non
 
 
 def named_counts(chunk: bytes, lang: str, longest: int, wanted):
-    """Phrases whose hash is in the bitmap `wanted`, as (words, phrases, n) for each length; the first is all words."""
+    """Phrases whose hash is in the bitmap `wanted`, as (ranges, phrases, n) for each length; the first is all words.
+
+    Ranges are those of the hash of a phrase's first two words, or of its only one.
+    """
     import numpy as np
     import pyarrow as pa
     import pyarrow.compute as pc
 
     data, firsts, ends, lengths = phrase_places(chunk, lang, longest)
-    yield 0, pa.array([b""]), np.array([len(lengths[0][0])])
+    yield np.zeros(1, np.int32), pa.array([b""]), np.array([len(lengths[0][0])])
     offsets = np.concatenate([[0], np.cumsum(ends - firsts)])
     own = pa.Array.from_buffers(pa.large_binary(), len(firsts), [None, pa.py_buffer(offsets), pa.py_buffer(data[data != ord(" ")])])
     own = own.dictionary_encode()
     words, ids = own.dictionary.cast(pa.binary()), own.indices.to_numpy()
+    of_words = np.zeros(len(words), np.uint64)
+    of_words[ids] = lengths[0][1]
     for i, (starts, hashes) in enumerate(lengths):
         starts = starts[has_bit(wanted, hashes[starts])]
         places = [ids[starts + j] for j in range(i + 1)]
@@ -203,7 +218,53 @@ def named_counts(chunk: bytes, lang: str, longest: int, wanted):
             places = np.unravel_index(keys, kinds)
         else:
             places, n = np.unique(np.stack(places), axis=1, return_counts=True)
-        yield i + 1, pc.binary_join_element_wise(*[words.take(pa.array(p)) for p in places], b" "), n
+        begun = joined_hash(of_words[places[0]], of_words[places[1]]) if i else of_words[places[0]]
+        ranges = (begun >> np.uint64(64 - NAMED_RANGE_BITS)).astype(np.int32)
+        yield ranges, pc.binary_join_element_wise(*[words.take(pa.array(p)) for p in places], b" "), n
+
+
+def summed_phrases(tables, *keys: str):
+    """Tables of phrases with a count `n`, as one table of the different `keys` with their sums."""
+    import pyarrow as pa
+
+    found = pa.concat_tables(tables).group_by([*keys], use_threads=False).aggregate([("n", "sum")])
+    return found.select([*keys, "n_sum"]).rename_columns([*keys, "n"])
+
+
+def packed_phrases(found, lang: str):
+    """A table (range, phrase, n) as record batch (range, lang, size, phrases, n) with one row for each range.
+
+    Phrases are joined by line feeds, which no word holds, and compressed; `size`
+    is their length before.
+    """
+    import numpy as np
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    found = found.sort_by("range").combine_chunks()
+    kinds, firsts = np.unique(found["range"].to_numpy(), return_index=True)
+    ends = pa.array(np.append(firsts, len(found)), pa.int32())
+    texts = pc.binary_join(pa.ListArray.from_arrays(ends, pa.concat_arrays(found["phrase"].chunks)), b"\n").to_pylist()
+    counts = [own.tobytes() for own in np.split(found["n"].to_numpy().astype("<u4"), firsts[1:])]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(kinds), pa.repeat(lang, len(kinds)), pa.array([len(text) for text in texts], pa.int32()),
+         *(pa.array([pa.compress(own, "zstd", asbytes=True) for own in column], pa.binary()) for column in (texts, counts))],
+        ["range", "lang", "size", "phrases", "n"])
+
+
+def unpacked_phrases(rows):
+    """Table (lang, phrase, n) of the phrases in some rows of `packed_phrases`, without their ranges."""
+    import numpy as np
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    langs, sizes, texts, counts = zip(*rows)
+    own = pc.split_pattern(pa.array([pa.decompress(text, size, "zstd", asbytes=True) if size else b""
+                                     for text, size in zip(texts, sizes)], pa.large_binary()), b"\n")
+    lengths = pc.list_value_length(own).to_numpy()
+    n = b"".join(pa.decompress(count, 4 * int(length), "zstd", asbytes=True) for count, length in zip(counts, lengths))
+    return pa.table({"lang": pa.array(langs).take(pa.array(np.repeat(np.arange(len(langs)), lengths))),
+                     "phrase": own.flatten(), "n": pa.array(np.frombuffer(n, "<u4").astype(np.int64))})
 
 
 def _over_chunks(docs: DataFrame, found, schema: str, size: int) -> DataFrame:
@@ -343,33 +404,69 @@ def frequent_bitmaps(docs: DataFrame, count, least: int, longest: int, bits: int
     return whole, parts
 
 
-def named_phrases(docs: DataFrame, longest: int, wanted) -> DataFrame:
-    """Places of the phrases whose hash is in the bitmap `wanted`, as (lang, words, phrase, n)."""
+def named_phrases(docs: DataFrame, longest: int, wanted, least: int = 1) -> DataFrame:
+    """Phrases with at least `least` places whose hash is in the bitmap `wanted`, as (lang, words, phrase, n).
+
+    A phrase of no words counts all words of its language.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(wanted)
 
     def named(chunks):
         import pyarrow as pa
-        import pyarrow.compute as pc
 
+        waiting, size = defaultdict(list), 0
         for chunk, lang in chunks:
-            for words, phrases, n in named_counts(chunk, lang, longest, shared.value):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.repeat(lang, len(n)), pa.repeat(pa.scalar(words, pa.int32()), len(n)), pc.cast(phrases, pa.string()),
-                     pa.array(n)], ["lang", "words", "phrase", "n"])
+            for ranges, phrases, n in named_counts(chunk, lang, longest, shared.value):
+                waiting[lang].append(pa.table({"range": ranges, "phrase": phrases, "n": n}))
+                size += waiting[lang][-1].nbytes
+            if size >= COLLECTED_BYTES:
+                waiting.update({lang: [summed_phrases(own, "range", "phrase")] for lang, own in waiting.items()})
+                size = sum(own[0].nbytes for own in waiting.values())
+                if size >= COLLECTED_BYTES // 2:
+                    yield from (packed_phrases(own[0], lang) for lang, own in waiting.items())
+                    waiting, size = defaultdict(list), 0
+        yield from (packed_phrases(summed_phrases(own, "range", "phrase"), lang) for lang, own in waiting.items())
+
+    def frequent(tables):
+        """Record batches of the frequent phrases of a range."""
+        import pyarrow as pa
+        import pyarrow.compute as pc
 
-    return _over_chunks(docs, named, "lang string, words int, phrase string, n long", NAMED_BYTES) \
-        .groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
+        found = summed_phrases(tables, "lang", "phrase")
+        words = pc.if_else(pc.equal(found["phrase"], b""), 0, pc.add(pc.count_substring(found["phrase"], b" "), 1))
+        rows = pa.table({"lang": found["lang"], "words": words.cast(pa.int32()), "phrase": found["phrase"].cast(pa.string()), "n": found["n"]})
+        return rows.filter(pc.or_(pc.greater_equal(found["n"], least), pc.equal(words, 0))).to_batches(max_chunksize=1 << 16)
+
+    def summed(batches):
+        rows, tables, waiting, size, last = [], [], 0, 0, None
+        for batch in batches:
+            for of_range, *row in zip(*(column.to_pylist() for column in batch.columns)):
+                if of_range != last and rows:
+                    yield from frequent([*tables, unpacked_phrases(rows)])
+                    rows, tables, waiting, size = [], [], 0, 0
+                elif waiting >= max(COLLECTED_BYTES, size):  # as much has come as the sums hold
+                    tables = [summed_phrases([*tables, unpacked_phrases(rows)], "lang", "phrase")]
+                    rows, waiting, size = [], 0, tables[0].nbytes
+                rows.append(row)
+                waiting += row[1]
+                last = of_range
+        if rows:
+            yield from frequent([*tables, unpacked_phrases(rows)])
+
+    return _over_chunks(docs, named, "range int, lang string, size int, phrases binary, n binary", NAMED_BYTES) \
+        .repartition("range").sortWithinPartitions("range").mapInArrow(summed, "lang string, words int, phrase string, n long")
 
 
 def frequent_phrases(docs: DataFrame, longest: int = 3, least: int = 10, sample_share: float = 0.1,
-                     sample_least: int = 2, bits: int = 27, seed: int = 11) -> tuple[DataFrame, DataFrame]:
+                     sample_least: int = 2, bits: int = 27, seed: int = 11) -> DataFrame:
     """All phrases of up to `longest` words with at least `least` places, and the words per language.
 
     `docs` has text and lang; other columns are ignored. Returns (lang, words,
-    phrase, n) and (lang, total). `sample_share` of the rows propose parts seen
-    `sample_least` times. Passes count hashes, which are small to shuffle; two
-    phrases with one hash can only be counted too high. A last pass therefore
-    counts the phrases found by their words, so that the result is exact.
+    phrase, n); the row of a language with 0 words holds the number of all its
+    words. `sample_share` of the rows propose parts seen `sample_least` times.
+    Passes count hashes, which are small to shuffle; two phrases with one hash can
+    only be counted too high. A last pass therefore counts the phrases found by
+    their words, so that the result is exact. It runs when the result is read.
     """
     def pass_over(rows, size, least, parts=None, counted=None):
         shared = docs.sparkSession.sparkContext.broadcast((parts, counted))
@@ -384,8 +481,27 @@ def frequent_phrases(docs: DataFrame, longest: int = 3, least: int = 10, sample_
         if (grown == parts).all():  # no frequent phrase from outside the proposals: nothing was missed
             break
         parts, counted = grown, parts
-    named = cut_lineage(named_phrases(docs, longest, wanted).where((F.col("n") >= least) | (F.col("words") == 0)))
-    return named.where("words > 0"), named.where("words = 0").select("lang", F.col("n").alias("total"))
+    return named_phrases(docs, longest, wanted, least)
+
+
+def with_part_counts(found: DataFrame, longest: int, side: str) -> DataFrame:
+    """`found` with the places of each phrase's first (`side` is left) or last (right) 1 to `longest` - 1 words.
+
+    They are columns like left1 and left2. The column `outer` rises to the places
+    of the most frequent phrase that has one word more on the other side. Phrases
+    with still more words around it cannot have more places.
+    """
+    sizes = range(1, longest)
+    parts = {f"part{k}": F.substring_index("phrase", " ", k if side == "left" else -k) for k in sizes}
+    rows = found.withColumns(parts).repartition("lang", "part1")
+    for k in reversed(sizes):  # the first sort serves all
+        alike = Window.partitionBy("lang", *[f"part{j}" for j in range(1, k + 1)])
+
+        def places(size):
+            return F.max(F.when(F.col("words") == size, F.col("n"))).over(alike)
+
+        rows = rows.withColumns({f"{side}{k}": places(k), "outer": F.greatest("outer", F.when(F.col("words") == k, places(k + 1)))})
+    return rows.drop(*parts)
 
 
 def collocations(docs: DataFrame, longest: int = 3, least: int = 10, inside_percent: int = 50, top: int = 2_000,
@@ -402,31 +518,25 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, inside_perc
     the language) and score. NULL and empty texts hold no words; a NULL language
     is `und`. An empty table gives no rows.
     """
-    found, totals = frequent_phrases(docs, longest, least, **options)
-    words = F.split("phrase", " ")
-    candidates = found.where("words > 1").select("lang", "words", "phrase", F.col("n").alias("a"))
-    cuts = candidates.withColumn("k", F.explode(F.sequence(F.lit(1), F.col("words") - 1))).select(
-        "lang", "a", "k", F.array_join(F.slice(words, F.lit(1), F.col("k")), " ").alias("left"),
-        F.array_join(F.slice(words, F.col("k") + 1, F.col("words") - F.col("k")), " ").alias("right"))
-    part = found.select(F.col("lang").alias("part_lang"), F.col("phrase").alias("part"), F.col("n").alias("part_n"))
-    for side, count in (("left", "l"), ("right", "r")):
-        cuts = cuts.join(part, (F.col("lang") == F.col("part_lang")) & (F.col(side) == F.col("part"))) \
-            .withColumn(count, F.col("part_n")).drop("part_lang", "part", "part_n")
-    wide = {c: F.col(c).cast("decimal(16,0)") for c in ("a", "l", "r")}
-    scored = cuts.withColumn("over", wide["a"] * wide["a"] * F.lit(1_000_000).cast("decimal(7,0)")) \
-        .withColumn("under", wide["l"] * wide["r"]).withColumn("score", F.expr("over div under"))
-    weakest = scored.groupBy("lang", F.concat_ws(" ", "left", "right").alias("phrase"), "a").agg(
-        F.min(F.struct("score", "k", "l", "r")).alias("cut"))
-    inside = candidates.where("words > 2").withColumn(
-        "inner", F.explode(F.flatten(F.transform(F.sequence(F.lit(2), F.col("words") - 1), lambda size: F.transform(
-            F.sequence(F.lit(1), F.col("words") - size + 1), lambda at: F.array_join(F.slice(words, at, size), " "))))))
-    inside = inside.groupBy(F.col("lang").alias("outer_lang"), "inner").agg(F.max("a").alias("outer_a"))
-    kept = weakest.join(inside, (F.col("lang") == F.col("outer_lang")) & (F.col("phrase") == F.col("inner")), "left") \
-        .where(F.col("outer_a").isNull() | (F.col("outer_a") * 100 < F.col("a") * inside_percent))
-    order = Window.partitionBy("lang").orderBy(F.col("cut.score").desc(), F.col("a").desc(), "phrase")
-    best = kept.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top)
-    return best.join(totals.withColumnRenamed("lang", "of_lang"), F.col("lang") == F.col("of_lang")).select(
-        "lang", "rank", "phrase", "a", "cut.l", "cut.r", F.col("total").alias("n"), "cut.score")
+    found = frequent_phrases(docs, longest, least, **options).withColumn("outer", F.lit(None).cast("long"))
+    for side in ("left", "right"):
+        found = with_part_counts(found, longest, side)
+
+    def cut(k):
+        """Score of a phrase that is cut after its first `k` words."""
+        a, l, r = F.col("n"), F.col(f"left{k}"), F.get(F.array(*[f"right{j}" for j in range(1, longest)]), F.col("words") - k - 1)
+        wide = [c.cast("decimal(16,0)") for c in (a, l, r)]
+        over = wide[0] * wide[0] * F.lit(1_000_000).cast("decimal(7,0)")
+        score = F.call_function("div", over, wide[1] * wide[2])
+        return F.when(F.col("words") > k, F.struct(score.alias("score"), F.lit(k).alias("k"), l.alias("l"), r.alias("r")))
+
+    kept = found.where((F.col("words") == 0) | (F.col("words") > 1) & (
+        F.col("outer").isNull() | (F.col("outer") * 100 < F.col("n") * inside_percent)))
+    scored = kept.select("lang", "words", "phrase", F.col("n").alias("a"), F.array_min(F.array(*map(cut, range(1, longest)))).alias("cut"))
+    order = Window.partitionBy("lang").orderBy(F.col("words") > 0, F.col("cut.score").desc(), F.col("a").desc(), "phrase")
+    best = scored.withColumn("place", F.row_number().over(order)).where(F.col("place") <= top + 1)  # the first is all words
+    return best.withColumn("total", F.first("a").over(order)).where("words > 0").select(
+        "lang", (F.col("place") - 1).cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", F.col("total").alias("n"), "cut.score")
 
 
 def document_collocations(spark: SparkSession, base: str) -> DataFrame:

@@ -108,6 +108,30 @@ def test_a_task_sends_each_hash_once(spark, monkeypatch):
     assert {n for batch in sent for own in batch.column("n").to_pylist() for n in own} == {50}
 
 
+def test_a_task_sends_frequent_phrases_packed(spark, monkeypatch):
+    """Phrases of all chunks of a task take less room in the shuffle than their text written out once."""
+    import numpy as np
+
+    draw, sent = random.Random(4), []
+    words = [draw.choice("red elm röst of the old 日本 b-2 city river".split()) + str(draw.randrange(9)) for _ in range(20_000)]
+    monkeypatch.setattr(co, "_over_chunks", lambda docs, found, schema, size: sent.extend(
+        found((" ".join(words).encode(), "en") for _ in range(20))) or docs.select(
+        *(F.lit(None).cast(kind).alias(name) for name, kind in
+          {"range": "int", "lang": "string", "words": "int", "phrase": "string", "n": "long"}.items())))
+    co.named_phrases(spark.range(1), 3, np.full(8, 255, np.uint8))
+    phrases = {" ".join(words[i:i + size]) for size in (1, 2, 3) for i in range(len(words) - size + 1)}
+    assert 0 < sum(batch.nbytes for batch in sent) < sum(len(p.encode()) for p in phrases)
+
+
+def test_phrases_add_up_in_parts(spark, monkeypatch):
+    """Results stay the same when tasks add up and send the phrases of few texts at a time."""
+    monkeypatch.setattr(co, "COLLECTED_BYTES", 1)
+    monkeypatch.setattr(co, "NAMED_BYTES", 2_000)
+    rows = made_up_rows(300, seed=6)
+    docs = spark.createDataFrame(rows, "text string, lang string").repartition(3)
+    assert sorted(tuple(r) for r in co.collocations(docs).select(*COLUMNS).collect()) == plain(rows)
+
+
 def test_longer_phrases_and_top(spark):
     rows = made_up_rows(300, seed=8)
     docs = spark.createDataFrame(rows, "text string, lang string")
