@@ -484,14 +484,13 @@ def frequent_phrases(docs: DataFrame, longest: int = 3, least: int = 10, sample_
     return named_phrases(docs, longest, wanted, least)
 
 
-def with_part_counts(found: DataFrame, longest: int, side: str) -> DataFrame:
-    """`found` with the places of each phrase's first (`side` is left) or last (right) 1 to `longest` - 1 words.
+def with_part_counts(found: DataFrame, sizes: range, side: str) -> DataFrame:
+    """`found` with the places of each phrase's first (`side` is left) or last (right) words, for `sizes` from 1 on.
 
     They are columns like left1 and left2. The column `outer` rises to the places
     of the most frequent phrase that has one word more on the other side. Phrases
     with still more words around it cannot have more places.
     """
-    sizes = range(1, longest)
     parts = {f"part{k}": F.substring_index("phrase", " ", k if side == "left" else -k) for k in sizes}
     rows = found.withColumns(parts).repartition("lang", "part1")
     for k in reversed(sizes):  # the first sort serves all
@@ -519,12 +518,13 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, inside_perc
     is `und`. An empty table gives no rows.
     """
     found = frequent_phrases(docs, longest, least, **options).withColumn("outer", F.lit(None).cast("long"))
+    sizes = range(1, max(longest, 2))
     for side in ("left", "right"):
-        found = with_part_counts(found, longest, side)
+        found = with_part_counts(found, sizes, side)
 
     def cut(k):
         """Score of a phrase that is cut after its first `k` words."""
-        a, l, r = F.col("n"), F.col(f"left{k}"), F.get(F.array(*[f"right{j}" for j in range(1, longest)]), F.col("words") - k - 1)
+        a, l, r = F.col("n"), F.col(f"left{k}"), F.get(F.array(*[f"right{j}" for j in sizes]), F.col("words") - k - 1)
         wide = [c.cast("decimal(16,0)") for c in (a, l, r)]
         over = wide[0] * wide[0] * F.lit(1_000_000).cast("decimal(7,0)")
         score = F.call_function("div", over, wide[1] * wide[2])
@@ -532,7 +532,7 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, inside_perc
 
     kept = found.where((F.col("words") == 0) | (F.col("words") > 1) & (
         F.col("outer").isNull() | (F.col("outer") * 100 < F.col("n") * inside_percent)))
-    scored = kept.select("lang", "words", "phrase", F.col("n").alias("a"), F.array_min(F.array(*map(cut, range(1, longest)))).alias("cut"))
+    scored = kept.select("lang", "words", "phrase", F.col("n").alias("a"), F.array_min(F.array(*map(cut, sizes))).alias("cut"))
     order = Window.partitionBy("lang").orderBy(F.col("words") > 0, F.col("cut.score").desc(), F.col("a").desc(), "phrase")
     best = scored.withColumn("place", F.row_number().over(order)).where(F.col("place") <= top + 1)  # the first is all words
     return best.withColumn("total", F.first("a").over(order)).where("words > 0").select(

@@ -139,6 +139,13 @@ def test_longer_phrases_and_top(spark):
     assert sorted(tuple(r) for r in got.collect()) == plain(rows, 5, 4, 70, 25)
 
 
+@pytest.mark.parametrize("longest", [1, 2])
+def test_short_phrases(spark, longest):
+    rows = made_up_rows(200, seed=9)
+    got = co.collocations(spark.createDataFrame(rows, "text string, lang string"), longest=longest).select(*COLUMNS)
+    assert sorted(tuple(r) for r in got.collect()) == plain(rows, longest)
+
+
 def test_empty_table(spark):
     assert co.collocations(spark.createDataFrame([], "text string, lang string")).collect() == []
 
